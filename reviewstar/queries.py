@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewstar.functions.product_json import product_records
-from reviewstar.plans import marts, staging, warehouse
+from reviewstar.plans import catalog, marts, quality, reports, staging, warehouse
 from reviewstar.tables import TableStore, read_table
 
 
@@ -160,3 +160,121 @@ def top_bought_after_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_bought_after_viewing_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five distinct bought-after-viewing links per product, each link list counted once."""
     return marts.top_bought_after_viewing_dedupe(_records(spark, data_dir))
+
+
+# ------------------------------------------------------------------ review reports
+
+
+def review_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row, NULL and exact distinct counts of every raw review column."""
+    return reports.review_column_profile(review_lines(spark, data_dir))
+
+
+def duplicate_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review keys delivered more than once, with copies, texts and arrival span."""
+    return reports.duplicate_review_report(review_lines(spark, data_dir))
+
+
+def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review month, rows arriving more than 30 days late and the longest delay."""
+    return reports.late_arrivals_report(review_lines(spark, data_dir))
+
+
+def monthly_new_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, first-time and active reviewers and reviews."""
+    return reports.monthly_new_reviewers(_reviews(spark, data_dir))
+
+
+def product_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product review counts, mean, histogram and review period."""
+    return reports.product_rating_summary(_reviews(spark, data_dir))
+
+
+def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer review counts, products, mean and active period."""
+    return reports.reviewer_activity(_reviews(spark, data_dir))
+
+
+def helpfulness_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Helpful and total votes per product and the helpful share."""
+    return reports.helpfulness_by_product(review_lines(spark, data_dir))
+
+
+def review_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent words per star rating."""
+    return reports.review_word_frequencies(review_lines(spark, data_dir))
+
+
+def validate_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split raw reviews into a clean table and a quarantine table with reasons; return the quarantine."""
+    store = TableStore.for_job(spark, "validate_review_lines")
+    checked = store.write(reports.review_reasons(review_lines(spark, data_dir)), "_checked_reviews")
+    store.write(checked.where(F.size("reasons") == 0).drop("reasons"), "review_lines_clean")
+    return store.write(checked.where(F.size("reasons") > 0), "review_lines_quarantine")
+
+
+def validate_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split raw metadata lines into a clean table and a quarantine table with reasons; return the quarantine."""
+    store = TableStore.for_job(spark, "validate_product_lines")
+    checked = store.write(quality.product_reasons(product_lines(spark, data_dir)), "_checked_products")
+    store.write(checked.where(F.size("reasons") == 0).drop("reasons"), "product_lines_clean")
+    return store.write(checked.where(F.size("reasons") > 0), "product_lines_quarantine")
+
+
+def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids claimed by several metadata lines, and lines without an id."""
+    return quality.primary_key_check(product_lines(spark, data_dir))
+
+
+def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References from reviews and link lists to products with no metadata line."""
+    return quality.foreign_key_check(review_lines(spark, data_dir), _records(spark, data_dir))
+
+
+# ------------------------------------------------------------------ catalog reports
+
+
+def category_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category names that differ only in case or surrounding whitespace."""
+    return catalog.category_name_variants(_records(spark, data_dir))
+
+
+def category_hierarchy_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent-child category edges recovered from the paths, with product counts."""
+    return catalog.category_hierarchy_edges(_records(spark, data_dir))
+
+
+def category_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price spread of the products in each category."""
+    return catalog.category_price_stats(_records(spark, data_dir))
+
+
+def sales_rank_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-ranked products in each sales-rank category."""
+    return catalog.sales_rank_leaders(_records(spark, data_dir))
+
+
+def rating_histogram_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of each star value per category."""
+    return catalog.rating_histogram_by_category(_reviews(spark, data_dir), _mapping(spark, data_dir))
+
+
+def monthly_volume_by_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and reviewers per top-level category and month."""
+    return catalog.monthly_volume_by_top_category(
+        _reviews(spark, data_dir), staging.top_level_categories(_records(spark, data_dir))
+    )
+
+
+def yearly_top_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled mean rating and review count per top-level category and year."""
+    return catalog.yearly_top_category_ratings(
+        _reviews(spark, data_dir), staging.top_level_categories(_records(spark, data_dir))
+    )
+
+
+def top_reviewers_by_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most active reviewers of each top-level category."""
+    return catalog.top_reviewers_by_top_category(
+        _reviews(spark, data_dir), staging.top_level_categories(_records(spark, data_dir))
+    )
