@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewstar.functions.product_json import product_records
+from reviewstar import pipeline
 from reviewstar.plans import catalog, marts, quality, reports, staging, warehouse
+from reviewstar.sources import exports, manifest
 from reviewstar.tables import TableStore, read_table
 
 
@@ -278,3 +280,49 @@ def top_reviewers_by_top_category(spark: SparkSession, data_dir: str) -> DataFra
     return catalog.top_reviewers_by_top_category(
         _reviews(spark, data_dir), staging.top_level_categories(_records(spark, data_dir))
     )
+
+
+# ------------------------------------------------------------------ manifest and landing folder
+
+
+def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest as one row per listed file with host, path and landing path."""
+    return manifest.manifest_scan(read_table(spark, data_dir, "source_manifest"))
+
+
+def landing_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which listed files landed, and with the listed size."""
+    landed = read_table(spark, data_dir, "landed_files").select("path", "length")
+    return manifest.landing_check(read_table(spark, data_dir, "source_manifest"), landed)
+
+
+def resume_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed files that still have to be fetched after a stop, and why."""
+    landed = read_table(spark, data_dir, "landed_files").select("path", "length")
+    return manifest.resume_fetch_plan(read_table(spark, data_dir, "source_manifest"), landed)
+
+
+def _decompress_landed(spark: SparkSession, data_dir: str, job: str) -> TableStore:
+    store = TableStore.for_job(spark, job)
+    landed = read_table(spark, data_dir, "landed_files").select("path", "content")
+    pipeline.decompress(spark, landed, store, store.path("landing"))
+    return store
+
+
+def decompress_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed '.gz' files that are empty, not gzip, or damaged; written beside the decompressed output."""
+    return _decompress_landed(spark, data_dir, "decompress_failures").read("decompress_failures")
+
+
+def bulk_decompress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid landed archive decompressed to a plain file; one row per line written."""
+    return _decompress_landed(spark, data_dir, "bulk_decompress").read("decompressed_lines")
+
+
+def export_top_categories_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the monthly top-five mart as one CSV file and return the file's rows as read back."""
+    store = TableStore.for_job(spark, "export_top_categories_csv")
+    mart = marts.top_categories_by_month(_reviews(spark, data_dir), _mapping(spark, data_dir))
+    target = store.path("dm_rating_top_five_categories.csv")
+    exports.write_single_csv(spark, mart, target, store.path("_csv_parts"))
+    return exports.read_csv_lines(spark, target)

@@ -8,6 +8,8 @@ recomputing the plan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewstar.session import output_root
@@ -45,6 +47,26 @@ class TableStore:
         out.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
+    def write_checked(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace table ``name`` only if ``df`` computes without error.
+
+        The rows are first written to a staging folder created for this call;
+        if that job fails (say a FAILFAST reader meets a malformed line) the
+        stored table is untouched. The staging folder is removed afterwards.
+        """
+        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(staging)
+        try:
+            self.spark.read.parquet(staging).write.mode("overwrite").parquet(self.path(name))
+        finally:
+            self._delete_own(staging)
+        return self.read(name)
+
+    def _delete_own(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
