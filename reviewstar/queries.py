@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewstar.functions.product_json import product_records
 from reviewstar import pipeline
-from reviewstar.plans import catalog, marts, quality, reports, staging, warehouse
+from reviewstar.plans import catalog, links, marts, quality, reports, staging, warehouse
 from reviewstar.sources import exports, manifest
 from reviewstar.tables import TableStore, read_table
 
@@ -326,3 +326,31 @@ def export_top_categories_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     target = store.path("dm_rating_top_five_categories.csv")
     exports.write_single_csv(spark, mart, target, store.path("_csv_parts"))
     return exports.read_csv_lines(spark, target)
+
+
+# ------------------------------------------------------------------ graphs
+
+
+def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ancestor of every category with the shortest distance."""
+    return links.category_ancestors(_records(spark, data_dir))
+
+
+def product_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the related-product graph."""
+    return links.product_link_components(_records(spark, data_dir))
+
+
+def product_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank over the bought-after-viewing graph."""
+    return links.product_link_rank(_records(spark, data_dir))
+
+
+def two_hop_after_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-step bought-after-viewing candidates that the one-hop mart misses."""
+    return links.two_hop_after_viewing(_records(spark, data_dir))
+
+
+def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs that list each other, per link kind."""
+    return links.reciprocal_links(_records(spark, data_dir))
