@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewstar.functions.product_json import product_records
 from reviewstar import pipeline
-from reviewstar.plans import catalog, links, marts, quality, reports, staging, warehouse
+from reviewstar.plans import catalog, discovery, links, marts, quality, reports, staging, warehouse
 from reviewstar.sources import exports, manifest
 from reviewstar.tables import TableStore, read_table
 
@@ -354,3 +354,41 @@ def two_hop_after_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
 def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs that list each other, per link kind."""
     return links.reciprocal_links(_records(spark, data_dir))
+
+
+# ------------------------------------------------------------------ approximate answers and discovery
+
+
+def approx_distinct_reviewers_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct reviewers per category and month."""
+    return discovery.approx_distinct_reviewers_by_category_month(review_lines(spark, data_dir), _mapping(spark, data_dir))
+
+
+def approx_rating_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and median of star ratings per category."""
+    return discovery.approx_rating_quantiles_by_category(_reviews(spark, data_dir), _mapping(spark, data_dir))
+
+
+def approx_top_linked_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products receiving a large share of all related-product links."""
+    return discovery.approx_top_linked_products(_records(spark, data_dir))
+
+
+def sample_reviews_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 1% sample of distinct reviews from every month."""
+    return discovery.sample_reviews_by_month(_reviews(spark, data_dir))
+
+
+def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs reviewed by at least three common reviewers."""
+    return discovery.co_reviewed_products(review_lines(spark, data_dir))
+
+
+def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of nearly identical review texts."""
+    return discovery.near_duplicate_reviews(review_lines(spark, data_dir))
+
+
+def frequent_link_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent itemsets of also-bought lists."""
+    return discovery.frequent_link_itemsets(_records(spark, data_dir))
