@@ -10,22 +10,16 @@ order, which is also the order the results are defined in.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewstar.session import checkpoint_dir
+from reviewstar.session import materialize
 
 MAX_ROUNDS = 10_000
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as Parquet in the shared checkpoint folder and continue from the files."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/reviewstar-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return materialize(df)
 
 
 def _fingerprint(edges: DataFrame) -> tuple:

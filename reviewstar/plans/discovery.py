@@ -10,6 +10,7 @@ from reviewstar.functions.time import year_month
 from reviewstar.operators import sketches, similarity
 from reviewstar.plans.quality import all_links
 from reviewstar.plans.staging import REVIEW_KEY, latest_product_lines
+from reviewstar.session import materialize
 
 SAMPLE_SEED = 20140701
 NEAR_DUP_MIN_WORDS = 30
@@ -90,9 +91,9 @@ def near_duplicate_reviews(review_lines: DataFrame, min_similarity: float = NEAR
     texts = review_lines.where(F.col("reviewText").isNotNull()).select("reviewText").distinct().where(
         words >= NEAR_DUP_MIN_WORDS
     )
-    shingled = texts.select(
+    shingled = materialize(texts.select(
         F.sha2("reviewText", 256).alias("id"), "reviewText", similarity.shingle_hashes(F.col("reviewText")).alias("sh")
-    )
+    ))
     bands = shingled.select("id", F.explode(similarity.minhash_bands(F.col("sh"), NEAR_DUP_BANDS, NEAR_DUP_ROWS)).alias("band"))
     candidates = (
         bands.select(F.col("id").alias("id_a"), "band")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewstar.functions.product_json import product_records
 from reviewstar import pipeline
-from reviewstar.plans import catalog, discovery, links, marts, quality, reports, staging, warehouse
+from reviewstar.plans import catalog, discovery, incremental, links, marts, quality, reports, staging, warehouse
 from reviewstar.sources import exports, manifest
 from reviewstar.tables import TableStore, read_table
 
@@ -392,3 +392,23 @@ def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_link_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent itemsets of also-bought lists."""
     return discovery.frequent_link_itemsets(_records(spark, data_dir))
+
+
+# ------------------------------------------------------------------ incremental tables
+
+
+def merge_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged review counters merged from daily arrival batches, resuming where the last run stopped."""
+    store = TableStore.for_source(spark, "merge_review_batches", data_dir)
+    return incremental.merge_review_batches(review_lines(spark, data_dir), store, max_steps=4)
+
+
+def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension upserted from daily batches of metadata lines."""
+    store = TableStore.for_source(spark, "upsert_dim_product", data_dir)
+    return incremental.upsert_dim_product(_records(spark, data_dir), store, max_steps=4)
+
+
+def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each product's title and price with its validity interval."""
+    return incremental.dim_product_history(_records(spark, data_dir))

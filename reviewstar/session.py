@@ -7,7 +7,9 @@ folder unless a caller names another root.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.reviewstar.output.dir"
 
@@ -60,3 +62,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     target = configured or output_root(spark) + "/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and continue from the files.
+
+    Cuts the lineage in a single job (``DataFrame.checkpoint`` computes the
+    plan twice unless it is cached) and lets later branches of a plan reuse
+    the rows instead of recomputing them. Survives executor loss, unlike a
+    local checkpoint.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/reviewstar-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -8,6 +8,7 @@ recomputing the plan.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,12 @@ class TableStore:
         """A store for one job under ``root`` (default: the session's output root)."""
         return cls(spark, f"{(root or output_root(spark)).rstrip('/')}/{job}")
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, job: str, source: str, root: str | None = None) -> "TableStore":
+        """A store for one job fed from ``source``: stateful jobs keep separate progress per input."""
+        digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+        return cls.for_job(spark, f"{job}/{digest}", root)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
