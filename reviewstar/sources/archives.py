@@ -233,6 +233,28 @@ def archive_lines(files: DataFrame, dest_uri: str | None = None, validate: bool
     return _only_gz(files).select(*cols).mapInPandas(run, LINE_SCHEMA)
 
 
+def file_status(files: DataFrame) -> DataFrame:
+    """``(path, length, status)``: 'ok' for a complete '.gz' archive, its error for a damaged one, else 'ignored'.
+
+    Works on batch and streaming DataFrames with ``path``, ``length`` and
+    either ``content`` or ``uri``.
+    """
+    cols = [c for c in ("path", "length", "content", "uri") if c in files.columns]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for row in pdf.to_dict("records"):
+                if not str(row["path"]).endswith(".gz"):
+                    status = "ignored"
+                else:
+                    status = archive_error(_source(row)) or "ok"
+                out.append((row["path"], row["length"], status))
+            yield pd.DataFrame(out, columns=["path", "length", "status"])
+
+    return files.select(*cols).mapInPandas(run, "path string, length bigint, status string")
+
+
 def decompressed_target(path_col: str = "path"):
     """Relative output path of a landed archive: ``decompressed/<host>/<name without .gz>``.
 
