@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewstar.functions.product_json import product_records
 from reviewstar import pipeline
-from reviewstar.plans import catalog, discovery, incremental, links, marts, quality, reports, staging, warehouse
+from reviewstar.plans import catalog, discovery, incremental, learning, links, marts, quality, reports, staging, warehouse
 from reviewstar.sources import exports, manifest
 from reviewstar.tables import TableStore, read_table
 
@@ -412,3 +412,24 @@ def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each product's title and price with its validity interval."""
     return incremental.dim_product_history(_records(spark, data_dir))
+
+
+# ------------------------------------------------------------------ learned models
+
+
+def rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star ratings of 2014 reviews predicted from their text by a model trained on earlier years."""
+    store = TableStore.for_source(spark, "rating_from_text", data_dir)
+    return learning.rating_from_text(review_lines(spark, data_dir), store)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings predicted by biases plus ALS factors; top-10 unseen products stored per reviewer."""
+    store = TableStore.for_source(spark, "product_recommendations", data_dir)
+    return learning.product_recommendations(review_lines(spark, data_dir), store)
+
+
+def top_category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level category of held-out products predicted from title and description."""
+    store = TableStore.for_source(spark, "top_category_from_title", data_dir)
+    return learning.top_category_from_title(_records(spark, data_dir), store)
