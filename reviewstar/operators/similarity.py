@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewstar.session import ship_package
+
 MERSENNE = (1 << 31) - 1
 
 
@@ -76,6 +78,11 @@ def minhash_bands(hashes: Column, bands: int, rows: int, seed: int = 17) -> Colu
             out.append(keys.tolist())
         return pd.Series(out)
 
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     return band_keys(hashes)
 
 

@@ -7,7 +7,10 @@ folder unless a caller names another root.
 
 from __future__ import annotations
 
+import io
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,3 +79,37 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/reviewstar-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per application).
+
+    Jobs that run Python on executors (``mapInPandas``, pandas UDFs) pickle
+    references to this package's functions. On a cluster the package is
+    usually installed on every node or passed with ``--py-files``; when it is
+    not, the package is zipped under the output root and added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(package_dir.rglob("*")):
+            if f.is_file() and "__pycache__" not in f.parts:
+                zf.write(f, f"{package_dir.name}/{f.relative_to(package_dir).as_posix()}")
+    from pyarrow import fs
+
+    target = f"{output_root(spark)}/_packages/{package_dir.name}-{uuid.uuid4().hex}.zip"
+    uri = "file://" + target[len("file:"):] if target.startswith("file:") and not target.startswith("file://") else target
+    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path, compression=None) as sink:
+        sink.write(buf.getvalue())
+    sc.addPyFile(path if uri.startswith("file://") else target)
+    _SHIPPED.add(app)

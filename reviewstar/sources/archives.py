@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewstar.session import ship_package
+
 GZIP_MAGIC = b"\x1f\x8b"
 CHUNK = 1 << 20
 LINES_PER_BATCH = 20_000
@@ -175,6 +177,7 @@ def archive_failures(files: DataFrame) -> DataFrame:
                     out.append((row["path"], err))
             yield pd.DataFrame(out, columns=["path", "error"])
 
+    ship_package(files.sparkSession)
     return _only_gz(files).select(*cols).mapInPandas(run, FAILURE_SCHEMA)
 
 
@@ -230,6 +233,7 @@ def archive_lines(files: DataFrame, dest_uri: str | None = None, validate: bool
                 if buf:
                     yield pd.DataFrame(buf, columns=columns)
 
+    ship_package(files.sparkSession)
     return _only_gz(files).select(*cols).mapInPandas(run, LINE_SCHEMA)
 
 
@@ -252,6 +256,7 @@ def file_status(files: DataFrame) -> DataFrame:
                 out.append((row["path"], row["length"], status))
             yield pd.DataFrame(out, columns=["path", "length", "status"])
 
+    ship_package(files.sparkSession)
     return files.select(*cols).mapInPandas(run, "path string, length bigint, status string")
 
 
@@ -266,6 +271,35 @@ def decompressed_target(path_col: str = "path"):
     return F.concat(F.lit("decompressed/"), F.when(host != "", F.concat(host, F.lit("/"))).otherwise(F.lit("")), name)
 
 
+def write_files(rows: DataFrame, root_uri: str, path_col: str = "path") -> DataFrame:
+    """Write each row's binary ``content`` as a file at ``<root_uri>/<path>``, from the executors.
+
+    Files are written under a temporary name and renamed, so a retried task
+    leaves whole files only. Returns ``(path, bytes)`` per written file.
+    """
+    dest = root_uri.rstrip("/")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(arrow_uri(dest))
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf[path_col], pdf["content"]):
+                target = posixpath.join(base, path)
+                filesystem.create_dir(posixpath.dirname(target), recursive=True)
+                data = bytes(content) if content is not None else b""
+                tmp = f"{target}.tmp-{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(tmp, compression=None) as sink:
+                    sink.write(data)
+                filesystem.move(tmp, target)
+                out.append((path, len(data)))
+            yield pd.DataFrame(out, columns=["path", "bytes"])
+
+    ship_package(rows.sparkSession)
+    return rows.select(F.col(path_col), "content").mapInPandas(run, "path string, bytes bigint")
+
+
 def read_whole(uri: str) -> bytes:
     """All bytes of a small file."""
     buf = io.BytesIO()
