@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 HEX_ESCAPE_JSON = r"$1\\u00$2"
 # Python's None where a JSON value stands: after '[', ',' or ':' and before ',', ']' or '}'.
-PY_NONE = r"(?<=[\[,:]\s{0,16})None(?=\s{0,16}[,\]}])"
+# The literal comes first so the regex engine rejects most positions at once.
+PY_NONE = r"None(?<=[\[,:]\s{0,16}None)(?=\s{0,16}[,\]}])"
 
 CORRUPT = "_corrupt_record"
 RECORD_SCHEMA = (
@@ -135,6 +136,14 @@ def parse_product_lines(lines: DataFrame, line_col: str = "json_string") -> Data
     return parsed.withColumns(cols).drop("_p")
 
 
-def product_records(lines: DataFrame) -> DataFrame:
-    """Parsed lines that are records with a string asin: the lines the models use."""
-    return parse_product_lines(lines).where(F.col("asin").isNotNull())
+def product_records(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Parsed lines that are records with a string asin: the lines the models use.
+
+    Pass ``parsed`` (the stored output of ``parse_product_lines``) to filter
+    stored rows. Filtering a lazily parsed frame works too, but Catalyst then
+    pushes the filter below the parse and evaluates the JSON parse once per
+    field the filter touches, so jobs parse once and store the result first
+    (see ``reviewstar.session.materialize``).
+    """
+    rows = parsed if parsed is not None else parse_product_lines(lines)
+    return rows.where(F.col("asin").isNotNull())

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewstar.functions.product_json import product_records
+from reviewstar.functions.product_json import parse_product_lines, product_records
 from reviewstar.plans import marts, staging, warehouse
 from reviewstar.sources import archives, files, manifest
 from reviewstar.tables import TableStore
@@ -60,8 +60,8 @@ def ingest(spark: SparkSession, manifest_rows: DataFrame, storage_root: str, sto
 def build(spark: SparkSession, raw_reviews: DataFrame, raw_metadata: DataFrame, store: TableStore) -> DataFrame:
     """Build staging views, the warehouse tables and both marts; report each relation's size."""
     stg_r = store.publish_view(staging.stg_reviews(raw_reviews), "stg_reviews")
-    store.publish_view(staging.stg_metadata(raw_metadata), "stg_metadata")
-    records = product_records(raw_metadata)
+    records = product_records(None, store.write(parse_product_lines(raw_metadata), "parsed_metadata"))
+    store.publish_view(staging.stg_metadata_from_records(records), "stg_metadata")
     fact = store.write(warehouse.fact_reviews(stg_r), "fact_reviews")
     dim = store.write(warehouse.dim_category(records), "dim_category")
     bridge = store.write(warehouse.fact_product_category(records), "fact_product_category")

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewstar.functions.product_json import LINK_LISTS, parse_product_lines
+from reviewstar.functions.product_json import LINK_LISTS
 from reviewstar.functions.text import strip_whitespace
 
 
-def product_reasons(product_lines: DataFrame) -> DataFrame:
+def product_reasons(parsed: DataFrame) -> DataFrame:
     """Every metadata line with the sorted, distinct reasons it cannot feed the models.
 
-    An unparseable line carries that reason only. ``no_category`` covers a
-    missing or empty ``categories`` and one whose lists hold no name at all.
+    ``parsed`` is the output of ``parse_product_lines``. An unparseable line
+    carries that reason only. ``no_category`` covers a missing or empty
+    ``categories`` and one whose lists hold no name at all.
     """
-    p = parse_product_lines(product_lines)
+    p = parsed
     names = F.aggregate("category_paths", F.lit(0), lambda acc, path: acc + F.size(path))
     checks = [
         ("missing_asin", F.col("asin").isNull()),
@@ -25,12 +26,15 @@ def product_reasons(product_lines: DataFrame) -> DataFrame:
     ]
     parsed_reasons = F.array_sort(F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda x: x.isNotNull()))
     reasons = F.when(F.col("is_record"), parsed_reasons).otherwise(F.array(F.lit("unparseable")))
-    return p.select(*product_lines.columns, reasons.alias("reasons"))
+    return p.select("json_string", "created_at", reasons.alias("reasons"))
 
 
-def primary_key_check(product_lines: DataFrame) -> DataFrame:
-    """Product ids claimed by more than one parsed line, plus one row for lines without an id."""
-    p = parse_product_lines(product_lines).where(F.col("is_record"))
+def primary_key_check(parsed: DataFrame) -> DataFrame:
+    """Product ids claimed by more than one parsed line, plus one row for lines without an id.
+
+    ``parsed`` is the output of ``parse_product_lines``.
+    """
+    p = parsed.where(F.col("is_record"))
     agg = p.groupBy(F.col("asin").alias("key_value")).agg(
         F.count(F.lit(1)).alias("line_count"), F.count_distinct("json_string").alias("distinct_versions")
     )

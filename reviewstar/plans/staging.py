@@ -41,7 +41,11 @@ def stg_metadata(product_lines: DataFrame) -> DataFrame:
     Lines that are not records or lack a string asin give no row, nor do lines
     without categories; repeated lines give repeated rows.
     """
-    recs = product_records(product_lines)
+    return stg_metadata_from_records(product_records(product_lines))
+
+
+def stg_metadata_from_records(recs: DataFrame) -> DataFrame:
+    """``stg_metadata`` from already parsed records (lines with a string asin)."""
     occ = category_occurrences(
         recs, "description", "title", "price", "sales_rank", "im_url", "also_bought", "buy_after_viewing"
     )

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewstar.functions.product_json import product_records
+from reviewstar.functions.product_json import parse_product_lines, product_records
 from reviewstar import pipeline
 from reviewstar.plans import catalog, discovery, incremental, learning, links, marts, quality, reports, staging, warehouse
 from reviewstar.sources import exports, manifest
+from reviewstar.session import materialize
 from reviewstar.tables import TableStore, read_table
 
 
@@ -30,12 +31,23 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stg_reviews(review_lines(spark, data_dir))
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_records(product_lines(spark, data_dir))
+def parsed_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metadata line parsed once and stored in the checkpoint folder.
+
+    All product-side jobs start from these stored rows: the JSON parse, the
+    costliest step per line, runs once per job however many fields and
+    branches read it.
+    """
+    return materialize(parse_product_lines(product_lines(spark, data_dir)))
+
+
+def records_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed metadata lines that are records with a string asin, parsed once per call."""
+    return product_records(None, parsed_product_lines(spark, data_dir))
 
 
 def _mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.product_categories(_records(spark, data_dir))
+    return staging.product_categories(records_of(spark, data_dir))
 
 
 # ------------------------------------------------------------------ staging and warehouse
@@ -48,7 +60,7 @@ def stg_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed product lines, one row per category occurrence."""
-    return staging.stg_metadata(product_lines(spark, data_dir))
+    return staging.stg_metadata_from_records(records_of(spark, data_dir))
 
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +72,13 @@ def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category dimension, stored as a table."""
     store = TableStore.for_job(spark, "dim_category")
-    return store.write(warehouse.dim_category(_records(spark, data_dir)), "dim_category")
+    return store.write(warehouse.dim_category(records_of(spark, data_dir)), "dim_category")
 
 
 def fact_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product-category bridge, stored beside the dimension it refers to."""
     store = TableStore.for_job(spark, "fact_product_category")
-    records = _records(spark, data_dir)
+    records = records_of(spark, data_dir)
     store.write(warehouse.dim_category(records), "dim_category")
     return store.write(warehouse.fact_product_category(records), "fact_product_category")
 
@@ -74,23 +86,23 @@ def fact_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension (latest line per asin), stored as a table."""
     store = TableStore.for_job(spark, "dim_product")
-    return store.write(warehouse.dim_product(_records(spark, data_dir)), "dim_product")
+    return store.write(warehouse.dim_product(records_of(spark, data_dir)), "dim_product")
 
 
 def related_bought(spark: SparkSession, data_dir: str) -> DataFrame:
     """Also-bought edges."""
-    return warehouse.related_bought(_records(spark, data_dir))
+    return warehouse.related_bought(records_of(spark, data_dir))
 
 
 def related_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bought-after-viewing edges."""
-    return warehouse.related_viewed(_records(spark, data_dir))
+    return warehouse.related_viewed(records_of(spark, data_dir))
 
 
 def fact_related_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """All labelled product edges, stored as a table."""
     store = TableStore.for_job(spark, "fact_related_product")
-    return store.write(warehouse.fact_related_product(_records(spark, data_dir)), "fact_related_product")
+    return store.write(warehouse.fact_related_product(records_of(spark, data_dir)), "fact_related_product")
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -103,8 +115,8 @@ def build_star_schema(spark: SparkSession, data_dir: str, root: str | None = Non
     raw_reviews = review_lines(spark, data_dir)
     raw_products = product_lines(spark, data_dir)
     stg_r = store.publish_view(staging.stg_reviews(raw_reviews), "stg_reviews")
-    store.publish_view(staging.stg_metadata(raw_products), "stg_metadata")
-    records = product_records(raw_products)
+    records = product_records(None, materialize(parse_product_lines(raw_products)))
+    store.publish_view(staging.stg_metadata_from_records(records), "stg_metadata")
     fact = store.write(warehouse.fact_reviews(stg_r), "fact_reviews")
     dim = store.write(warehouse.dim_category(records), "dim_category")
     bridge = store.write(warehouse.fact_product_category(records), "fact_product_category")
@@ -156,12 +168,12 @@ def top_products_by_category_month(spark: SparkSession, data_dir: str) -> DataFr
 
 def top_bought_after_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five bought-after-viewing links per product row group, counted per category occurrence."""
-    return marts.top_bought_after_viewing(_records(spark, data_dir))
+    return marts.top_bought_after_viewing(records_of(spark, data_dir))
 
 
 def top_bought_after_viewing_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five distinct bought-after-viewing links per product, each link list counted once."""
-    return marts.top_bought_after_viewing_dedupe(_records(spark, data_dir))
+    return marts.top_bought_after_viewing_dedupe(records_of(spark, data_dir))
 
 
 # ------------------------------------------------------------------ review reports
@@ -218,19 +230,19 @@ def validate_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split raw metadata lines into a clean table and a quarantine table with reasons; return the quarantine."""
     store = TableStore.for_job(spark, "validate_product_lines")
-    checked = store.write(quality.product_reasons(product_lines(spark, data_dir)), "_checked_products")
+    checked = store.write(quality.product_reasons(parsed_product_lines(spark, data_dir)), "_checked_products")
     store.write(checked.where(F.size("reasons") == 0).drop("reasons"), "product_lines_clean")
     return store.write(checked.where(F.size("reasons") > 0), "product_lines_quarantine")
 
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ids claimed by several metadata lines, and lines without an id."""
-    return quality.primary_key_check(product_lines(spark, data_dir))
+    return quality.primary_key_check(parsed_product_lines(spark, data_dir))
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """References from reviews and link lists to products with no metadata line."""
-    return quality.foreign_key_check(review_lines(spark, data_dir), _records(spark, data_dir))
+    return quality.foreign_key_check(review_lines(spark, data_dir), records_of(spark, data_dir))
 
 
 # ------------------------------------------------------------------ catalog reports
@@ -238,22 +250,22 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category names that differ only in case or surrounding whitespace."""
-    return catalog.category_name_variants(_records(spark, data_dir))
+    return catalog.category_name_variants(records_of(spark, data_dir))
 
 
 def category_hierarchy_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parent-child category edges recovered from the paths, with product counts."""
-    return catalog.category_hierarchy_edges(_records(spark, data_dir))
+    return catalog.category_hierarchy_edges(records_of(spark, data_dir))
 
 
 def category_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price spread of the products in each category."""
-    return catalog.category_price_stats(_records(spark, data_dir))
+    return catalog.category_price_stats(records_of(spark, data_dir))
 
 
 def sales_rank_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-ranked products in each sales-rank category."""
-    return catalog.sales_rank_leaders(_records(spark, data_dir))
+    return catalog.sales_rank_leaders(records_of(spark, data_dir))
 
 
 def rating_histogram_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,21 +276,21 @@ def rating_histogram_by_category(spark: SparkSession, data_dir: str) -> DataFram
 def monthly_volume_by_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and reviewers per top-level category and month."""
     return catalog.monthly_volume_by_top_category(
-        _reviews(spark, data_dir), staging.top_level_categories(_records(spark, data_dir))
+        _reviews(spark, data_dir), staging.top_level_categories(records_of(spark, data_dir))
     )
 
 
 def yearly_top_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled mean rating and review count per top-level category and year."""
     return catalog.yearly_top_category_ratings(
-        _reviews(spark, data_dir), staging.top_level_categories(_records(spark, data_dir))
+        _reviews(spark, data_dir), staging.top_level_categories(records_of(spark, data_dir))
     )
 
 
 def top_reviewers_by_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active reviewers of each top-level category."""
     return catalog.top_reviewers_by_top_category(
-        _reviews(spark, data_dir), staging.top_level_categories(_records(spark, data_dir))
+        _reviews(spark, data_dir), staging.top_level_categories(records_of(spark, data_dir))
     )
 
 
@@ -333,27 +345,27 @@ def export_top_categories_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ancestor of every category with the shortest distance."""
-    return links.category_ancestors(_records(spark, data_dir))
+    return links.category_ancestors(records_of(spark, data_dir))
 
 
 def product_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the related-product graph."""
-    return links.product_link_components(_records(spark, data_dir))
+    return links.product_link_components(records_of(spark, data_dir))
 
 
 def product_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank over the bought-after-viewing graph."""
-    return links.product_link_rank(_records(spark, data_dir))
+    return links.product_link_rank(records_of(spark, data_dir))
 
 
 def two_hop_after_viewing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-step bought-after-viewing candidates that the one-hop mart misses."""
-    return links.two_hop_after_viewing(_records(spark, data_dir))
+    return links.two_hop_after_viewing(records_of(spark, data_dir))
 
 
 def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs that list each other, per link kind."""
-    return links.reciprocal_links(_records(spark, data_dir))
+    return links.reciprocal_links(records_of(spark, data_dir))
 
 
 # ------------------------------------------------------------------ approximate answers and discovery
@@ -371,7 +383,7 @@ def approx_rating_quantiles_by_category(spark: SparkSession, data_dir: str) -> D
 
 def approx_top_linked_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products receiving a large share of all related-product links."""
-    return discovery.approx_top_linked_products(_records(spark, data_dir))
+    return discovery.approx_top_linked_products(records_of(spark, data_dir))
 
 
 def sample_reviews_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,7 +403,7 @@ def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_link_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent itemsets of also-bought lists."""
-    return discovery.frequent_link_itemsets(_records(spark, data_dir))
+    return discovery.frequent_link_itemsets(records_of(spark, data_dir))
 
 
 # ------------------------------------------------------------------ incremental tables
@@ -406,12 +418,12 @@ def merge_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension upserted from daily batches of metadata lines."""
     store = TableStore.for_source(spark, "upsert_dim_product", data_dir)
-    return incremental.upsert_dim_product(_records(spark, data_dir), store, max_steps=4)
+    return incremental.upsert_dim_product(records_of(spark, data_dir), store, max_steps=4)
 
 
 def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each product's title and price with its validity interval."""
-    return incremental.dim_product_history(_records(spark, data_dir))
+    return incremental.dim_product_history(records_of(spark, data_dir))
 
 
 # ------------------------------------------------------------------ learned models
@@ -432,4 +444,4 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level category of held-out products predicted from title and description."""
     store = TableStore.for_source(spark, "top_category_from_title", data_dir)
-    return learning.top_category_from_title(_records(spark, data_dir), store)
+    return learning.top_category_from_title(records_of(spark, data_dir), store)
