@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from reviewstar.sources.archives import arrow_uri
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "encoding": "UTF-8", "lineSep": "\n"}
+# Spark's CSV writer trims surrounding spaces unless told not to; names such as 'Books ' must survive.
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "nullValue": "", "encoding": "UTF-8", "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_single_csv(spark: SparkSession, df: DataFrame, target: str, parts_dir: str) -> str:
