@@ -114,6 +114,23 @@ def top_products_by_category_month(reviews: DataFrame, product_categories: DataF
 LINK_STRUCT = "array<struct<viewed_after_product:string,view_count:bigint>>"
 
 
+def bought_after_viewing_counts(records: DataFrame) -> DataFrame:
+    """``(asin, viewed_after_product, view_count)`` counted once per category occurrence.
+
+    Each line's links are weighted by the line's number of category
+    occurrences instead of being exploded against them.
+    """
+    with_links = records.where(F.col("buy_after_viewing").isNotNull())
+    weighted = with_links.select(
+        "asin",
+        F.aggregate("category_paths", F.lit(0).cast("bigint"), lambda acc, p: acc + F.size(p)).alias("occurrences"),
+        F.explode("buy_after_viewing").alias("_link"),
+    ).where(F.col("occurrences") > 0)
+    return weighted.groupBy("asin", strip_whitespace("_link").alias("viewed_after_product")).agg(
+        F.sum("occurrences").cast("bigint").alias("view_count")
+    )
+
+
 def _top_links(counts: DataFrame, k: int) -> DataFrame:
     """Per asin, the ``k`` links with the highest count (ties by link, NULL last), as an ordered array."""
     order = [F.col("view_count").desc(), F.col("viewed_after_product").asc_nulls_last()]
@@ -138,16 +155,7 @@ def top_bought_after_viewing(records: DataFrame, k: int = 5) -> DataFrame:
     group's repeated entries are generated from its row count, which keeps the
     intermediate data proportional to the input.
     """
-    with_links = records.where(F.col("buy_after_viewing").isNotNull())
-    weighted = with_links.select(
-        "asin",
-        F.aggregate("category_paths", F.lit(0).cast("bigint"), lambda acc, p: acc + F.size(p)).alias("occurrences"),
-        F.explode("buy_after_viewing").alias("_link"),
-    ).where(F.col("occurrences") > 0)
-    counts = weighted.groupBy("asin", strip_whitespace("_link").alias("viewed_after_product")).agg(
-        F.sum("occurrences").cast("bigint").alias("view_count")
-    )
-    top = _top_links(counts, k)
+    top = _top_links(bought_after_viewing_counts(records), k)
     groups = _occurrence_rows(records).groupBy("asin", "title", F.col("category_name").alias("categories"), "price").agg(
         F.count(F.lit(1)).alias("_rows")
     )

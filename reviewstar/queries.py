@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from reviewstar.functions.product_json import parse_product_lines, product_records
 from reviewstar import pipeline
-from reviewstar.plans import catalog, discovery, incremental, learning, links, marts, quality, reports, staging, warehouse
+from reviewstar.plans import (
+    catalog, discovery, incremental, learning, links, marts, quality, reports, staging, steps, warehouse,
+)
 from reviewstar.sources import exports, manifest
 from reviewstar.session import materialize
 from reviewstar.tables import TableStore, read_table
@@ -445,3 +447,155 @@ def top_category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level category of held-out products predicted from title and description."""
     store = TableStore.for_source(spark, "top_category_from_title", data_dir)
     return learning.top_category_from_title(records_of(spark, data_dir), store)
+
+
+# ------------------------------------------------------------------ model steps and table handling
+
+
+def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the staged reviews as a table twice; the second write replaces the first whole."""
+    store = TableStore.for_job(spark, "table_overwrite")
+    store.write(_reviews(spark, data_dir), "stg_reviews")
+    return store.write(_reviews(spark, data_dir), "stg_reviews")
+
+
+def view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staging relations as session views and read one back by name."""
+    store = TableStore.for_job(spark, "view_publish")
+    store.publish_view(_reviews(spark, data_dir), "stg_reviews")
+    store.publish_view(staging.stg_metadata_from_records(records_of(spark, data_dir)), "stg_metadata")
+    return spark.table("stg_metadata")
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema, then read the stored category dimension back by name."""
+    build_star_schema(spark, data_dir, None)
+    return TableStore.for_job(spark, "star_schema").read("dim_category")
+
+
+def load_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw metadata lines stamped with one load time."""
+    from datetime import datetime, timezone
+
+    lines = product_lines(spark, data_dir).select("json_string")
+    return steps.stamp_load_time(lines, datetime.now(timezone.utc))
+
+
+def renamed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged reviews projected and renamed (item, rating)."""
+    return steps.renamed_reviews(_reviews(spark, data_dir))
+
+
+def reviews_with_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged reviews with a non-NULL month key."""
+    return steps.reviews_with_month(_reviews(spark, data_dir))
+
+
+def top_category_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category keys ranked per month and cut at five (rank <= 5 and month not NULL)."""
+    return steps.top_category_ids(_reviews(spark, data_dir), records_of(spark, data_dir))
+
+
+def exploded_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per staged row and bought-after-viewing element."""
+    return steps.exploded_links(records_of(spark, data_dir))
+
+
+def category_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (product, category name) occurrence, from nested category paths."""
+    return staging.category_occurrences(records_of(spark, data_dir))
+
+
+def bridge_by_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge built by looking category names up in the dimension."""
+    return steps.bridge_by_lookup(records_of(spark, data_dir))
+
+
+def bridged_product_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-month ratings joined to the product-category bridge."""
+    return steps.bridged_product_months(_reviews(spark, data_dir), records_of(spark, data_dir))
+
+
+def decoded_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked category keys decoded to names through the dimension."""
+    return steps.decoded_top_categories(_reviews(spark, data_dir), records_of(spark, data_dir))
+
+
+def links_with_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top links joined back to their product's staged detail rows."""
+    return steps.links_with_details(records_of(spark, data_dir))
+
+
+def link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bought-after-viewing pair counts as the mart counts them."""
+    return steps.link_counts(records_of(spark, data_dir))
+
+
+def ranked_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every counted link ranked within its product."""
+    return steps.ranked_links(records_of(spark, data_dir))
+
+
+def top_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked links cut to five per product."""
+    return steps.top_links(records_of(spark, data_dir))
+
+
+def top_link_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the ordered array of its top five link structs."""
+    return steps.top_link_arrays(records_of(spark, data_dir))
+
+
+def link_structs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each counted link as a (viewed_after_product, view_count) struct."""
+    return steps.link_structs(records_of(spark, data_dir))
+
+
+def scalar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scalar text fields of each parsed metadata line."""
+    return steps.scalar_fields(records_of(spark, data_dir))
+
+
+def array_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Related-product lists of each parsed metadata line."""
+    return steps.array_fields(records_of(spark, data_dir))
+
+
+def category_path_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each parsed line's category paths as lists of names."""
+    return steps.category_path_lists(records_of(spark, data_dir))
+
+
+def decoded_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bought-after-viewing elements decoded from JSON text, with their positions."""
+    return steps.decoded_links(records_of(spark, data_dir))
+
+
+def cast_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and sales rank under the safe-cast rules."""
+    return steps.cast_fields(records_of(spark, data_dir))
+
+
+def review_instants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review epoch seconds next to their UTC instants."""
+    return steps.review_instants(_reviews(spark, data_dir))
+
+
+def review_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC year, month and month key of every review time."""
+    return steps.review_calendar(_reviews(spark, data_dir))
+
+
+def month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 'Top n' labels of the monthly ranking."""
+    return steps.month_labels(steps.top_category_ids(_reviews(spark, data_dir), records_of(spark, data_dir)))
+
+
+def trimmed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct link element beside its trimmed form."""
+    return steps.trimmed_links(records_of(spark, data_dir))
+
+
+def review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surrogate key of each staged review beside its natural key."""
+    return steps.review_keys(_reviews(spark, data_dir))

@@ -23,6 +23,9 @@ REVIEW_QUERIES = [
     "reviewer_activity",
     "helpfulness_by_product",
     "validate_review_lines",
+    "manifest_scan",
+    "landing_check",
+    "resume_fetch_plan",
 ]
 
 
