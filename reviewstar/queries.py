@@ -40,7 +40,13 @@ def parsed_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     costliest step per line, runs once per job however many fields and
     branches read it.
     """
-    return materialize(parse_product_lines(product_lines(spark, data_dir)))
+    lines = product_lines(spark, data_dir)
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        # A small dump arrives as fewer splits than cores; spread the per-line
+        # parse over all of them. Large dumps already scan as many splits.
+        lines = lines.repartition(cores)
+    return materialize(parse_product_lines(lines))
 
 
 def records_of(spark: SparkSession, data_dir: str) -> DataFrame:
