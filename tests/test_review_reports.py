@@ -1,4 +1,4 @@
-"""Review reports agree with their reference SQL, run by DuckDB over the same tables."""
+"""Review reports agree with their SQL definitions, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -75,7 +75,7 @@ def spark_rows(df):
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", REVIEW_QUERIES)
-def test_matches_reference_sql(spark, data_root, scale, name):
+def test_matches_sql_definition(spark, data_root, scale, name):
     data_dir = f"{data_root}/{scale}"
     cols, got = spark_rows(getattr(q, name)(spark, data_dir))
     want = duck_rows(data_dir, (SQL_DIR / f"{name}.sql").read_text(), cols)
