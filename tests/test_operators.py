@@ -11,7 +11,6 @@ import re
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from reviewstar import queries as q

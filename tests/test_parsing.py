@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from reviewstar.functions.product_json import parse_product_lines
