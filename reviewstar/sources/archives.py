@@ -154,6 +154,23 @@ def _source(row) -> Iterator[bytes]:
 
 # ----------------------------------------------------------------------------- Spark jobs
 
+MAX_FILE_TASKS = 20_000
+
+
+def spread_files(files: DataFrame, max_tasks: int = MAX_FILE_TASKS) -> DataFrame:
+    """Give every file its own task (up to ``max_tasks`` tasks) before per-file Python work.
+
+    A file list is a few bytes per file, so adaptive execution would coalesce
+    it into one or two partitions and a whole batch of multi-gigabyte archives
+    would run in one task. An explicit partition count is never coalesced.
+    Streaming inputs are left as they arrive.
+    """
+    if files.isStreaming:
+        return files
+    n = files.count()
+    return files.repartition(max(1, min(n, max_tasks)), "path")
+
+
 
 def _only_gz(files: DataFrame) -> DataFrame:
     return files.where(F.col("path").endswith(".gz"))
@@ -178,7 +195,7 @@ def archive_failures(files: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["path", "error"])
 
     ship_package(files.sparkSession)
-    return _only_gz(files).select(*cols).mapInPandas(run, FAILURE_SCHEMA)
+    return spread_files(_only_gz(files).select(*cols)).mapInPandas(run, FAILURE_SCHEMA)
 
 
 def archive_lines(files: DataFrame, dest_uri: str | None = None, validate: bool = True) -> DataFrame:
@@ -234,7 +251,7 @@ def archive_lines(files: DataFrame, dest_uri: str | None = None, validate: bool
                     yield pd.DataFrame(buf, columns=columns)
 
     ship_package(files.sparkSession)
-    return _only_gz(files).select(*cols).mapInPandas(run, LINE_SCHEMA)
+    return spread_files(_only_gz(files).select(*cols)).mapInPandas(run, LINE_SCHEMA)
 
 
 def file_status(files: DataFrame) -> DataFrame:
@@ -257,7 +274,7 @@ def file_status(files: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["path", "length", "status"])
 
     ship_package(files.sparkSession)
-    return files.select(*cols).mapInPandas(run, "path string, length bigint, status string")
+    return spread_files(files.select(*cols)).mapInPandas(run, "path string, length bigint, status string")
 
 
 def decompressed_target(path_col: str = "path"):
@@ -297,7 +314,8 @@ def write_files(rows: DataFrame, root_uri: str, path_col: str = "path") -> DataF
             yield pd.DataFrame(out, columns=["path", "bytes"])
 
     ship_package(rows.sparkSession)
-    return rows.select(F.col(path_col), "content").mapInPandas(run, "path string, bytes bigint")
+    spread = spread_files(rows.select(F.col(path_col).alias("path"), "content"))
+    return spread.withColumnRenamed("path", path_col).mapInPandas(run, "path string, bytes bigint")
 
 
 def read_whole(uri: str) -> bytes:
