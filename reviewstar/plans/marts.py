@@ -76,10 +76,10 @@ def top_rating_increase(reviews: DataFrame, product_categories: DataFrame, k: in
     window has to hold a category's whole history.
     """
     cm = category_month_ratings(reviews, product_categories).where(F.col("avg_category_rating").isNotNull())
-    first_day = F.to_date(F.concat(F.col("year_month"), F.lit(".1")), "y.M.d")
+    parts = F.split(F.col("year_month"), r"\.")
     indexed = cm.select(
         "category_name", "year_month", "avg_category_rating",
-        (F.year(first_day) * 12 + F.month(first_day) - 1).alias("month_index"),
+        (parts[0].cast("bigint") * 12 + parts[1].cast("bigint") - 1).alias("month_index"),
     )
     prev = indexed.select(
         "category_name",
