@@ -137,25 +137,68 @@ def upsert_dim_product(records: DataFrame, store: TableStore, max_steps: int = 1
     )
 
 
+HISTORY_BUCKET_MICROS = 3_600_000_000  # one hour of arrival time
+
+
+def _previous_values(rows: DataFrame, order: list[str], values: list[str]) -> DataFrame:
+    """Add ``_prev_<v>`` (the previous row's values per asin under ``order``) and ``_has_prev``.
+
+    Rows are ordered inside (asin, hour-of-arrival) buckets, and the first row
+    of a bucket takes the last row of the product's previous non-empty bucket
+    from a per-bucket summary. No task ever holds more than one bucket of a
+    product's rows plus one summary row per bucket, however many lines the
+    product has.
+    """
+    bucket = F.floor(F.unix_micros("created_at") / F.lit(HISTORY_BUCKET_MICROS))
+    rows = rows.withColumn("_bucket", bucket)
+    inside = Window.partitionBy("asin", "_bucket").orderBy(*order)
+    for v in values:
+        rows = rows.withColumn(f"_in_prev_{v}", F.lag(v).over(inside))
+    rows = rows.withColumn("_first_in_bucket", F.row_number().over(inside) == 1)
+    last = F.max_by(F.struct(*values), F.struct(*order))
+    summary = rows.groupBy("asin", "_bucket").agg(last.alias("_last"))
+    summary = summary.withColumn("_prev_bucket_last", F.lag("_last").over(Window.partitionBy("asin").orderBy("_bucket")))
+    joined = rows.join(summary.select("asin", "_bucket", "_prev_bucket_last"), ["asin", "_bucket"])
+    first = F.col("_first_in_bucket")
+    out = joined.withColumn(
+        "_has_prev", F.when(first, F.col("_prev_bucket_last").isNotNull()).otherwise(F.lit(True))
+    )
+    for v in values:
+        out = out.withColumn(f"_prev_{v}", F.when(first, F.col("_prev_bucket_last")[v]).otherwise(F.col(f"_in_prev_{v}")))
+    return out.drop("_first_in_bucket", "_prev_bucket_last", *[f"_in_prev_{v}" for v in values])
+
+
+def _next_start(starts: DataFrame) -> DataFrame:
+    """Add ``valid_to``: the next version's ``valid_from`` per asin, bucketed like ``_previous_values``."""
+    bucket = F.floor(F.unix_micros("valid_from") / F.lit(HISTORY_BUCKET_MICROS))
+    starts = starts.withColumn("_bucket", bucket)
+    inside = Window.partitionBy("asin", "_bucket").orderBy("valid_from", "json_string")
+    starts = starts.withColumn("_in_next", F.lead("valid_from").over(inside))
+    firsts = starts.groupBy("asin", "_bucket").agg(F.min_by("valid_from", F.struct("valid_from", "json_string")).alias("_first"))
+    firsts = firsts.withColumn("_next_bucket_first", F.lead("_first").over(Window.partitionBy("asin").orderBy("_bucket")))
+    joined = starts.join(firsts.select("asin", "_bucket", "_next_bucket_first"), ["asin", "_bucket"])
+    return joined.withColumn("valid_to", F.coalesce("_in_next", "_next_bucket_first")).drop(
+        "_bucket", "_in_next", "_next_bucket_first"
+    )
+
+
 def dim_product_history(records: DataFrame) -> DataFrame:
     """Type-2 history of each product's (title, price): one row per version with its validity interval.
 
     Lines are ordered per asin by (created_at, json_string); a line opens a
     version when its (title, price) differs from the previous line's (NULLs
     equal), which closes the open version at that moment. Exact repeats of a
-    line are removed first, since they can never open a version.
+    line are removed first, since they can never open a version. Ordering
+    runs in hourly buckets stitched at their edges, so a product with a very
+    large share of the lines is still spread over many tasks.
     """
     lines = records.select("asin", "created_at", "json_string", "title", "price").distinct()
-    order = Window.partitionBy("asin").orderBy("created_at", "json_string")
-    prev_title = F.lag("title").over(order)
-    prev_price = F.lag("price").over(order)
-    first = F.row_number().over(order) == 1
-    changed = first | ~(F.col("title").eqNullSafe(prev_title) & F.col("price").eqNullSafe(prev_price))
-    starts = lines.withColumn("_opens", changed).where("_opens").select(
+    with_prev = _previous_values(lines, ["created_at", "json_string"], ["title", "price"])
+    same = F.col("title").eqNullSafe(F.col("_prev_title")) & F.col("price").eqNullSafe(F.col("_prev_price"))
+    starts = with_prev.where(~F.col("_has_prev") | ~same).select(
         "asin", "title", "price", F.col("created_at").alias("valid_from"), "json_string"
     )
-    versions = Window.partitionBy("asin").orderBy("valid_from", "json_string")
-    nxt = F.lead("valid_from").over(versions)
-    return starts.select(
-        "asin", "title", "price", "valid_from", nxt.alias("valid_to"), nxt.isNull().alias("is_current")
+    versions = _next_start(starts)
+    return versions.select(
+        "asin", "title", "price", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
     )

@@ -136,3 +136,37 @@ def test_stream_totals_match_batch(spark, reviews):
     last = reviews.where(F.col("asin").isNotNull()).groupBy("asin").agg(F.max("created_at").alias("m"))
     want = {r.asin: (r["count"], r.m) for r in distinct.join(last, "asin").collect()}
     assert got == want
+
+
+def _history_by_one_window(records):
+    # Plain per-product window: the definition the bucketed job must reproduce.
+    from pyspark.sql import Window
+
+    lines = records.select("asin", "created_at", "json_string", "title", "price").distinct()
+    order = Window.partitionBy("asin").orderBy("created_at", "json_string")
+    changed = (F.row_number().over(order) == 1) | ~(
+        F.col("title").eqNullSafe(F.lag("title").over(order)) & F.col("price").eqNullSafe(F.lag("price").over(order))
+    )
+    starts = lines.withColumn("_o", changed).where("_o")
+    nxt = F.lead("created_at").over(Window.partitionBy("asin").orderBy("created_at", "json_string"))
+    return starts.select("asin", "title", "price", F.col("created_at").alias("valid_from"), nxt.alias("valid_to"))
+
+
+def test_bucketed_history_equals_one_window(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        records = q.records_of(spark, f"{data_root}/{scale}")
+        got = {tuple(r)[:5] for r in incremental.dim_product_history(records).collect()}
+        want = {tuple(r) for r in _history_by_one_window(records).collect()}
+        assert got == want
+
+
+def test_history_across_hour_buckets(spark):
+    # Made-up lines of one product spread over several hours, with changes at bucket edges.
+    base = dt.datetime(2014, 1, 1, tzinfo=UTC)
+    seq = [("One", 1), ("One", 1), ("Two", 1), ("Two", 2), ("Two", 2), ("One", 1)]
+    rows = [(f'{{"asin": "A", "title": "{t}", "price": {p}, "n": {i}}}', base + dt.timedelta(minutes=50 * i))
+            for i, (t, p) in enumerate(seq)]
+    df = spark.createDataFrame(rows, "json_string string, created_at timestamp")
+    got = sorted((r.title, r.price, r.valid_from.minute + 60 * r.valid_from.hour, r.is_current)
+                 for r in incremental.dim_product_history(q.product_records(df)).collect())
+    assert got == sorted([("One", 1.0, 0, False), ("Two", 1.0, 100, False), ("Two", 2.0, 150, False), ("One", 1.0, 250, True)])
