@@ -317,3 +317,115 @@ def test_review_category_reports(spark, scale):
     want = {(r.top_category, r.year_month): (r.n, r.r) for r in vol.itertuples()}
     got = {(r.top_category, r.year_month): (r.review_count, r.reviewer_count) for r in q.monthly_volume_by_top_category(spark, d).collect()}
     assert got == want
+
+
+def test_word_frequencies(spark, scale):
+    _, d, data = scale
+    import re as regex_module
+
+    rows = data.reviews.drop_duplicates(subset=[c for c in data.reviews.columns if c != "helpful"])
+    # helpful is a list; compare distinct rows on every column including it.
+    rows = data.reviews.loc[~data.reviews.astype(str).duplicated()]
+    counts = collections.defaultdict(collections.Counter)
+    letters = regex_module.compile(r"[^\W\d_]+")
+    for overall, text in zip(rows.overall, rows.reviewText):
+        if overall in (1.0, 2.0, 3.0, 4.0, 5.0) and isinstance(text, str):
+            for w in letters.findall(text):
+                counts[overall][w.lower()] += 1
+    want = set()
+    for overall, c in counts.items():
+        ordered = sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:20]
+        want |= {(overall, i + 1, w, n) for i, (w, n) in enumerate(ordered)}
+    got = {tuple(r) for r in q.review_word_frequencies(spark, d).collect()}
+    assert got == want
+
+
+def test_top_level_rankings(spark, scale):
+    _, d, data = scale
+    tops = data.top_categories()
+    staged = data.staged
+    per = staged[staged.reviewerID.notna()].merge(tops, on="asin")
+    counts = per.groupby(["top_category", "reviewerID"]).size().rename("n").reset_index()
+    want = set()
+    for cat, g in counts.groupby("top_category"):
+        g = g.sort_values(["n", "reviewerID"], ascending=[False, True], key=lambda s: s.map(lambda x: x.encode()) if s.name == "reviewerID" else s)
+        want |= {(cat, i + 1, r.reviewerID, r.n) for i, r in enumerate(g.head(10).itertuples())}
+    got = {tuple(r) for r in q.top_reviewers_by_top_category(spark, d).collect()}
+    assert got == want
+
+    timed = staged[staged.unixReviewTime.notna()].copy()
+    timed["year"] = (timed.unixReviewTime // 86400).astype("int64").values.astype("datetime64[D]").astype("datetime64[Y]").astype("int64") + 1970
+    yearly = timed.merge(tops, on="asin").groupby(["top_category", "year"]).agg(n=("asin", "size"), avg=("overall", "mean")).reset_index()
+    want = {(r.top_category, r.year): (r.n, None if pd.isna(r.avg) else round(r.avg, 9)) for r in yearly.itertuples()}
+    got = {(r.top_category, r.year): (r.review_count, None if r.avg_rating is None else round(r.avg_rating, 9))
+           for r in q.yearly_top_category_ratings(spark, d).collect()}
+    assert got == want
+
+
+def test_top_products_and_rises(spark, scale):
+    _, d, data = scale
+    r = data.staged[data.staged.unixReviewTime.notna()].copy()
+    r["year_month"] = month_key(r.unixReviewTime)
+    pm = r.groupby(["asin", "year_month"], dropna=False).agg(avg=("overall", "mean"), n=("overall", "size")).reset_index()
+    pm["avg"] = pm["avg"].map(round_half_up)
+    joined = pm.merge(data.mapping(), on="asin")
+    want = set()
+    for (cat, ym), g in joined.groupby(["category_name", "year_month"]):
+        g = g.assign(_a=g.asin.map(lambda x: x.encode())).sort_values(["avg", "n", "_a"], ascending=[False, False, True], na_position="last")
+        want |= {(cat, ym, i + 1, x.asin, x.avg, x.n) for i, x in enumerate(g.head(3).itertuples())}
+    got = {tuple(_canon(v) for v in row) for row in q.top_products_by_category_month(spark, d).collect()}
+    assert got == {tuple(_canon(v) for v in w) for w in want}
+
+    cm = _category_month(data)
+    cm = cm[cm["avg"].notna()].copy()
+    parts = cm.year_month.str.split(".", expand=True).astype(int)
+    cm["idx"] = parts[0] * 12 + parts[1] - 1
+    prev = cm[["category_name", "idx", "avg"]].rename(columns={"avg": "prev"})
+    prev["idx"] += 1
+    rises = cm.merge(prev, on=["category_name", "idx"])
+    rises["inc"] = (rises["avg"] - rises["prev"]).map(round_half_up)
+    rises = rises[rises.inc > 0]
+    want = set()
+    for ym, g in rises.groupby("year_month"):
+        g = g.assign(_n=g.category_name.map(lambda x: x.encode())).sort_values(["inc", "_n"], ascending=[False, True])
+        want |= {(x.category_name, x.avg, ym, f"Top {i + 1}", x.inc) for i, x in enumerate(g.head(5).itertuples())}
+    got = {tuple(_canon(v) for v in row) for row in q.top_rating_increase(spark, d).collect()}
+    assert got == {tuple(_canon(v) for v in w) for w in want}
+
+
+def test_price_stats_and_rank_leaders(spark, scale):
+    _, d, data = scale
+    best = {}
+    for line, created, rec in data.records:
+        key = (created, line.encode("utf-8"))
+        if rec["asin"] not in best or key > best[rec["asin"]][0]:
+            best[rec["asin"]] = (key, rec)
+    price = {a: brute.price_value(r.get("price")) for a, (_, r) in best.items()}
+    members = collections.defaultdict(set)
+    for asin, name in data.occurrences():
+        members[name].add(asin)
+    want = {}
+    for name, asins in members.items():
+        ps = sorted(price[a] for a in asins if price[a] is not None)
+        med = None
+        if ps:
+            mid = len(ps) // 2
+            med = ps[mid] if len(ps) % 2 else (ps[mid - 1] + ps[mid]) / 2
+        want[name] = (len(asins), len(ps), ps[0] if ps else None, ps[-1] if ps else None,
+                      sum(ps) / len(ps) if ps else None, med)
+    got = {r.category_name: tuple(r[1:]) for r in q.category_price_stats(spark, d).collect()}
+    assert {k: tuple(_canon(v) for v in t) for k, t in got.items()} == {k: tuple(_canon(v) for v in t) for k, t in want.items()}
+
+    entries = collections.defaultdict(list)
+    for a, (_, r) in best.items():
+        sr = r.get("salesRank")
+        if isinstance(sr, dict):
+            for k, v in sr.items():
+                if isinstance(v, int) and not isinstance(v, bool):
+                    entries[k].append((v, a))
+    want = set()
+    for k, vs in entries.items():
+        vs.sort(key=lambda x: (x[0], x[1].encode()))
+        want |= {(k, i + 1, a, v) for i, (v, a) in enumerate(vs[:10])}
+    got = {tuple(r) for r in q.sales_rank_leaders(spark, d).collect()}
+    assert got == want
