@@ -170,3 +170,17 @@ def test_history_across_hour_buckets(spark):
     got = sorted((r.title, r.price, r.valid_from.minute + 60 * r.valid_from.hour, r.is_current)
                  for r in incremental.dim_product_history(q.product_records(df)).collect())
     assert got == sorted([("One", 1.0, 0, False), ("Two", 1.0, 100, False), ("Two", 2.0, 150, False), ("One", 1.0, 250, True)])
+
+
+def test_watermark_drops_only_late_lines(spark):
+    # Made-up stream: on-time reviews, then one whose review time is far behind the watermark.
+    base = dt.datetime(2014, 3, 1, tzinfo=UTC)
+    on_time = [(f"R{i}", "P1", 5.0, 1393632000 + 86400 * i, "t", base + dt.timedelta(days=i)) for i in range(60)]
+    late = [("RL", "P1", 1.0, 1393632000 - 86400 * 200, "late", base + dt.timedelta(days=61))]
+    work = tempfile.mkdtemp(prefix="stream-")
+    spark.createDataFrame(on_time, SCHEMA).coalesce(1).write.parquet(f"{work}/source")
+    spark.createDataFrame(late, SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/source")
+    streams.monthly_totals_with_watermark(streams.review_stream(spark, f"{work}/source"), f"{work}/days", f"{work}/cp")
+    got = {r.year_month: r.review_count for r in streams.read_monthly_totals(spark, f"{work}/days").collect()}
+    assert sum(got.values()) == 60
+    assert "2013.8" not in got

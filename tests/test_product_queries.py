@@ -429,3 +429,23 @@ def test_price_stats_and_rank_leaders(spark, scale):
         want |= {(k, i + 1, a, v) for i, (v, a) in enumerate(vs[:10])}
     got = {tuple(r) for r in q.sales_rank_leaders(spark, d).collect()}
     assert got == want
+
+
+def test_star_schema_sizes_and_fact(spark, scale):
+    _, d, data = scale
+    counts = {r.relation: r.row_count for r in q.build_star_schema(spark, d).collect()}
+    occurrences = data.occurrences()
+    assert counts == {
+        "stg_reviews": len(data.staged),
+        "stg_metadata": len(occurrences),
+        "fact_reviews": len(data.staged),
+        "dim_category": len({n for _, n in occurrences}),
+        "fact_product_category": len(set(occurrences)),
+    }
+    fact = q.fact_reviews(spark, d)
+    assert fact.count() == fact.select("review_id").distinct().count() == len(data.staged)
+    assert fact.where("review_id IS NULL").count() == 0
+    mismatched = fact.where("unix_seconds(event_timestamp) IS DISTINCT FROM CAST(NULL AS BIGINT) AND event_timestamp IS NULL")
+    assert mismatched.count() == 0
+    edges = {tuple(r) for r in q.fact_related_product(spark, d).collect()}
+    assert edges == {tuple(r) for r in q.related_bought(spark, d).collect()} | {tuple(r) for r in q.related_viewed(spark, d).collect()}
