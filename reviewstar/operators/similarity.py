@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewstar.operators.ranking import top_k_per_group
 from reviewstar.session import ship_package
 
 MERSENNE = (1 << 31) - 1
@@ -15,21 +16,41 @@ MERSENNE = (1 << 31) - 1
 def co_occurring_pairs(memberships: DataFrame, item: str, member: str, min_common: int) -> DataFrame:
     """Pairs of items sharing at least ``min_common`` members, with both set sizes.
 
-    ``memberships`` holds distinct ``(item, member)`` rows. Items with fewer
-    than ``min_common`` members cannot qualify and are dropped before the
-    self-join on member. The pair counts are aggregated map-side; a member
-    shared by very many items is split across tasks by adaptive skew-join
-    handling.
+    ``memberships`` holds distinct ``(item, member)`` rows. Candidates come
+    from prefix filtering: members are ordered globally by how many items they
+    belong to (rarest first), and each item keeps as its prefix all its
+    members except its ``min_common - 1`` most widespread ones. Two items with
+    ``min_common`` common members always share a prefix member, so joining
+    prefixes on the member finds every qualifying pair, while the most
+    widespread members (the hot keys) appear in almost no prefix and never
+    expand into all pairs of their items. The per-item cut is a bounded top-k,
+    folded map-side however large the item is. Every candidate is then
+    verified by counting its common members exactly, probing from the smaller
+    of its two sets.
     """
-    sizes = memberships.groupBy(item).agg(F.count(F.lit(1)).alias("_size"))
-    kept = memberships.join(sizes.where(F.col("_size") >= min_common), item)
-    left = kept.select(F.col(item).alias("item_a"), F.col(member), F.col("_size").alias("size_a"))
-    right = kept.select(F.col(item).alias("item_b"), F.col(member), F.col("_size").alias("size_b"))
-    pairs = left.join(right, member).where(F.col("item_a") < F.col("item_b"))
-    counted = pairs.groupBy("item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("common"), F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b")
+    drop = min_common - 1
+    m = memberships.select(F.col(item).alias("_item"), F.col(member).alias("_member"))
+    freq = m.groupBy("_member").agg(F.count(F.lit(1)).alias("_freq"))
+    sizes = m.groupBy("_item").agg(F.count(F.lit(1)).alias("_size"))
+    ranked = m.join(freq, "_member").join(sizes.where(F.col("_size") >= min_common), "_item")
+    order = [F.col("_freq").desc(), F.col("_member").desc()]
+    widest = top_k_per_group(ranked, ["_item"], order, drop, "_pos").select("_item", "_member")
+    prefix = ranked.join(widest, ["_item", "_member"], "left_anti").select("_item", "_member")
+    left = prefix.select(F.col("_item").alias("item_a"), "_member")
+    right = prefix.select(F.col("_item").alias("item_b"), "_member")
+    candidates = left.join(right, "_member").where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b").distinct()
+    with_sizes = (
+        candidates.join(sizes.select(F.col("_item").alias("item_a"), F.col("_size").alias("size_a")), "item_a")
+        .join(sizes.select(F.col("_item").alias("item_b"), F.col("_size").alias("size_b")), "item_b")
     )
-    return counted.where(F.col("common") >= min_common)
+    # Probe from the smaller set: one row per member of the smaller item.
+    oriented = with_sizes.withColumn(
+        "_small", F.when(F.col("size_a") <= F.col("size_b"), F.col("item_a")).otherwise(F.col("item_b"))
+    ).withColumn("_large", F.when(F.col("size_a") <= F.col("size_b"), F.col("item_b")).otherwise(F.col("item_a")))
+    probes = oriented.join(m.select(F.col("_item").alias("_small"), "_member"), "_small")
+    hits = probes.join(m.select(F.col("_item").alias("_large"), "_member"), ["_large", "_member"], "left_semi")
+    counted = hits.groupBy("item_a", "item_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("common"))
+    return counted.where(F.col("common") >= min_common).select("item_a", "item_b", "common", "size_a", "size_b")
 
 
 def shingle_hashes(text: Column, k: int = 3, token_pattern: str = r"[\p{L}\p{Nd}]+") -> Column:

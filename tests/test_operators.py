@@ -291,3 +291,26 @@ def test_frequent_itemsets_against_enumeration(spark):
         if not found:
             break
     assert got == want
+
+
+def test_co_occurrence_with_a_reviewer_of_everything(spark):
+    # Made-up memberships: reviewer H reviewed all 40 products, others reviewed a few each,
+    # so many pairs reach three common reviewers only together with H.
+    from reviewstar.operators.similarity import co_occurring_pairs
+
+    rng = random.Random(9)
+    rows = {(f"P{i:02d}", "H") for i in range(40)}
+    for r in range(60):
+        for p in rng.sample(range(40), rng.randrange(1, 6)):
+            rows.add((f"P{p:02d}", f"R{r:02d}"))
+    df = spark.createDataFrame(sorted(rows), "item string, member string")
+    got = {(r.item_a, r.item_b): r.common for r in co_occurring_pairs(df, "item", "member", 3).collect()}
+    sets = collections.defaultdict(set)
+    for i, m in rows:
+        sets[i].add(m)
+    want = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        c = len(sets[a] & sets[b])
+        if c >= 3:
+            want[(a, b)] = c
+    assert want and got == want
