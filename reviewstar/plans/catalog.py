@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewstar.functions.text import strip_whitespace
@@ -130,3 +130,71 @@ def top_reviewers_by_top_category(reviews: DataFrame, top_categories: DataFrame,
     )
     top = top_k_per_group(counts, ["top_category"], [F.col("review_count").desc(), F.col("reviewerID").asc()], k)
     return top.select("top_category", "position", "reviewerID", "review_count")
+
+
+def category_rating_trend(category_months: DataFrame) -> DataFrame:
+    """Per category and month: the mean of product means, its 3-month moving mean and monthly change.
+
+    ``category_months`` is the output of ``marts.category_month_ratings``. The
+    moving mean covers the calendar months m-2..m that have a rating; the
+    change compares with the previous calendar month only. The window runs per
+    category over its months, a few hundred rows at most.
+    """
+    parts = F.split(F.col("year_month"), r"\.")
+    rated = category_months.where(F.col("avg_category_rating").isNotNull()).select(
+        "category_name", "year_month", "avg_category_rating",
+        (parts[0].cast("bigint") * 12 + parts[1].cast("bigint") - 1).alias("_m"),
+    )
+    by_month = Window.partitionBy("category_name").orderBy("_m")
+    moving = F.avg("avg_category_rating").over(by_month.rangeBetween(-2, 0))
+    prev_m = F.lag("_m").over(by_month)
+    prev_v = F.lag("avg_category_rating").over(by_month)
+    return rated.select(
+        "category_name", "year_month", "avg_category_rating",
+        F.round(moving, 6).alias("moving_avg_3m"),
+        F.when(prev_m == F.col("_m") - 1, F.round(F.col("avg_category_rating") - prev_v, 6)).alias("change_from_previous"),
+    )
+
+
+def reviewer_category_affinity(reviews: DataFrame, top_categories: DataFrame) -> DataFrame:
+    """Per reviewer and top-level category: reviews there and their share of the reviewer's reviews.
+
+    A review of a product under several top-level categories counts in each,
+    so shares can add up to more than one.
+    """
+    per_product = reviews.where(F.col("reviewerID").isNotNull()).groupBy("reviewerID", "asin").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    totals = per_product.groupBy("reviewerID").agg(F.sum("n").alias("_total"))
+    per_cat = per_product.join(top_categories, "asin").groupBy("reviewerID", "top_category").agg(
+        F.sum("n").cast("bigint").alias("review_count")
+    )
+    return per_cat.join(totals, "reviewerID").select(
+        "reviewerID", "top_category", "review_count", (F.col("review_count") / F.col("_total")).alias("share")
+    )
+
+
+PRICE_BANDS = [(0.0, 10.0, "under 10"), (10.0, 25.0, "10-25"), (25.0, 50.0, "25-50"), (50.0, 100.0, "50-100")]
+
+
+def price_band(price) -> Column:
+    """Price band label: under 10, 10-25, 25-50, 50-100, 100 and over, or unpriced."""
+    expr = F.when(price.isNull(), F.lit("unpriced"))
+    for lo, hi, label in PRICE_BANDS:
+        expr = expr.when((price >= lo) & (price < hi), F.lit(label))
+    return expr.otherwise(F.lit("100 and over"))
+
+
+def price_band_ratings(reviews: DataFrame, products: DataFrame, top_categories: DataFrame) -> DataFrame:
+    """Reviews and pooled mean rating per price band (from the product dimension) and top-level category."""
+    per_product = reviews.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("n"), F.count("overall").alias("rated"), F.sum("overall").alias("total")
+    )
+    banded = per_product.join(products.select("asin", price_band(F.col("price")).alias("price_band")), "asin")
+    agg = banded.join(top_categories, "asin").groupBy("price_band", "top_category").agg(
+        F.sum("n").cast("bigint").alias("review_count"), F.sum("rated").alias("_rated"), F.sum("total").alias("_total")
+    )
+    return agg.select(
+        "price_band", "top_category", "review_count",
+        F.when(F.col("_rated") > 0, F.col("_total") / F.col("_rated")).alias("avg_rating"),
+    )

@@ -605,3 +605,26 @@ def trimmed_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surrogate key of each staged review beside its natural key."""
     return steps.review_keys(_reviews(spark, data_dir))
+
+
+# ------------------------------------------------------------------ further reports
+
+
+def category_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly category means with a 3-month moving mean and the change from the month before."""
+    return catalog.category_rating_trend(marts.category_month_ratings(_reviews(spark, data_dir), _mapping(spark, data_dir)))
+
+
+def reviewer_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewer's reviews per top-level category and their share of the reviewer's reviews."""
+    return catalog.reviewer_category_affinity(
+        _reviews(spark, data_dir), staging.top_level_categories(records_of(spark, data_dir))
+    )
+
+
+def price_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and pooled mean rating per price band and top-level category."""
+    records = records_of(spark, data_dir)
+    return catalog.price_band_ratings(
+        _reviews(spark, data_dir), warehouse.dim_product(records), staging.top_level_categories(records)
+    )

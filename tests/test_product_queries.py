@@ -449,3 +449,55 @@ def test_star_schema_sizes_and_fact(spark, scale):
     assert mismatched.count() == 0
     edges = {tuple(r) for r in q.fact_related_product(spark, d).collect()}
     assert edges == {tuple(r) for r in q.related_bought(spark, d).collect()} | {tuple(r) for r in q.related_viewed(spark, d).collect()}
+
+
+def test_added_reports(spark, scale):
+    _, d, data = scale
+    cm = _category_month(data)
+    cm = cm[cm["avg"].notna()].copy()
+    parts = cm.year_month.str.split(".", expand=True).astype(int)
+    cm["m"] = parts[0] * 12 + parts[1] - 1
+    want = {}
+    for cat, g in cm.groupby("category_name"):
+        by_m = dict(zip(g.m, g["avg"]))
+        for m, v in by_m.items():
+            window = [by_m[k] for k in (m - 2, m - 1, m) if k in by_m]
+            prev = by_m.get(m - 1)
+            want[(cat, f"{m // 12}.{m % 12 + 1}")] = (
+                v, round_half_up(sum(window) / len(window)), None if prev is None else round_half_up(v - prev))
+    got = {(r.category_name, r.year_month): (r.avg_category_rating, r.moving_avg_3m, r.change_from_previous)
+           for r in q.category_rating_trend(spark, d).collect()}
+    assert {k: tuple(_canon(x) for x in v) for k, v in got.items()} == {k: tuple(_canon(x) for x in v) for k, v in want.items()}
+
+    tops = data.top_categories()
+    staged = data.staged[data.staged.reviewerID.notna()]
+    totals = staged.groupby("reviewerID").size()
+    per = staged.merge(tops, on="asin").groupby(["reviewerID", "top_category"]).size()
+    want = {k: (n, n / totals[k[0]]) for k, n in per.items()}
+    got = {(r.reviewerID, r.top_category): (r.review_count, r.share) for r in q.reviewer_category_affinity(spark, d).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and math.isclose(got[k][1], want[k][1]) for k in want)
+
+    best = {}
+    for line, created, rec in data.records:
+        key = (created, line.encode("utf-8"))
+        if rec["asin"] not in best or key > best[rec["asin"]][0]:
+            best[rec["asin"]] = (key, rec)
+
+    def band(p):
+        if p is None:
+            return "unpriced"
+        for lo, hi, label in [(0, 10, "under 10"), (10, 25, "10-25"), (25, 50, "25-50"), (50, 100, "50-100")]:
+            if lo <= p < hi:
+                return label
+        return "100 and over"
+
+    bands = {a: band(brute.price_value(r.get("price"))) for a, (_, r) in best.items()}
+    rows = data.staged.merge(tops, on="asin")
+    rows = rows[rows.asin.isin(list(bands))].copy()
+    rows["band"] = rows.asin.map(bands)
+    agg = rows.groupby(["band", "top_category"]).agg(n=("asin", "size"), avg=("overall", "mean")).reset_index()
+    want = {(r.band, r.top_category): (r.n, None if pd.isna(r.avg) else round(r.avg, 9)) for r in agg.itertuples()}
+    got = {(r.price_band, r.top_category): (r.review_count, None if r.avg_rating is None else round(r.avg_rating, 9))
+           for r in q.price_band_ratings(spark, d).collect()}
+    assert got == want
