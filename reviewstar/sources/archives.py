@@ -108,15 +108,28 @@ def archive_error(chunks: Iterable[bytes]) -> str | None:
 
 def split_lines(blocks: Iterable[bytes]) -> Iterator[str]:
     """Lines of a byte stream split on '\\n' only, decoded as UTF-8; a final newline adds no line."""
+    for chunk in line_chunks(blocks):
+        yield from chunk
+
+
+def line_chunks(blocks: Iterable[bytes]) -> Iterator[list[str]]:
+    """The lines of a byte stream, one list per block of input.
+
+    Each block's complete lines are decoded in one call: '\\n' never occurs
+    inside a multi-byte UTF-8 sequence, so decoding a run of whole lines at
+    once gives the same text as decoding line by line, at C speed.
+    """
     carry = b""
     for block in blocks:
-        carry += block
-        parts = carry.split(b"\n")
-        carry = parts.pop()
-        for p in parts:
-            yield p.decode("utf-8", errors="replace")
+        data = carry + block
+        cut = data.rfind(b"\n")
+        if cut < 0:
+            carry = data
+            continue
+        carry = data[cut + 1:]
+        yield data[:cut].decode("utf-8", errors="replace").split("\n")
     if carry:
-        yield carry.decode("utf-8", errors="replace")
+        yield [carry.decode("utf-8", errors="replace")]
 
 
 def output_name(path: str) -> str:
@@ -206,20 +219,22 @@ def archive_lines(files: DataFrame, dest_uri: str | None = None, validate: bool
     already checked by ``archive_failures``. With ``dest_uri`` and a
     ``target`` column (path relative to ``dest_uri``), the plain text is also
     written there, under a temporary name renamed when complete, so a retried
-    task leaves exactly one whole file. Rows leave the task in bounded batches.
+    task leaves exactly one whole file. Lines leave the task as Arrow record
+    batches of bounded size (``mapInArrow``), without a pandas round trip.
     """
     cols = [c for c in ("path", "content", "uri", "target") if c in files.columns]
     dest = dest_uri.rstrip("/") if dest_uri else None
-    columns = ["source_path", "output_name", "line_number", "line"]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches):
+        import pyarrow as pa
+
         filesystem = root = None
         if dest:
             from pyarrow import fs
 
             filesystem, root = fs.FileSystem.from_uri(arrow_uri(dest))
-        for pdf in batches:
-            for row in pdf.to_dict("records"):
+        for batch in batches:
+            for row in batch.to_pylist():
                 if validate and archive_error(_source(row)) is not None:
                     continue
                 name = output_name(row["path"])
@@ -229,8 +244,6 @@ def archive_lines(files: DataFrame, dest_uri: str | None = None, validate: bool
                     filesystem.create_dir(posixpath.dirname(target), recursive=True)
                     tmp = f"{target}.tmp-{uuid.uuid4().hex}"
                     sink = filesystem.open_output_stream(tmp, compression=None)
-                buf = []
-                number = 0
 
                 def blocks():
                     for block in inflate(_source(row)):
@@ -238,20 +251,35 @@ def archive_lines(files: DataFrame, dest_uri: str | None = None, validate: bool
                             sink.write(block)
                         yield block
 
-                for line in split_lines(blocks()):
-                    number += 1
-                    buf.append((row["path"], name, number, line))
-                    if len(buf) >= LINES_PER_BATCH:
-                        yield pd.DataFrame(buf, columns=columns)
-                        buf = []
+                number = 0
+                pending: list[str] = []
+                for chunk in line_chunks(blocks()):
+                    pending.extend(chunk)
+                    while len(pending) >= LINES_PER_BATCH:
+                        out, pending = pending[:LINES_PER_BATCH], pending[LINES_PER_BATCH:]
+                        yield _line_batch(pa, row["path"], name, number, out)
+                        number += len(out)
                 if sink is not None:
                     sink.close()
                     filesystem.move(tmp, target)
-                if buf:
-                    yield pd.DataFrame(buf, columns=columns)
+                if pending:
+                    yield _line_batch(pa, row["path"], name, number, pending)
 
     ship_package(files.sparkSession)
-    return spread_files(_only_gz(files).select(*cols)).mapInPandas(run, LINE_SCHEMA)
+    return spread_files(_only_gz(files).select(*cols)).mapInArrow(run, LINE_SCHEMA)
+
+
+def _line_batch(pa, path: str, name: str, start: int, lines: list[str]):
+    n = len(lines)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([path] * n, pa.string()),
+            pa.array([name] * n, pa.string()),
+            pa.array(range(start + 1, start + n + 1), pa.int64()),
+            pa.array(lines, pa.string()),
+        ],
+        names=["source_path", "output_name", "line_number", "line"],
+    )
 
 
 def file_status(files: DataFrame) -> DataFrame:
