@@ -22,10 +22,12 @@ from reviewstar.tables import TableStore, read_table
 
 
 def review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw review lines as loaded."""
     return read_table(spark, data_dir, "review_lines")
 
 
 def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw product-metadata lines as loaded."""
     return read_table(spark, data_dir, "product_lines")
 
 
