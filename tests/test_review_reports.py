@@ -26,6 +26,8 @@ REVIEW_QUERIES = [
     "manifest_scan",
     "landing_check",
     "resume_fetch_plan",
+    "review_word_frequencies",
+    "co_reviewed_products",
 ]
 
 
