@@ -76,7 +76,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.where(F.col("src") != F.col("dst")).unionByName(star).distinct()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, check_every: int = 5,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, check_every: int = 5,
              max_rounds: int = 100_000, partitions: int | None = None) -> DataFrame:
     """``(node, score)``: the PageRank fixed point of a directed graph, scores summing to 1.
 

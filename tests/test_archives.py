@@ -31,6 +31,7 @@ def test_line_splitting_at_any_block_boundary():
 
 
 def test_archive_errors():
+    # Made-up archives: complete, truncated, padded with junk, and deliberately damaged.
     good = gzip.compress(b"x\ny\n") + gzip.compress(b"z")
     assert archive_error(_chunks_of(good)) is None
     assert list(split_lines(inflate(_chunks_of(good)))) == ["x", "y", "z"]
