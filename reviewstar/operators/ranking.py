@@ -38,3 +38,28 @@ def collect_ranked(df: DataFrame, by: Sequence[str], rank_col: str, fields: Sequ
     return df.groupBy(*by).agg(
         F.transform(ordered, lambda e: F.struct(*[e[f].alias(f) for f in fields])).alias(alias)
     )
+
+
+def dense_ids(values: DataFrame, col: str, id_col: str) -> DataFrame:
+    """Number the distinct values of ``col`` 0..n-1, as ``(col, id_col int)``.
+
+    Avoids both a global window (one task) and a vocabulary held by the
+    driver: the distinct values are stored, each partition numbers its rows
+    with ``monotonically_increasing_id``, and only one count per partition
+    reaches the driver to turn those into dense offsets. The stored copies
+    keep the numbering stable across recomputation.
+    """
+    from reviewstar.session import materialize
+
+    stored = materialize(values.select(col).where(F.col(col).isNotNull()).distinct())
+    tagged = materialize(stored.select(col, F.spark_partition_id().alias("_pid"),
+                                       F.monotonically_increasing_id().alias("_mid")))
+    counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
+    offsets, running = [], 0
+    for pid, n in counts:
+        offsets.append((pid, running))
+        running += n
+    spark = values.sparkSession
+    table = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset bigint")
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return tagged.join(table, "_pid").select(col, (F.col("_offset") + local).cast("int").alias(id_col))

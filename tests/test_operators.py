@@ -314,3 +314,13 @@ def test_co_occurrence_with_a_reviewer_of_everything(spark):
         if c >= 3:
             want[(a, b)] = c
     assert want and got == want
+
+
+def test_dense_ids_are_a_permutation(spark):
+    # Made-up values over several partitions, with repeats and NULLs.
+    from reviewstar.operators.ranking import dense_ids
+
+    df = spark.createDataFrame([(f"v{i % 997}",) for i in range(5000)] + [(None,)], "v string").repartition(7)
+    ids = dense_ids(df, "v", "id").collect()
+    assert sorted(r.id for r in ids) == list(range(997))
+    assert len({r.v for r in ids}) == 997
