@@ -28,6 +28,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and print, write or count its result."""
     parser = argparse.ArgumentParser(prog="python -m reviewstar", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the raw Parquet tables")

@@ -52,6 +52,7 @@ def product_line_struct(line: Column) -> Column:
 
 
 def variant_type(v: Column) -> Column:
+    """The VARIANT value's type name, e.g. 'STRING', 'BIGINT', 'DECIMAL(4,2)', 'OBJECT<...>'."""
     return F.schema_of_variant(v)
 
 
