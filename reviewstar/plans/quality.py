@@ -35,8 +35,11 @@ def primary_key_check(parsed: DataFrame) -> DataFrame:
     ``parsed`` is the output of ``parse_product_lines``.
     """
     p = parsed.where(F.col("is_record"))
+    # Versions are told apart by a 128-bit digest of the line, so the distinct
+    # count shuffles 16 bytes per line instead of lines of up to tens of kilobytes.
     agg = p.groupBy(F.col("asin").alias("key_value")).agg(
-        F.count(F.lit(1)).alias("line_count"), F.count_distinct("json_string").alias("distinct_versions")
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_distinct(F.unhex(F.md5("json_string"))).alias("distinct_versions"),
     )
     return agg.where((F.col("line_count") > 1) | F.col("key_value").isNull())
 
