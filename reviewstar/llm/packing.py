@@ -79,8 +79,8 @@ def token_pieces(
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["id"], batch["text"]):
-                ids = np.concatenate([encoder(content.value).encode(text or ""), end])
+            for doc, ids in zip(batch["id"], encoder(content.value).encode([t or "" for t in batch["text"]])):
+                ids = np.concatenate([ids, end])
                 stops = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, stop in enumerate(stops):
                     start = max(0, stop - capacity) if piece else 0

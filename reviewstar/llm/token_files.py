@@ -126,8 +126,8 @@ def write_sequences(
                 sink = filesystem.open_output_stream(f"{base}/{name}")
                 out = SequenceWriter(sink, length, dtype)
             rows = []
-            for doc, text in zip(batch["id"], batch["text"]):
-                ids = np.concatenate([encoder(content.value).encode(text or ""), end])
+            for doc, ids in zip(batch["id"], encoder(content.value).encode([t or "" for t in batch["text"]])):
+                ids = np.concatenate([ids, end])
                 rows.append((doc, part, f"{target}/{name}", out.append(ids), len(ids)))
             yield pd.DataFrame(rows, columns=["id", "part", "file", "at", "n_tokens"])
         if out is not None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -23,30 +24,27 @@ class PieceEncoder:
     The memory is bounded: after ``max_pieces`` distinct pieces it starts afresh.
     """
 
-    def __init__(self, tokenizer_json: str, max_pieces: int = 700_000):
+    def __init__(self, tokenizer_json: str, max_pieces: int = 1_200_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_pieces = max_pieces
-        self.seen = _Pieces(self.tokenizer)
+        self.seen: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of the whole text, exactly as the library gives them for it in one call."""
-        if UNSURE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every whole text, exactly as the library gives them for it alone."""
         if len(self.seen) > self.max_pieces:
             self.seen.clear()
-        return np.frombuffer(b"".join(map(self.seen.__getitem__, PIECE.findall(text))), dtype="<u4")
-
-
-class _Pieces(dict):
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(piece) <= 40:
-            self[piece] = ids
-        return ids
+        seen = self.seen
+        cut = [[text] if UNSURE.search(text) else PIECE.findall(text) for text in texts]
+        new = list({piece for pieces in cut for piece in pieces if piece not in seen})
+        seen.update(zip(new, self._ids(new)))
+        out = [np.frombuffer(b"".join(map(seen.__getitem__, pieces)), dtype="<u4") for pieces in cut]
+        for piece in new:
+            if len(piece) > 40:  # long pieces hardly ever come again
+                del seen[piece]
+        return out
 
 
 def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
