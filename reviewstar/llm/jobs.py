@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewstar.llm.exact_dedup import exact_duplicates
 from reviewstar.llm.language_id import identify, train
-from reviewstar.llm.mixing import mix, word_count
+from reviewstar.llm.mixing import mix
 from reviewstar.llm.packing import best_fit, token_pieces
 from reviewstar.llm.simhash import simhash_groups
 from reviewstar.llm.suffix_tree import score_texts
@@ -19,11 +19,7 @@ from reviewstar.llm.warc import read_records, write_archive
 from reviewstar.tables import read_table
 
 #: The training mix: half long and half short documents, then languages, then all sources alike.
-LEVELS = {
-    "domain": F.when(word_count(F.col("text")) >= 400, "long").otherwise("short"),
-    "lang": F.col("lang"),
-    "source": F.col("source"),
-}
+LEVELS = {"domain": "CASE WHEN length(text) >= 2500 THEN 'long' ELSE 'short' END", "lang": "lang", "source": "source"}
 WEIGHTS = {"domain": {"long": 0.5, "short": 0.5}, "lang": {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}}
 
 

@@ -52,7 +52,7 @@ def _weight(value: Column, weights: dict[str, float]) -> Column:
 
 def mix(
     docs: DataFrame,
-    levels: dict[str, Column],
+    levels: dict[str, str],
     weights: dict[str, dict[str, float]],
     share: float | None = None,
     tokens: int | None = None,
@@ -63,7 +63,7 @@ def mix(
 ) -> DataFrame:
     """The chosen documents with all their columns and ``epoch`` (from 1; one row per time a document is used).
 
-    ``levels`` names the tree's levels from the top with their expressions, and
+    ``levels`` names the tree's levels from the top with their SQL expressions, and
     ``weights`` gives the relative weight of values at a level (1 if not
     listed, 0 to leave one out). The budget is ``tokens`` words or ``share`` of
     all words in ``docs``. No document is used more than ``max_epochs`` times.
@@ -76,7 +76,7 @@ def mix(
     """
     names = [f"__{name}" for name in levels]
     keyed = docs.drop("epoch").withColumns({
-        n: F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("-")) for n, value in zip(names, levels.values())
+        n: F.coalesce(F.concat(F.lit("="), F.expr(value).cast("string")), F.lit("-")) for n, value in zip(names, levels.values())
     })
     base = store(keyed.select(F.col(id_col).alias("__id"), *names, word_count(F.col(text_col)).alias("__tokens")))
     leaves = base.groupBy(*names).agg(F.sum("__tokens").alias("__supply"))
