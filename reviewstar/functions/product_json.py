@@ -37,6 +37,9 @@ NUMBER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
+# A line that is one braced value, with white space around it at most: the JSON reader ignores what follows it.
+WHOLE_OBJECT = r"^\s*\{(?s:.*)\}\s*$"
+
 LINK_LISTS = ("also_bought", "also_viewed", "bought_together", "buy_after_viewing")
 
 
@@ -104,7 +107,8 @@ def parse_product_lines(lines: DataFrame, line_col: str = "json_string") -> Data
     cats = F.try_variant_get(p["categories"], "$", "array<variant>")
     sales_rank_map = F.try_variant_get(p["salesRank"], "$", "map<string,variant>")
     parsed = lines.withColumn("_p", product_line_struct(F.col(line_col)))
-    is_record = p.isNotNull() & p[CORRUPT].isNull() & F.ltrim(F.col(line_col)).startswith("{")
+    braced = F.col(line_col).rlike(WHOLE_OBJECT)
+    is_record = p.isNotNull() & p[CORRUPT].isNull() & braced
     cols = {
         "is_record": is_record,
         "asin": F.when(is_record & (variant_type(p["asin"]) == "STRING"), F.variant_get(p["asin"], "$", "string")),

@@ -49,6 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == last:
             break
         last = now
+    else:
+        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
     # After convergence every edge joins a node (dst) to its component's root (src).
     roots = e.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("component"))
     root_nodes = e.select(F.col("src").alias("node")).distinct().join(roots, "node", "left_anti")
@@ -126,6 +128,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, check_e
             ranks = ranks.select("node", "score")
             if change is not None and change < tol:
                 break
+        else:
+            raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
     finally:
         weighted.unpersist()
     total = ranks.agg(F.sum("score")).first()[0]
@@ -159,5 +163,6 @@ def reachability(edges: DataFrame) -> DataFrame:
         if now == last:
             break
         last = tuple(now)
-        now = last
+    else:
+        raise RuntimeError(f"reachability did not converge in {MAX_ROUNDS} rounds")
     return known

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewstar.functions.time import epoch_date
 from reviewstar.plans.staging import REVIEW_KEY
+from reviewstar.session import path_exists
 from reviewstar.tables import TableStore
 
 PROGRESS_SCHEMA = "version bigint, last_day date"
@@ -31,10 +32,9 @@ def batch_day(col: str = "created_at") -> Column:
 
 def _progress(store: TableStore, name: str):
     path = store.path(f"{name}/_progress")
-    try:
-        rows = store.spark.read.schema(PROGRESS_SCHEMA).parquet(path).orderBy(F.col("version").desc()).take(1)
-    except Exception:
-        rows = []
+    if not path_exists(store.spark, path):
+        return 0, None
+    rows = store.spark.read.schema(PROGRESS_SCHEMA).parquet(path).orderBy(F.col("version").desc()).take(1)
     return (rows[0]["version"], rows[0]["last_day"]) if rows else (0, None)
 
 

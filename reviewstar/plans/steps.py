@@ -59,14 +59,15 @@ def bridged_product_months(staged: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def top_category_ids(staged: DataFrame, records: DataFrame, k: int = 5) -> DataFrame:
-    """Category keys ranked per month by mean of product means and review total, cut at ``k``."""
+    """Category keys ranked per month by mean of product means, review total and name, cut at ``k``."""
+    dim = warehouse.dim_category(records)
     agg = bridged_product_months(staged, records).groupBy("category_id", "year_month").agg(
         F.round(F.avg("avg_rating"), marts.ROUND_DIGITS).alias("avg_category_rating"),
         F.sum("num_ratings").cast("bigint").alias("review_count"),
     )
-    order = [F.col("avg_category_rating").desc_nulls_last(), F.col("review_count").desc(), F.col("category_id").asc()]
-    ranked = with_position(agg, ["year_month"], order, "category_rank")
-    return ranked.where((F.col("category_rank") <= k) & F.col("year_month").isNotNull())
+    order = [F.col("avg_category_rating").desc_nulls_last(), F.col("review_count").desc(), F.col("category_name").asc()]
+    ranked = with_position(agg.join(dim, "category_id"), ["year_month"], order, "category_rank")
+    return ranked.where((F.col("category_rank") <= k) & F.col("year_month").isNotNull()).drop("category_name")
 
 
 def decoded_top_categories(staged: DataFrame, records: DataFrame) -> DataFrame:

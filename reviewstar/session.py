@@ -67,17 +67,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; a storage failure raises instead of reading as absence."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and continue from the files.
 
     Cuts the lineage in a single job (``DataFrame.checkpoint`` computes the
     plan twice unless it is cached) and lets later branches of a plan reuse
     the rows instead of recomputing them. Survives executor loss, unlike a
-    local checkpoint.
+    local checkpoint. The files are deleted when the application ends, since
+    returned DataFrames may still read them.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/reviewstar-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
     return spark.read.parquet(path)
 
 

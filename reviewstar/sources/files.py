@@ -7,6 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewstar.functions.product_json import WHOLE_OBJECT
+
 REVIEW_SCHEMA = (
     "reviewerID string, asin string, reviewerName string, helpful array<bigint>, reviewText string, "
     "overall double, summary string, unixReviewTime bigint, reviewTime string"
@@ -43,10 +45,15 @@ def _bare(path: str) -> str:
 def load_ndjson(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read newline-delimited review JSON (plain or gzip) with the declared schema.
 
-    FAILFAST mode makes any malformed line fail the read, so a caller that
-    writes the result replaces nothing when a line is bad.
+    A line that is malformed, or holds anything but one object, makes the read
+    fail, so a caller that writes the result replaces nothing when a line is
+    bad. Blank lines are skipped.
     """
-    return spark.read.schema(REVIEW_SCHEMA).option("mode", "FAILFAST").json(paths)
+    line = F.col("value")
+    record = F.from_json(line, REVIEW_SCHEMA, {"mode": "FAILFAST"})
+    wrong = F.raise_error(F.concat(F.lit("not one JSON object: "), F.substring(line, 1, 200)))
+    lines = spark.read.text(paths).where(line.rlike(r"\S"))
+    return lines.select(F.when(line.rlike(WHOLE_OBJECT), record).otherwise(wrong).alias("r")).select("r.*")
 
 
 def load_raw_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:

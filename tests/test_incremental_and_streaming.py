@@ -176,6 +176,7 @@ def test_watermark_drops_only_late_lines(spark):
     # Made-up stream: on-time reviews, then one whose review time is far behind the watermark.
     base = dt.datetime(2014, 3, 1, tzinfo=UTC)
     on_time = [(f"R{i}", "P1", 5.0, 1393632000 + 86400 * i, "t", base + dt.timedelta(days=i)) for i in range(60)]
+    on_time[0] = ("R0", "P1", 5.0, 1393632000 * 1000, "milliseconds by mistake", base)
     late = [("RL", "P1", 1.0, 1393632000 - 86400 * 200, "late", base + dt.timedelta(days=61))]
     work = tempfile.mkdtemp(prefix="stream-")
     spark.createDataFrame(on_time, SCHEMA).coalesce(1).write.parquet(f"{work}/source")
@@ -184,3 +185,14 @@ def test_watermark_drops_only_late_lines(spark):
     got = {r.year_month: r.review_count for r in streams.read_monthly_totals(spark, f"{work}/days").collect()}
     assert sum(got.values()) == 60
     assert "2013.8" not in got
+
+
+def test_watermark_keeps_most_lines_of_the_tables(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.01/review_lines.parquet")
+    work = tempfile.mkdtemp(prefix="stream-")
+    for first in range(1996, 2018, 2):  # one file after the other, in arrival order
+        arrived = (F.year("created_at") >= first) & (F.year("created_at") < first + 2)
+        lines.where(arrived).coalesce(1).write.mode("append").parquet(f"{work}/source")
+    streams.monthly_totals_with_watermark(streams.review_stream(spark, f"{work}/source"), f"{work}/days", f"{work}/cp")
+    kept = sum(r.review_count for r in streams.read_monthly_totals(spark, f"{work}/days").collect())
+    assert kept > 0.9 * lines.where("unixReviewTime is not null").count()

@@ -36,3 +36,13 @@ def test_malformed_review_line_fails_and_keeps_the_table(spark):
     with pytest.raises(Exception):
         store.write_checked(files.load_ndjson(spark, folder), "raw_reviews")
     assert [r.reviewerID for r in store.read("raw_reviews").collect()] == ["R1"]
+
+
+@pytest.mark.parametrize("line", ['[{"asin": "P1"}, {"asin": "P2"}]', "[]", '{"asin": "P1"} junk', "7"])
+def test_a_line_must_be_one_object(spark, line):
+    # Made-up review file whose only line is valid JSON in part, but not one record.
+    folder = tempfile.mkdtemp(prefix="ndjson-")
+    with open(f"{folder}/lines.json", "w") as fh:
+        fh.write(line + "\n")
+    with pytest.raises(Exception):
+        files.load_ndjson(spark, folder).collect()

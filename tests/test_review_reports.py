@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from pathlib import Path
 
@@ -83,3 +84,19 @@ def test_matches_sql_definition(spark, data_root, scale, name):
     want = duck_rows(data_dir, (SQL_DIR / f"{name}.sql").read_text(), cols)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_times_in_other_units_and_close_arrivals(spark):
+    # Made-up lines: a review time in microseconds, and one review delivered twice within a millisecond.
+    from reviewstar.plans import reports
+
+    schema = "reviewerID string, asin string, reviewText string, summary string, overall double, unixReviewTime long, reviewTime string, created_at timestamp"
+    at = dt.datetime(2014, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [("R1", "P1", "t", "s", 5.0, 1393632000 * 10**6, None, at), ("R1", "P2", "t", "s", 5.0, 1393632000, None, at),
+            ("R1", "P2", "t", "s", 5.0, 1393632000, None, at + dt.timedelta(microseconds=800))]
+    lines = spark.createDataFrame(rows, schema)
+    reasons = {tuple(r.reasons) for r in reports.review_reasons(lines).where("asin = 'P1'").collect()}
+    assert reasons == {("time_out_of_range",)}
+    assert reports.late_arrivals_report(lines).agg({"row_count": "sum"}).first()[0] == 3
+    report = reports.duplicate_review_report(lines).collect()
+    assert [(r.asin, r.copies, r.exact_copies) for r in report] == [("P2", 2, 0)]

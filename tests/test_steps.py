@@ -29,8 +29,7 @@ def test_steps_compose_into_the_marts(spark, data_root):
     decoded = {(r.category_name, r.avg_category_rating, r.year_month, f"Top {r.category_rank}")
                for r in q.decoded_top_categories(spark, d).collect()}
     mart = {tuple(r) for r in q.top_categories_by_month(spark, d).collect()}
-    assert {(m[2], m[3]) for m in decoded} == {(m[2], m[3]) for m in mart}
-    assert {(m[1], m[2], m[3]) for m in decoded} == {(m[1], m[2], m[3]) for m in mart}
+    assert decoded == mart
 
 
 def test_column_rules(spark, data_root):
