@@ -85,7 +85,6 @@ class SuffixTree:
         A context is kept if its counts are likelier under its own distribution than
         under its suffix's by more than one unit of log-likelihood per kind of symbol.
         """
-        depth = len(self.levels) + 1
         counts = counts.sort_values(["context", "symbol"])
         context, symbol, n, total, kinds = (counts[c].to_numpy() for c in ("context", "symbol", "n", "total", "kinds"))
         shorter = self.root[symbol]
@@ -104,7 +103,6 @@ class SuffixTree:
         # What is not listed symbol by symbol goes to the suffix with the smoothing mass.
         backoff = (weight - kept["n"].to_numpy()) / weight
         self.levels.append((contexts, backoff, at * self.size + symbol[listed], n[listed] / weight[at]))
-        assert len(self.levels) == depth
 
 
 def _count_words(texts: DataFrame) -> DataFrame:

@@ -161,4 +161,6 @@ def read_documents(index: DataFrame) -> DataFrame:
             yield batch.assign(ids=ids)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in index.schema)
-    return index.repartition("file").sortWithinPartitions("file", "at").mapInPandas(read, f"{schema}, ids binary")
+    # A stated number of tasks: Spark would size them by the index, which is small, not by the files behind it.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return index.repartition(tasks, "file").sortWithinPartitions("file", "at").mapInPandas(read, f"{schema}, ids binary")

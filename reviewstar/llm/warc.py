@@ -144,4 +144,6 @@ def read_records(index: DataFrame) -> DataFrame:
                         )
 
     area = F.expr(f"offset div {16 * MAX_READ}")  # a large file is read by several tasks
-    return index.select("file", "offset", "length").repartition("file", area).sortWithinPartitions("file", "offset").mapInPandas(read, RECORD)
+    # A stated number of tasks: Spark would size them by the index, which is small, not by the records behind it.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return index.select("file", "offset", "length").repartition(tasks, "file", area).sortWithinPartitions("file", "offset").mapInPandas(read, RECORD)
