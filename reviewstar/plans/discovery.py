@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewstar.functions.text import strip_whitespace
@@ -58,10 +58,30 @@ def approx_top_linked_products(records: DataFrame, share: float = 0.005) -> Data
 
 
 def sample_reviews_by_month(reviews: DataFrame, fraction: float = 0.01, seed: int = SAMPLE_SEED) -> DataFrame:
-    """A reproducible Bernoulli sample of distinct reviews, stratified by month through the hash."""
-    timed = reviews.where(F.col("unixReviewTime").isNotNull())
-    kept = timed.where(sketches.bernoulli_keep([F.col(c) for c in REVIEW_KEY], fraction, seed))
-    return kept.select(*REVIEW_KEY, year_month("unixReviewTime").alias("year_month"))
+    """A reproducible sample of distinct reviews: of every month, the ``fraction`` with the smallest seeded hash.
+
+    The number kept is the exact share, rounded up or down by a hash of the
+    month. Reviews are first counted by range of the hash, so only the range in
+    which a month's share ends has to be put in order.
+    """
+    place = F.xxhash64(F.lit(seed), *REVIEW_KEY)
+    timed = reviews.where(F.col("unixReviewTime").isNotNull()).select(
+        *REVIEW_KEY, year_month("unixReviewTime").alias("year_month"), place.alias("_place"), F.shiftright(place, 52).alias("_range")
+    )
+    month = Window.partitionBy("year_month")
+    rounding = F.pmod(F.xxhash64(F.lit(seed), "year_month"), F.lit(1_000_000)) / F.lit(1_000_000)
+    ranges = (
+        timed.groupBy("year_month", "_range").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_share", F.floor(F.sum("_n").over(month) * F.lit(fraction) + rounding))
+        .withColumn("_left", F.col("_share") - F.sum("_n").over(month.orderBy("_range")) + F.col("_n"))
+        .where("_left > 0")
+    )
+    near = timed.join(ranges, ["year_month", "_range"])
+    whole = near.where("_left >= _n")
+    order = Window.partitionBy("year_month").orderBy("_place", *REVIEW_KEY)
+    last = near.where("_left < _n").withColumn("_rank", F.row_number().over(order)).where("_rank <= _left")
+    columns = [*REVIEW_KEY, "year_month"]
+    return whole.select(*columns).unionByName(last.select(*columns))
 
 
 def co_reviewed_products(review_lines: DataFrame, min_common: int = 3) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewstar.functions.keys import name_key, surrogate_key
+from reviewstar.functions.keys import surrogate_key
 from reviewstar.functions.text import strip_whitespace
 from reviewstar.functions.time import epoch_date, review_instant, year_month
 from reviewstar.operators.ranking import with_position
@@ -175,13 +175,6 @@ def links_with_details(records: DataFrame, k: int = 5) -> DataFrame:
     return top_links(records, k).join(details, "asin")
 
 
-def category_keys(records: DataFrame) -> DataFrame:
-    """Each distinct category name with its surrogate key."""
-    return category_occurrences(records).select("category_name").distinct().select(
-        name_key("category_name").alias("category_id"), "category_name"
-    )
-
-
 def stamp_load_time(rows: DataFrame, loaded_at) -> DataFrame:
     """Rows stamped with one load time in ``created_at`` (the same instant for every row of a load)."""
     return rows.withColumn("created_at", F.lit(loaded_at).cast("timestamp"))

@@ -15,7 +15,6 @@ shared file system the cluster mounts works.
 
 from __future__ import annotations
 
-import io
 import posixpath
 import uuid
 import zlib
@@ -344,11 +343,3 @@ def write_files(rows: DataFrame, root_uri: str, path_col: str = "path") -> DataF
     ship_package(rows.sparkSession)
     spread = spread_files(rows.select(F.col(path_col).alias("path"), "content"))
     return spread.withColumnRenamed("path", path_col).mapInPandas(run, "path string, bytes bigint")
-
-
-def read_whole(uri: str) -> bytes:
-    """All bytes of a small file."""
-    buf = io.BytesIO()
-    for block in open_chunks(uri):
-        buf.write(block)
-    return buf.getvalue()

@@ -14,6 +14,7 @@ import pytest
 
 import brute
 from reviewstar import queries as q
+from reviewstar.functions.time import year_month
 from reviewstar.operators import graph
 from reviewstar.plans import discovery
 
@@ -225,6 +226,14 @@ def test_heavy_links_and_sample(spark, data_root, sf_records):
     assert len(first) == len({tuple(r) for r in first})
 
 
+def test_sample_sizes_of_the_tables(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    staged = q.stg_reviews(spark, d).where("unixReviewTime is not null")
+    sizes = collections.Counter(r.m for r in staged.select(year_month("unixReviewTime").alias("m")).collect())
+    kept = collections.Counter(r.year_month for r in q.sample_reviews_by_month(spark, d).collect())
+    assert all(abs(kept[m] - 0.01 * n) < 1 for m, n in sizes.items())
+
+
 def test_sample_sizes_per_month(spark):
     # Made-up population: 40,000 distinct reviews in two months.
     rows = [(f"R{i}", f"P{i % 97}", float(i % 5 + 1), 1389744000 + (i % 2) * 2678400) for i in range(40000)]
