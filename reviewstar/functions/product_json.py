@@ -1,13 +1,15 @@
 """Parsing of product-metadata lines.
 
 A line is either strict JSON or a Python-literal rendering of the same record:
-single-quoted strings, ``\\xNN`` escapes and ``None`` for null. Spark's JSON
-reader already accepts single quotes and ``\\'``; two regular-expression
+single-quoted strings, ``\\xNN`` escapes, ``None``, ``True`` and ``False``. Spark's
+JSON reader already accepts single quotes and ``\\'``; regular-expression
 rewrites turn the remaining literal syntax into JSON before the parse:
 
 * ``\\xNN`` becomes ``\\u00NN`` (an escaped backslash before the ``x`` is left alone);
-* a bare ``None`` in value position becomes ``null``.
+* ``None``, ``True`` and ``False`` outside quoted text become ``null``, ``true`` and ``false``.
 
+The line is parsed as the only element of a list: the JSON reader ignores what
+follows a complete value, but inside a list trailing text is an error.
 Each top-level field is parsed as VARIANT, so the job can tell a string from a
 number, an object or a list without parsing the line twice, and everything
 stays inside the JVM.
@@ -21,14 +23,13 @@ from pyspark.sql import functions as F
 # \xNN escapes preceded by an even number of backslashes.
 HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 HEX_ESCAPE_JSON = r"$1\\u00$2"
-# Python's None where a JSON value stands: after '[', ',' or ':' and before ',', ']' or '}'.
-# The literal comes first so the regex engine rejects most positions at once.
-PY_NONE = r"None(?<=[\[,:]\s{0,16}None)(?=\s{0,16}[,\]}])"
+PY_CONSTANTS = {"None": "null", "True": "true", "False": "false"}
+# Possessive repeats run as loops in Java's engine, so long lines need no deep stack.
+QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 
-CORRUPT = "_corrupt_record"
 RECORD_SCHEMA = (
-    "asin variant, title variant, description variant, price variant, salesRank variant, "
-    f"imUrl variant, brand variant, categories variant, related variant, {CORRUPT} string"
+    "array<struct<asin variant, title variant, description variant, price variant, salesRank variant, "
+    "imUrl variant, brand variant, categories variant, related variant>>"
 )
 
 INTEGER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT)$"
@@ -37,21 +38,30 @@ NUMBER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
-# A line that is one braced value, with white space around it at most: the JSON reader ignores what follows it.
+# A line that is a braced value, with white space around it at most.
 WHOLE_OBJECT = r"^\s*\{(?s:.*)\}\s*$"
 
 LINK_LISTS = ("also_bought", "also_viewed", "bought_together", "buy_after_viewing")
 
 
+def _outside_quotes(word: str) -> str:
+    """Pattern for the next ``word`` outside quoted text; group 1 is all that lies before it."""
+    first = word[0]
+    return rf"(?s)\G((?:[^'\"{first}]++|(?!\b{word}\b){first}|{QUOTED})*+){word}"
+
+
 def normalize_literal(line: Column) -> Column:
     """Rewrite Python-literal syntax that the JSON reader does not accept."""
     fixed = F.regexp_replace(line, HEX_ESCAPE, HEX_ESCAPE_JSON)
-    return F.regexp_replace(fixed, PY_NONE, "null")
+    for word, constant in PY_CONSTANTS.items():
+        fixed = F.regexp_replace(fixed, _outside_quotes(word), f"$1{constant}")
+    return fixed
 
 
 def product_line_struct(line: Column) -> Column:
-    """The parsed record: a struct of VARIANT fields plus the corrupt-record text."""
-    return F.from_json(normalize_literal(line), RECORD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    """The parsed record as a struct of VARIANT fields; NULL when the line is not exactly one object."""
+    found = F.from_json(F.concat(F.lit("["), normalize_literal(line), F.lit("]")), RECORD_SCHEMA)
+    return F.when(line.rlike(WHOLE_OBJECT) & (F.size(found) == 1), found[0])
 
 
 def variant_type(v: Column) -> Column:
@@ -107,8 +117,7 @@ def parse_product_lines(lines: DataFrame, line_col: str = "json_string") -> Data
     cats = F.try_variant_get(p["categories"], "$", "array<variant>")
     sales_rank_map = F.try_variant_get(p["salesRank"], "$", "map<string,variant>")
     parsed = lines.withColumn("_p", product_line_struct(F.col(line_col)))
-    braced = F.col(line_col).rlike(WHOLE_OBJECT)
-    is_record = p.isNotNull() & p[CORRUPT].isNull() & braced
+    is_record = p.isNotNull()
     cols = {
         "is_record": is_record,
         "asin": F.when(is_record & (variant_type(p["asin"]) == "STRING"), F.variant_get(p["asin"], "$", "string")),

@@ -84,6 +84,24 @@ def test_literal_edge_cases(spark):
     ]
 
 
+def test_constants_in_text_and_text_after_the_record(spark):
+    # Made-up lines: Python constants inside and outside quoted text, and lines that are not one record.
+    long_text = "it\\'s None, " * 5000
+    lines = {
+        "{'asin': 'A', 'title': 'Red, None, Blue', 'price': None}": "Red, None, Blue",
+        '{"asin": "B", "title": "[None, True]", "x": [None, True, False]}': "[None, True]",
+        "\t{'asin': 'C', 'title': 'None', 'NoneSuch': True}": "None",
+        f"{{'asin': 'D', 'x': None, 'title': '{long_text}', 'y': None}}": long_text.replace("\\", ""),
+        "{'asin': 'E', 'title': 'a'} junk": None,
+        "{'asin': 'F', 'title': 'a'}{'asin': 'G'}": None,
+        "{'asin': 'H', 'title': 'a'}, {'asin': 'I'}": None,
+        "[{'asin': 'J', 'title': 'a'}]": None,
+    }
+    df = spark.createDataFrame([(line,) for line in lines], "json_string string")
+    got = {r.json_string: (r.is_record, r.title) for r in parse_product_lines(df).collect()}
+    assert got == {line: (title is not None, title) for line, title in lines.items()}
+
+
 def test_strip_whitespace_is_unicode_aware(spark):
     # Made-up padded ids: tab, no-break space, ideographic space.
     df = spark.createDataFrame([("\t B1 ",), ("　B2 ",), ("B 3",), (None,)], "s string")
