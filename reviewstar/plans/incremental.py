@@ -126,15 +126,15 @@ def upsert_dim_product(records: DataFrame, store: TableStore, max_steps: int = 1
     """The product dimension kept current from daily batches of parsed metadata lines.
 
     The winning line per asin is the latest (created_at, json_string); versions
-    counts the distinct lines seen for the asin.
+    counts the distinct lines seen for the asin. The table is stored as ``dim_product``.
     """
     rows = records.select("asin", "created_at", "json_string", *PRODUCT_FIELDS).withColumn("batch_day", batch_day())
     lines = apply_batches(store, "product_lines", rows, merge_product_versions, max_steps)
     table = lines.groupBy("asin").agg(F.max("line").alias("best"), F.count(F.lit(1)).alias("versions"))
-    return table.select(
+    return store.write(table.select(
         "asin", *[F.col(f"best.{c}").alias(c) for c in PRODUCT_FIELDS],
         F.col("best.created_at").alias("updated_at"), "versions",
-    )
+    ), "dim_product")
 
 
 HISTORY_BUCKET_MICROS = 3_600_000_000  # one hour of arrival time

@@ -9,6 +9,14 @@ from reviewstar.functions.product_json import product_records
 
 REVIEW_KEY = ["reviewerID", "asin", "overall", "unixReviewTime"]
 
+# The staging relations as queries for lasting views, over a raw review table and a table of parsed metadata lines.
+REVIEWS_VIEW = "SELECT DISTINCT reviewerID, asin, overall, unixReviewTime FROM {table}"
+METADATA_VIEW = """
+    SELECT asin, category_name AS categories, description, title, price, sales_rank AS salesRank, im_url AS imUrl,
+           also_bought AS also_bought_array, buy_after_viewing AS buy_after_viewing_array
+    FROM {table} LATERAL VIEW explode(flatten(category_paths)) AS category_name
+    WHERE asin IS NOT NULL"""
+
 
 def stg_reviews(review_lines: DataFrame) -> DataFrame:
     """One row per distinct (reviewerID, asin, overall, unixReviewTime).

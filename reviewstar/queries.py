@@ -8,17 +8,19 @@ the session's output root (``TableStore.for_job``) and return the stored rows.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewstar.functions.product_json import parse_product_lines, product_records
 from reviewstar import pipeline
 from reviewstar.plans import (
-    catalog, discovery, incremental, learning, links, marts, quality, reports, staging, steps, warehouse,
+    behaviour, catalog, discovery, incremental, learning, links, marts, quality, reports, staging, steps, warehouse,
 )
 from reviewstar.sources import exports, manifest
 from reviewstar.session import materialize
-from reviewstar.tables import TableStore, read_table
+from reviewstar.tables import DATASET, TableStore, read_table
 
 
 def review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,30 +463,30 @@ def top_category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the staged reviews as a table twice; the second write replaces the first whole."""
+    """Store the staged reviews twice as one catalog table; the second write replaces the first whole."""
     store = TableStore.for_job(spark, "table_overwrite")
-    store.write(_reviews(spark, data_dir), "stg_reviews")
-    return store.write(_reviews(spark, data_dir), "stg_reviews")
+    store.write_named(_reviews(spark, data_dir), "staged_reviews")
+    return store.write_named(_reviews(spark, data_dir), "staged_reviews")
 
 
 def view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staging relations as session views and read one back by name."""
+    """Publish the staging relations as lasting catalog views over stored tables and read one back by name."""
     store = TableStore.for_job(spark, "view_publish")
-    store.publish_view(_reviews(spark, data_dir), "stg_reviews")
-    store.publish_view(staging.stg_metadata_from_records(records_of(spark, data_dir)), "stg_metadata")
-    return spark.table("stg_metadata")
+    store.write_named(review_lines(spark, data_dir), "raw_reviews")
+    store.write_named(parse_product_lines(product_lines(spark, data_dir)), "parsed_metadata")
+    store.write_view("stg_reviews", staging.REVIEWS_VIEW.format(table=f"{DATASET}.raw_reviews"))
+    return store.write_view("stg_metadata", staging.METADATA_VIEW.format(table=f"{DATASET}.parsed_metadata"))
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema, then read the stored category dimension back by name."""
-    build_star_schema(spark, data_dir, None)
-    return TableStore.for_job(spark, "star_schema").read("dim_category")
+    """Store the category dimension as a catalog table and read it back by name."""
+    store = TableStore.for_job(spark, "table_scan")
+    store.write_named(warehouse.dim_category(records_of(spark, data_dir)), "dim_category")
+    return spark.table(f"{DATASET}.dim_category")
 
 
 def load_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw metadata lines stamped with one load time."""
-    from datetime import datetime, timezone
-
     lines = product_lines(spark, data_dir).select("json_string")
     return steps.stamp_load_time(lines, datetime.now(timezone.utc))
 
@@ -630,3 +632,30 @@ def price_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.price_band_ratings(
         _reviews(spark, data_dir), warehouse.dim_product(records), staging.top_level_categories(records)
     )
+
+
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviewers of each monthly cohort still write reviews in later months."""
+    return behaviour.reviewer_retention(review_lines(spark, data_dir))
+
+
+def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of review text length per star rating."""
+    return behaviour.review_length_by_rating(review_lines(spark, data_dir))
+
+
+def review_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a product got far more reviews than usual."""
+    return behaviour.review_spikes(review_lines(spark, data_dir))
+
+
+def cross_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level categories bought together more often than chance."""
+    return behaviour.cross_category_links(records_of(spark, data_dir))
+
+
+def top_categories_revisions(
+    spark: SparkSession, data_dir: str, published: datetime = datetime(2014, 1, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Monthly top-five places that changed because reviews arrived after publication."""
+    return behaviour.top_categories_revisions(review_lines(spark, data_dir), _mapping(spark, data_dir), published)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewstar.session import output_root
 
 RAW_TABLES = ("review_lines", "product_lines", "source_manifest", "landed_files")
+DATASET = "reviewstar"  # the catalog database of named tables and lasting views
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,6 +78,18 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def write_named(self, df: DataFrame, name: str, dataset: str = DATASET) -> DataFrame:
+        """Replace the catalog table ``dataset.name`` whole with ``df``; its files lie in this store."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{dataset}`")
+        df.write.mode("overwrite").option("path", self.path(name)).saveAsTable(f"`{dataset}`.`{name}`")
+        return self.spark.table(f"`{dataset}`.`{name}`")
+
+    def write_view(self, name: str, query: str, dataset: str = DATASET) -> DataFrame:
+        """Create or replace the catalog view ``dataset.name``, which outlives the session."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{dataset}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{dataset}`.`{name}` AS {query}")
+        return self.spark.table(f"`{dataset}`.`{name}`")
+
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
         """Publish a lazy query as a named session view (staging layer)."""
         df.createOrReplaceTempView(name)

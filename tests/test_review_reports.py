@@ -29,6 +29,9 @@ REVIEW_QUERIES = [
     "resume_fetch_plan",
     "review_word_frequencies",
     "co_reviewed_products",
+    "reviewer_retention",
+    "review_length_by_rating",
+    "review_spikes",
 ]
 
 
