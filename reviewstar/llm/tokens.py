@@ -58,5 +58,6 @@ def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -
 
 @lru_cache(maxsize=2)
 def encoder(content: str) -> PieceEncoder:
-    """One encoder per worker process and vocabulary."""
+    """One encoder per worker process and vocabulary, on one thread: Spark gives a task one core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceEncoder(content)
