@@ -1,20 +1,25 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's symbols are the corpus's frequent words, the end of a text, and one
-symbol for all other words. A node is a context: the one or more symbols before
-a word. A context is kept only if it is frequent and its next-symbol
+A node of the tree is a context: the symbols before a word, back to the start
+of the text. A context is kept only if it is frequent and its next-symbol
 distribution diverges from that of its suffix by more than chance. Its
 distribution is smoothed with the suffix's, down to the root, where every word
 has its own frequency and unseen words share the mass of words seen once.
 A text's score adds up the probability of each word after the longest kept
 suffix of what precedes it.
+
+The tree is never held in one place. Every word position is sent to the task
+that holds its context, which counts what follows there, decides whether the
+context is kept and answers with the word's probability. Positions whose
+context could still gain from more words go on to longer contexts.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,83 +31,46 @@ from reviewstar.llm.stages import store
 from reviewstar.session import ship_package
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-RARE = 0
+END, START, FIRST_WORD = 1, 2, 3  # 0 stands for all words that are not in the training texts
 GROUP_WORDS = 4_000_000
+TASK_POSITIONS = 1_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
     return WORD.findall((text or "").encode().lower())
 
 
-class SuffixTree:
-    """Next-symbol log10 probabilities of every kept context.
+def longer_context(context: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """64-bit names of contexts with one more symbol ``before`` them."""
+    x = context + before.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
-    ``symbols`` maps frequent words to numbers from 1; ``end`` and ``start``
-    follow them. Level ``d`` has contexts of ``d`` symbols, packed into one integer.
-    """
 
-    def __init__(self, symbols: dict[bytes, int], root: np.ndarray):
-        self.symbols, self.root = symbols, np.log10(root)
-        self.end, self.start = len(symbols) + 1, len(symbols) + 2
-        self.size = len(symbols) + 3
-        self.levels: list[tuple[np.ndarray, ...]] = []
-
-    def sequence(self, words: list[bytes]) -> np.ndarray:
-        """Symbols of a text: its words and the end."""
-        get = self.symbols.get
-        return np.array([get(w, RARE) for w in words] + [self.end], dtype=np.int64)
-
-    def contexts(self, sequence: np.ndarray, depth: int) -> np.ndarray:
-        """The ``depth`` symbols before every symbol, packed; the start of the text fills what is missing."""
-        padded = np.concatenate([np.full(depth, self.start), sequence])
-        packed = np.zeros(len(sequence), dtype=np.int64)
-        for back in range(depth):
-            packed = packed * self.size + padded[back:back + len(sequence)]
-        return packed
-
-    def probabilities(self, sequence: np.ndarray, depth: int | None = None) -> np.ndarray:
-        """Log10 probability of every symbol after its longest kept context of at most ``depth`` symbols."""
-        out = self.root[sequence]
-        for d, level in enumerate(self.levels[:depth], start=1):
-            out = self._after(level, self.contexts(sequence, d), sequence, out)
-        return out
-
-    def _after(self, level, context: np.ndarray, symbol: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        contexts, backoff, keys, values = level
-        if not len(contexts):
-            return shorter
-        at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-        kept = contexts[at] == context
-        key = at * self.size + symbol
-        place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        # P(x | context) = backoff * P(x | suffix) + the context's own share of x.
-        own = np.where(keys[place] == key, values[place], 0.0)
-        return np.where(kept, np.log10(backoff[at] * 10.0**shorter + own), shorter)
-
-    def add_level(self, counts: pd.DataFrame) -> None:
-        """Keep the contexts of ``counts`` (``context, symbol, n, total, kinds``) that pass the divergence test.
-
-        A context is kept if its counts are likelier under its own distribution than
-        under its suffix's by more than one unit of log-likelihood per kind of symbol.
-        """
-        counts = counts.sort_values(["context", "symbol"])
-        context, symbol, n, total, kinds = (counts[c].to_numpy() for c in ("context", "symbol", "n", "total", "kinds"))
-        shorter = self.root[symbol]
-        for d, level in enumerate(self.levels, start=1):
-            shorter = self._after(level, context % self.size**d, symbol, shorter)
-        gain = pd.DataFrame({"context": context, "gain": n * (np.log(n / total) - shorter * np.log(10)), "n": n, "p": 10.0**shorter, "total": total, "kinds": kinds})
-        sums = gain.groupby("context").agg(gain=("gain", "sum"), n=("n", "sum"), p=("p", "sum"), total=("total", "first"), kinds=("kinds", "first"))
-        rest = (sums["total"] - sums["n"]).clip(lower=0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sums["gain"] += np.where(rest > 0, rest * np.log(rest / sums["total"] / np.clip(1 - sums["p"], 1e-12, 1)), 0.0)
-        kept = sums[sums["gain"] > sums["kinds"]]
-        contexts = kept.index.to_numpy(dtype=np.int64)
-        listed = np.isin(context, contexts)
-        weight = kept["total"].to_numpy() + kept["kinds"].to_numpy()
-        at = np.searchsorted(contexts, context[listed])
-        # What is not listed symbol by symbol goes to the suffix with the smoothing mass.
-        backoff = (weight - kept["n"].to_numpy()) / weight
-        self.levels.append((contexts, backoff, at * self.size + symbol[listed], n[listed] / weight[at]))
+def after_contexts(
+    context: np.ndarray, symbol: np.ndarray, learn: np.ndarray, shorter: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per position the probability of ``symbol`` after ``context``, and whether longer contexts may change it.
+
+    ``shorter`` is its probability after the context's suffix. A context is kept
+    if ``learn`` holds at ``min_count`` of its positions and their symbols are
+    likelier under its own distribution than under its suffix's by more than one
+    unit of log-likelihood per kind of symbol.
+    """
+    _, first, pair = np.unique(context + symbol.astype(np.uint64), return_index=True, return_inverse=True)
+    n, p = np.bincount(pair, learn), shorter[first].astype(np.float64)
+    _, of = np.unique(context[first], return_inverse=True)
+    total, kinds = np.bincount(of, n), np.bincount(of, n > 0)
+    seen = np.maximum(n, 1)
+    gain = np.bincount(of, n * np.log(seen / np.maximum(total, 1)[of] / p))
+    frequent = total >= min_count
+    kept = frequent & (gain > kinds)
+    # P(x | context) = backoff * P(x | suffix) + the context's own share of x.
+    p = np.where(kept[of], (kinds[of] * p + n) / np.maximum(total + kinds, 1)[of], p)
+    # No longer context can gain more than what its symbols still lack to certainty.
+    unsure = frequent & (np.bincount(of, -n * np.log(p)) > 1)
+    return p[pair], unsure[of][pair]
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -121,79 +89,127 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _grow(tree: SuffixTree, texts: DataFrame, tokens: int, min_share: float) -> None:
-    """Add the next level: counts of all symbols after the frequent contexts of one more symbol."""
-    depth = len(tree.levels) + 1
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
+def _pack(numbers: np.ndarray) -> bytes:
+    """``numbers`` with their first bytes together, then their second ones, and so on: files and shuffles shrink."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        return keys, np.bincount(place, np.concatenate([p[1] for p in parts])).astype(np.int64)
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree = shared.value
-        total: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            keys = []
-            for text in batch["text"]:
-                sequence = tree.sequence(words_of(text))
-                context = tree.contexts(sequence, depth)
-                # A context can only matter if its suffix did.
-                known = np.isin(context % tree.size ** (depth - 1), tree.levels[-1][0]) if depth > 1 else slice(None)
-                keys.append((context * tree.size + sequence)[known])
-            found = np.unique(np.concatenate(keys), return_counts=True) if keys else (np.empty(0, np.int64),) * 2
-            total.append(found)
-            if len(total) >= 16:
-                total = [merged(total)]
-        if total:
-            keys, n = merged(total)
-            yield pd.DataFrame({"context": keys // tree.size, "symbol": keys % tree.size, "n": n})
-
-    counts = store(
-        texts.select("text").mapInPandas(counted, "context long, symbol long, n long").groupBy("context", "symbol").agg(F.sum("n").alias("n"))
+def _unpack(parts: Iterable[bytes], kind: type) -> np.ndarray:
+    """The numbers of all ``parts``, one after the other."""
+    size = np.dtype(kind).itemsize
+    found = [np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(size, -1).T).view(kind).ravel() for b in parts]
+    return np.concatenate(found) if found else np.empty(0, kind)
+
+
+def _pack_places(at: np.ndarray) -> bytes:
+    """Rising places as their distances."""
+    return _pack(np.diff(at, prepend=0).astype(np.uint32))
+
+
+def _unpack_places(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack([packed], np.uint32), dtype=np.int64)
+
+
+def _lengthen(groups: DataFrame, state: DataFrame, positions: int, depth: int, more: int, min_count: int) -> DataFrame:
+    """``state`` after contexts of ``depth + 1`` to ``depth + more`` symbols.
+
+    ``groups`` has the symbols of every group of texts; ``state`` the texts'
+    scores, and the positions still open with their probabilities.
+    """
+    tasks = positions // TASK_POSITIONS + 1
+
+    def asked(group: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        symbols, starts, learn = (_unpack(group[c], k) for c, k in (("symbols", np.int64), ("starts", np.int64), ("learn", np.bool_)))
+        at, p = _unpack_places(state["open"].iloc[0]), _unpack(state["p"], np.float32)
+        text = np.searchsorted(starts, at, side="right") - 1
+        # The start of the text stands for all that is missing before it.
+        start, context = starts[text], np.zeros(len(at), dtype=np.uint64)
+        for back in range(1, depth + 1):
+            context = longer_context(context, symbols[np.maximum(at - back, start)])
+        task = (longer_context(context, symbols[np.maximum(at - depth - 1, start)]) % np.uint64(tasks)).astype(np.int64)
+        order = np.argsort(task, kind="stable")
+        rows = []
+        for number, own in zip(*_runs(task[order], order)):
+            older = [_pack(symbols[np.maximum(at[own] - back, start[own])]) for back in range(depth + 1, depth + more + 1)]
+            rows.append((
+                number, group["team"].iloc[0], _pack_places(at[own]), _pack(context[own]), _pack(symbols[at[own]]),
+                _pack(learn[text[own]]), _pack(p[own]), older,
+            ))
+        return pd.DataFrame(rows, columns=["task", "team", "at", "context", "symbol", "learn", "p", "older"])
+
+    def answered(rows: pd.DataFrame) -> pd.DataFrame:
+        context, symbol, learn, given = (
+            _unpack(rows[c], k) for c, k in (("context", np.uint64), ("symbol", np.int64), ("learn", np.bool_), ("p", np.float32))
+        )
+        p, left = given.astype(np.float64), np.arange(len(given))
+        for step in range(more):
+            context = longer_context(context, _unpack(rows["older"].str[step], np.int64)[left])
+            p[left], unsure = after_contexts(context, symbol[left], learn[left], p[left], min_count)
+            left, context = left[unsure], context[unsure]
+        p, still = p.astype(np.float32), np.zeros(len(p), dtype=np.bool_)
+        still[left] = True
+        out, end = [], 0
+        for team, at in zip(rows["team"], rows["at"]):
+            at = _unpack_places(at)
+            own = slice(end, end := end + len(at))
+            told = still[own] | (p[own] != given[own])
+            out.append((team, _pack_places(at[told]), _pack(given[own][told]), _pack(p[own][told]), _pack(still[own][told])))
+        return pd.DataFrame(out, columns=["from_team", "at", "given", "p", "still"])
+
+    def updated(state: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        given, p, still = (_unpack(answers[c], k) for c, k in (("given", np.float32), ("p", np.float32), ("still", np.bool_)))
+        at = np.concatenate([np.empty(0, np.int64), *map(_unpack_places, answers["at"])])
+        starts, score = _unpack(state["starts"], np.int64), _unpack(state["score"], np.float64)
+        text = np.searchsorted(starts, at, side="right") - 1
+        score = score + np.bincount(text, np.log10(p.astype(np.float64) / given), minlength=len(score))
+        left = np.flatnonzero(still)
+        left = left[np.argsort(at[left])]
+        return pd.DataFrame({
+            "team": state["team"], "starts": state["starts"], "score": [_pack(score)],
+            "positions": len(left), "open": [_pack_places(at[left])], "p": [_pack(p[left])],
+        })
+
+    asks = groups.groupBy("team").cogroup(state.select(F.col("team").alias("own_team"), "open", "p").groupBy("own_team")).applyInPandas(
+        asked, "task long, team long, at binary, context binary, symbol binary, learn binary, p binary, older array<binary>"
     )
-    frequent = counts.groupBy("context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds")).where(F.col("total") >= min_share * tokens)
-    # At most 100 / min_share symbols have such a share, so the tree's size does not depend on the corpus.
-    tree.add_level(counts.where(F.col("n") >= min_share / 100 * tokens).join(frequent, "context").toPandas())
+    answers = asks.groupBy("task").applyInPandas(answered, "from_team long, at binary, given binary, p binary, still binary")
+    return store(state.groupBy("team").cogroup(answers.groupBy("from_team")).applyInPandas(updated, state.schema))
+
 
+def _runs(keys: np.ndarray, values: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
+    """The distinct ``keys``, which are sorted, and the ``values`` of each."""
+    found, first = np.unique(keys, return_index=True)
+    return found.tolist(), np.split(values, first[1:]) if len(found) else []
 
-def score_texts(
-    docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", min_share: float = 1e-4, depth: int = 2,
-) -> DataFrame:
+
+def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", min_count: int = 10) -> DataFrame:
     """One row per input row: id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     The model learns from the rows where ``learn_from`` holds and scores all.
     Texts are lower-cased (A-Z); tokens are the words between white space and
     one end. ``score`` is the tree's log10 probability of the text, with all
     unseen words as one symbol; ``base_score`` that of add-one word frequencies.
-    Symbols and contexts need ``min_share`` of all training tokens. NULL counts
-    as empty: one end token. With nothing to learn from, every word is unseen.
-    Other columns are not read. An empty table gives no rows.
+    Contexts need ``min_count`` training tokens after them, however large the
+    corpus, and have at most log2(training tokens) symbols: longer ones cannot
+    be estimated from so much text. NULL counts as empty: one end token. With
+    nothing to learn from, every word is unseen. Other columns are not read. An
+    empty table gives no rows.
     """
     spark = docs.sparkSession
     ship_package(spark)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
     texts = source.where("learn")
-    vocabulary = store(_count_words(texts))
+    vocabulary = store(_count_words(texts).withColumn("number", F.monotonically_increasing_id() + FIRST_WORD))
     ends = texts.select("id").count()
     sums = vocabulary.agg(F.sum("n"), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))).first()
     tokens, kinds, once = (sums[0] or 0) + ends, sums[1] + (ends > 0), sums[2]
     unseen = (once + 1) / (tokens + 2)  # the share of tokens that were new when they came
     seen = (1 - unseen) / max(tokens, 1)
-
-    frequent = vocabulary.where(F.col("n") >= max(1.0, min_share * tokens)).orderBy("word").toPandas()
-    root = np.zeros(len(frequent) + 3)
-    root[1:-2], root[-2], root[-1] = frequent["n"] * seen, max(ends, 1) * seen, 1e-300
-    root[RARE] = max(1 - root.sum(), unseen)
-    tree = SuffixTree({bytes(w): i for i, w in enumerate(frequent["word"], start=1)}, root)
-    for _ in range(depth if ends else 0):
-        _grow(tree, texts, tokens, min_share)
-    shared = spark.sparkContext.broadcast(tree)
     id_type = source.schema["id"].dataType.simpleString()
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Per group of texts its distinct words, and per text which of them it has how often."""
-        tree, group = shared.value, TaskContext.get().partitionId() << 32
+        """Per group of texts its distinct words, and per text the places of its words among them."""
+        group = text_number = TaskContext.get().partitionId() << 32
         places: dict[bytes, int] = {}
         held = 0
 
@@ -202,46 +218,75 @@ def score_texts(
 
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["id"], batch["text"]):
-                words = words_of(text)
-                sequence = tree.sequence(words)
-                gain = float((tree.probabilities(sequence) - tree.root[sequence]).sum())
-                found, n = np.unique(np.array([places.setdefault(w, len(places)) for w in words], dtype=np.uint32), return_counts=True)
-                rows.append((group, doc, gain, found.tobytes(), n.astype(np.uint32).tobytes()))
-                held += len(words)
-            yield pd.DataFrame(rows, columns=["team", "id", "gain", "found", "n"]).reindex(columns=columns)
+            for doc, text, learn in zip(batch["id"], batch["text"], batch["learn"]):
+                words = np.array([places.setdefault(w, len(places)) for w in words_of(text)], dtype=np.uint32)
+                rows.append((group, text_number, doc, learn, words.tobytes()))
+                held, text_number = held + len(words) + 1, text_number + 1
+            yield pd.DataFrame(rows, columns=["team", "text_number", "id", "learn", "words"]).reindex(columns=columns)
             if held > GROUP_WORDS:
                 yield dictionary().reindex(columns=columns)
-                places, held, group = {}, 0, group + 1
+                places, held, group = {}, 0, text_number
         if places:
             yield dictionary().reindex(columns=columns)
 
-    columns = ["team", "id", "gain", "found", "n", "word", "place"]
-    rows = store(source.select("id", "text").mapInPandas(
-        indexed, f"team long, id {id_type}, gain double, found binary, n binary, word binary, place double"
+    columns = ["team", "text_number", "id", "learn", "words", "word", "place"]
+    rows = store(source.mapInPandas(
+        indexed, f"team long, text_number long, id {id_type}, learn boolean, words binary, word binary, place double"
     ))
     known = rows.where("word is not null").select("team", "word", F.col("place").cast("int").alias("place")).join(
-        vocabulary.withColumnRenamed("n", "count"), "word").select("team", "place", "count")
-
-    def scored(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        count = np.zeros(1 + max(words["place"].max() if len(words) else 0, max((int(np.frombuffer(f, np.uint32)[-1]) for f in texts["found"] if f), default=0)), dtype=np.int64)
-        count[words["place"].to_numpy(dtype=np.int64)] = words["count"]
-        base = np.log10((count + 1) / (tokens + kinds + 1))
-        own = np.log10(np.where(count > 0, count * seen, unseen))
-        out = []
-        for doc, gain, found, n in texts[["id", "gain", "found", "n"]].itertuples(index=False):
-            at, n = np.frombuffer(found, np.uint32), np.frombuffer(n, np.uint32).astype(np.int64)
-            out.append((
-                doc, int(n.sum()) + 1, int(n[count[at] > 0].sum()) + (ends > 0), tokens,
-                float(n @ base[at] + np.log10((ends + 1) / (tokens + kinds + 1))),
-                float(n @ own[at] + tree_end + gain),
-            ))
-        return pd.DataFrame(out, columns=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    tree_end = float(tree.root[tree.end])
-    return (
-        rows.where("word is null").select(F.col("team").alias("text_team"), "id", "gain", "found", "n").groupBy("text_team")
-        .cogroup(known.select(F.col("team").alias("word_team"), "place", "count").groupBy("word_team"))
-        .applyInPandas(scored, f"id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-        .withColumnRenamed("id", id_col)
+        vocabulary.withColumnRenamed("n", "count"), "word").select(F.col("team").alias("word_team"), "place", "count", "number")
+
+    def begun(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        """Symbols of texts and their scores by single words, some texts a row; ``team`` is the number of the first."""
+        texts = texts.sort_values("text_number")
+        lengths = texts["words"].str.len().to_numpy(dtype=np.int64) // 4
+        size = 1 + max(words["place"].max() if len(words) else 0, max((int(np.frombuffer(w, np.uint32).max()) for w in texts["words"] if w), default=0))
+        count, number = np.zeros((2, size), dtype=np.int64)
+        count[words["place"]], number[words["place"]] = words["count"], words["number"]
+        parts = _runs(np.cumsum(lengths + 2) // TASK_POSITIONS, np.arange(len(texts)))[1]
+        return pd.DataFrame([placed(texts.iloc[own], lengths[own], count, number) for own in parts])
+
+    def placed(texts: pd.DataFrame, lengths: np.ndarray, count: np.ndarray, number: np.ndarray) -> dict:
+        places = np.frombuffer(b"".join(texts["words"]), np.uint32)
+        # Every text is its start, its words and its end.
+        starts = np.concatenate([[0], np.cumsum(lengths + 2)[:-1]])
+        at = np.arange(len(places)) + 2 * np.repeat(np.arange(len(texts)), lengths) + 1
+        symbols = np.full(len(places) + 2 * len(texts), START)
+        n = np.zeros_like(symbols)
+        symbols[at], n[at] = number[places], count[places]
+        last = starts + lengths + 1
+        symbols[last], n[last] = END, ends
+        p = np.where(n > 0, n * seen, unseen)
+        told = np.flatnonzero(symbols != START)
+        text = np.searchsorted(starts, told, side="right") - 1
+        added = lambda x: np.bincount(text, x[told], minlength=len(texts))
+        # No context that ends with a rare word is frequent.
+        left = told[(n[told - 1] >= min_count) | (symbols[told - 1] == START)]
+        return {
+            "team": texts["text_number"].iloc[0], "symbols": _pack(symbols), "starts": _pack(starts),
+            "learn": _pack(texts["learn"].to_numpy(dtype=np.bool_)), "n_tokens": lengths + 1, "n_known": added(n > 0).astype(np.int64),
+            "base_score": added(np.log10((n + 1) / (tokens + kinds + 1))), "score": _pack(added(np.log10(p))),
+            "positions": len(left), "open": _pack_places(left), "p": _pack(p[left].astype(np.float32)),
+        }
+
+    groups = store(
+        rows.where("word is null").select("team", "text_number", "learn", "words").groupBy("team").cogroup(known.groupBy("word_team")).applyInPandas(
+            begun, "team long, symbols binary, starts binary, learn binary, n_tokens array<long>, n_known array<long>,"
+            " base_score array<double>, score binary, positions long, open binary, p binary")
     )
+    state, depth, longest = groups.select("team", "starts", "score", "positions", "open", "p"), 0, int(math.log2(max(tokens, 1)))
+    while depth < longest and (positions := state.agg(F.sum("positions")).first()[0]):
+        more = min(max(depth, 2), longest - depth)
+        state = _lengthen(groups.select("team", "symbols", "starts", "learn"), state, positions, depth, more, min_count)
+        depth += more
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"team": batch["team"], "scores": [_unpack([s], np.float64) for s in batch["score"]]})
+
+    scores = state.select("team", "score").mapInPandas(listed, "team long, scores array<double>")
+    told = groups.select("team", "n_tokens", "n_known", "base_score").join(scores, "team").select(
+        "team", F.posexplode(F.arrays_zip("n_tokens", "n_known", "base_score", F.col("scores").alias("score"))).alias("place", "of"))
+    told = told.select((F.col("team") + F.col("place")).alias("text_number"), "of")
+    return rows.where("word is null").select("text_number", "id").join(told, "text_number").select(
+        F.col("id").alias(id_col), "of.n_tokens", "of.n_known", F.lit(tokens).cast("long").alias("train_tokens"), "of.base_score", "of.score")

@@ -6,8 +6,10 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -218,13 +220,55 @@ def test_scores_beat_word_frequencies_on_unseen_texts(spark, data_root):
     assert 0 > sums[0] > sums[1]
 
 
-def test_next_symbols_sum_to_one(docs):
-    tree = suffix_tree.SuffixTree({b"a": 1, b"b": 2}, np.array([0.2, 0.4, 0.3, 0.1, 1e-300]))
-    import pandas as pd
-
-    tree.add_level(pd.DataFrame({"context": [1, 1], "symbol": [2, 3], "n": [90, 5], "total": 100, "kinds": 3}))
-    after = [10 ** tree.probabilities(np.array([1, x]))[1] for x in range(5)]
-    assert abs(sum(after) - 1) < 1e-9 and after[2] > 0.8
+def test_next_symbols_sum_to_one():
+    symbol = np.array([2] * 90 + [3] * 5 + [0] * 5 + [1])
+    learn, shorter = np.arange(101) < 100, np.array([0.2, 0.4, 0.3, 0.1])[symbol]
+    p, _ = suffix_tree.after_contexts(np.ones(101, np.uint64), symbol, learn, shorter, min_count=10)
+    after = dict(zip(symbol.tolist(), p.tolist()))
+    assert abs(sum(after.values()) - 1) < 1e-9 and after[2] > 0.8
+
+
+def tree_scores(texts: list[str], learn: list[bool], min_count: int) -> list[float]:
+    """Scores by a tree of all contexts of up to log2(training tokens) symbols, held in dictionaries."""
+    split = [("<", *lowered(t).split(), ">") for t in texts]
+    single = Counter(w for t, known in zip(split, learn) if known for w in t[1:])
+    total = sum(single.values())
+    unseen = (1 + sum(n == 1 for w, n in single.items() if w != ">")) / (total + 2)
+    longest, after = int(math.log2(total)), defaultdict(Counter)
+    for t in (t for t, known in zip(split, learn) if known):
+        for i in range(1, len(t)):
+            for start in range(i):
+                after[t[start:i]][t[i]] += 1
+
+    @cache
+    def p(context: tuple, word: str) -> float:
+        if not context:
+            return single[word] * (1 - unseen) / total if single[word] else unseen
+        n, shorter = after.get(context, {}), p(context[1:], word)
+        count = sum(n.values())
+        if count < min_count or sum(k * math.log(k / count / p(context[1:], w)) for w, k in n.items()) <= len(n):
+            return shorter
+        return (len(n) * shorter + n.get(word, 0)) / (count + len(n))
+
+    return [sum(math.log10(p(t[max(0, i - longest):i], t[i])) for i in range(1, len(t))) for t in split]
+
+
+def test_scores_equal_a_tree_of_all_contexts(spark):
+    pick = random.Random(3)
+    texts = [" ".join(f"{a} {'and so on ' * pick.randint(1, 2)}{b}" for a, b in pick.choices([("one", "two"), ("red", "blue"), ("up", "down")], k=4))
+             for _ in range(60)] + ["", "red and new on", "up and so on and so on down"]
+    learn = [i % 5 > 0 for i in range(len(texts))]
+    table = spark.createDataFrame(list(zip(range(len(texts)), texts, learn)), "doc_id long, text string, learn boolean").repartition(3)
+    found = [r["score"] for r in suffix_tree.score_texts(table, F.col("learn"), min_count=4).orderBy("doc_id").collect()]
+    assert found == pytest.approx(tree_scores(texts, learn, 4), abs=1e-4)
+
+
+def test_long_contexts_count_in_a_large_corpus(spark):
+    texts = ["one and so on two", "red and so on blue"] * 12 + ["other " * 300_000, "one and so on blue"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in suffix_tree.score_texts(table, F.col("doc_id") < 25).collect()}
+    assert scores[0] > scores[25] + 0.5
+    assert len(scores) == len(texts)
 
 
 def test_empty_tables(nothing):
