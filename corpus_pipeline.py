@@ -8,7 +8,9 @@ stage before it kept, from stored Parquet files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewstar.llm.exact_dedup import exact_duplicates
@@ -22,24 +24,46 @@ from reviewstar.llm.tokens import tokenizer_json
 from reviewstar.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; only ids travel when few are dropped."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number for every row, since ids can repeat or be NULL."""
+    return store(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` without the numbers in ``dropped``; only numbers travel when few are dropped."""
+    return rows.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, choose: Callable[[Column, Column], Column]) -> DataFrame:
+    """``rows`` with one row of every ``group``: the one ``choose`` finds by id, NULL only if there is no other."""
+    members = store(groups.join(rows.select(ROW, "doc_id"), ROW))
+    # min_by and max_by pass over rows whose order is NULL.
+    by_id = choose(F.col(ROW), F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", ROW)))
+    stays = members.groupBy("group").agg(F.coalesce(by_id, F.min(ROW)).alias("stays"))
+    return _without(rows, members.join(stays, "group").where(F.col(ROW) != F.col("stays")))
 
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text has a language; NULL texts and texts without letters go."""
-    return _without(docs, identify(docs, train(docs)).where(F.col("lang_pred") == UNKNOWN))
+    rows = _numbered(docs)
+    return _without(rows, identify(rows, train(rows), id_col=ROW).where(F.col("lang_pred") == UNKNOWN))
 
 
 def exact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of equal texts, the document with the largest id."""
-    return _without(docs, exact_duplicates(docs).where(~F.col("kept")))
+    rows = _numbered(docs)
+    copies = exact_duplicates(rows, id_col=ROW).where("group_size > 1").select(ROW, F.col("keep_id").alias("group"))
+    return _one_of_each(rows, copies, F.max_by)
 
 
 def near(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by SimHash, the one with the smallest id."""
-    return _without(docs, simhash_groups(docs, words=3, max_bits=2).where("doc_id != component_id"))
+    rows = _numbered(docs)
+    groups = simhash_groups(rows, id_col=ROW, words=3, max_bits=2).select(ROW, F.col("component_id").alias("group"))
+    return _one_of_each(rows, groups, F.min_by)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -294,3 +294,15 @@ def test_stages_keep_columns_and_clean_documents(spark, docs, rows):
             ids = {r["doc_id"] for r in kept.select("doc_id").collect()}
             assert 42 in ids and not ids & {3, 40, 41, 43, 44, 45, 46}
     assert kept.count() > 0
+
+
+def test_stages_tell_rows_with_repeated_and_missing_ids_apart(spark):
+    same, other = "the river runs over green stones", "a quiet lamp burns in the paper house all night"
+    rows = [(1, same), (1, other), (2, same), (2, same), (None, "seven winds"), (None, "seven winds"), (None, same), (3, "12"), (3, "one more text")]
+    table = spark.createDataFrame([(i, t, "en", "a", "own", 7) for i, t in rows], DOCS).repartition(3)
+    for stage in (corpus_pipeline.exact, corpus_pipeline.near):
+        kept = [(r["doc_id"], r["text"]) for r in stage(spark, table, "").collect()]
+        first = 2 if stage is corpus_pipeline.exact else 1
+        assert Counter(kept) == Counter([(first, same), (1, other), (None, "seven winds"), (3, "12"), (3, "one more text")])
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.language(spark, table, "").collect()]
+    assert Counter(kept) == Counter(r for r in rows if r[1] != "12")
