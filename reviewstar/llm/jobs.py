@@ -9,11 +9,13 @@ from reviewstar.llm.exact_dedup import exact_duplicates
 from reviewstar.llm.language_id import identify, train
 from reviewstar.llm.mixing import mix
 from reviewstar.llm.packing import best_fit, token_pieces
+from reviewstar.llm.phrases import collocations
 from reviewstar.llm.simhash import simhash_groups
 from reviewstar.llm.suffix_tree import score_texts
 from reviewstar.llm.token_counts import section_tokens
 from reviewstar.llm.token_files import read_documents, write_sequences
 from reviewstar.llm.tokens import tokenizer_json
+from reviewstar.llm.toxicity import toxicity, train as train_toxicity
 from reviewstar.llm.vectors import similar_vectors
 from reviewstar.llm.warc import read_records, write_archive
 from reviewstar.tables import read_table
@@ -82,3 +84,16 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model that has not seen the labels of a quarter of them (``held_out``)."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scores = toxicity(docs, train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

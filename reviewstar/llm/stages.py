@@ -66,3 +66,19 @@ def running_start(df: DataFrame, order: list[str], amount: str, out: str) -> Dat
         .withColumn(out, F.coalesce("__inside", F.lit(0)) + F.coalesce("__before", F.lit(0)))
         .drop(row, part, "__inside", "__before")
     )
+
+
+def drawn(rows: DataFrame, group: str, key: str, size: int) -> DataFrame:
+    """About ``size`` rows of every ``group`` (all of a smaller one): those with the smallest hashes of ``key``.
+
+    Each group's share is found first, so its rows are filtered where they lie
+    and nothing is shuffled but counts. For columns with few values, such as
+    languages or labels; rows whose ``group`` is NULL are left out. Rows
+    repeating a ``key`` are drawn together.
+    """
+    counts = rows.where(F.col(group).isNotNull()).groupBy(group).count().collect()
+    if not counts:
+        return rows.where(F.lit(False))
+    limits = [F.lit(x) for value, n in counts for x in (value, min(size / n, 1.0))]
+    place = F.xxhash64(key) / F.lit(2.0**64) + F.lit(0.5)
+    return rows.where(place <= F.create_map(*limits)[F.col(group)])
