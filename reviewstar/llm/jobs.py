@@ -20,9 +20,9 @@ from reviewstar.llm.vectors import similar_vectors
 from reviewstar.llm.warc import read_records, write_archive
 from reviewstar.tables import read_table
 
-#: The training mix: half long and half short documents, then languages, then all sources alike.
+#: The training mix: half long and half short documents, then languages (a little of any other), then all sources alike.
 LEVELS = {"domain": "CASE WHEN length(text) >= 2500 THEN 'long' ELSE 'short' END", "lang": "lang", "source": "source"}
-WEIGHTS = {"domain": {"long": 0.5, "short": 0.5}, "lang": {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}}
+WEIGHTS = {"domain": {"long": 0.5, "short": 0.5}, "lang": {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2, "*": 0.02}}
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

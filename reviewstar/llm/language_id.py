@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewstar.llm.stages import store
+from reviewstar.llm.stages import drawn, store
 from reviewstar.session import ship_package
 
 UNKNOWN = "und"
@@ -82,7 +82,8 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability, tempered by text length."""
         words = WORD.findall((text or "").lower())
-        if not words or not self.languages:
+        # Words can hold signs such as "½", which are no letters.
+        if not self.languages or not any(letter.isalpha() for word in words for letter in word):
             return UNKNOWN, 0.0
         if len(self.seen) > self.max_seen:
             self.seen = _SeenWords(self)
@@ -113,24 +114,18 @@ class _SeenWords(dict):
 
 def train(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-    docs_per_language: int = 1000, words_per_language: int = 20_000,
+    docs_per_language: int = 1000,
 ) -> LanguageModel:
     """Fit a model on labelled texts.
 
-    It reads at most ``docs_per_language`` documents of each language, those
-    with the smallest hash of their id, and keeps the most frequent
-    ``words_per_language`` words of each, so the model's size is bounded.
-    Rows whose text or language is NULL are left out.
+    It reads about ``docs_per_language`` documents of each language, those with
+    the smallest hashes of their id, and learns all their words. Rows whose
+    text or language is NULL are left out.
     """
     ship_package(docs.sparkSession)
     labelled = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
-    ).where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (
-        labelled.select("id", "lang").withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= docs_per_language).select("id", "lang").distinct()
-    )
+    ).where("text is not null")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: Counter = Counter()  # of the bounded sample's share in this task
@@ -140,13 +135,11 @@ def train(
         yield pd.DataFrame([(lang, w, n) for (lang, w), n in words.items()], columns=["lang", "word", "n"])
 
     words = (
-        labelled.join(chosen, ["id", "lang"], "left_semi").select("lang", "text")
+        drawn(labelled, "lang", "id", docs_per_language).select("lang", "text")
         .mapInPandas(counted, "lang string, word string, n long")
         .groupBy("lang", "word").agg(F.sum("n").alias("n"))
     )
-    top = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    kept = words.withColumn("place", F.row_number().over(top)).where(F.col("place") <= words_per_language)
-    return LanguageModel(store(kept.select("lang", "word", "n")).toPandas().sort_values(["lang", "word"]))
+    return LanguageModel(store(words).toPandas().sort_values(["lang", "word"]))
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

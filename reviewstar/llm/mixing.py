@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from reviewstar.llm.stages import store
 
 
+OTHERS = "*"
+
+
 def word_count(text: Column) -> Column:
     """Words separated by white space, the token measure that needs no vocabulary file."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")).cast("long")
@@ -44,7 +47,8 @@ def share_out(children: DataFrame, parent: list[str]) -> DataFrame:
 
 
 def _weight(value: Column, weights: dict[str, float]) -> Column:
-    out = F.lit(1.0)
+    """The weight listed for ``value``; others get that of ``OTHERS``, or the smallest above 0, or 1 beside no list."""
+    out = F.lit(float(weights.get(OTHERS, min((w for w in weights.values() if w > 0), default=1.0))))
     for name, weight in weights.items():
         out = F.when(value == F.lit("=" + name), F.lit(float(weight))).otherwise(out)
     return out
@@ -60,22 +64,26 @@ def mix(
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    epoch_col: str = "epoch",
 ) -> DataFrame:
-    """The chosen documents with all their columns and ``epoch`` (from 1; one row per time a document is used).
+    """The chosen documents with all their columns and ``epoch_col`` (from 1; one row per time a document is used).
 
     ``levels`` names the tree's levels from the top with their SQL expressions, and
-    ``weights`` gives the relative weight of values at a level (1 if not
-    listed, 0 to leave one out). The budget is ``tokens`` words or ``share`` of
+    ``weights`` gives the relative weight of values at a level, 0 to leave one
+    out. Values that a level does not list, NULL among them, each weigh what it
+    lists for ``*``, else as much as its smallest weight above 0; without any
+    list all weigh the same. The budget is ``tokens`` words or ``share`` of
     all words in ``docs``. No document is used more than ``max_epochs`` times.
 
     NULL is a value of its own at every level. A document is taken when its
     first word lies within its leaf's budget, so a leaf exceeds it by less than
-    one document; a text without words comes with those around it in the order.
+    one document; a text without words comes with those around it in the order,
+    and a leaf that has no word at all supplies nothing.
     Rows repeating an id within a leaf are taken together. A column already
-    named ``epoch`` is replaced. An empty table gives no rows.
+    named like ``epoch_col`` is replaced. An empty table gives no rows.
     """
     names = [f"__{name}" for name in levels]
-    keyed = docs.drop("epoch").withColumns({
+    keyed = docs.drop(epoch_col).withColumns({
         n: F.coalesce(F.concat(F.lit("="), F.expr(value).cast("string")), F.lit("-")) for n, value in zip(names, levels.values())
     })
     base = store(keyed.select(F.col(id_col).alias("__id"), *names, word_count(F.col(text_col)).alias("__tokens")))
@@ -124,6 +132,6 @@ def mix(
     times = F.col("__whole") + F.when(place <= F.col("__cut"), 1).otherwise(0)
     return (
         chosen.withColumn("__times", times).where("__times > 0")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("__times").cast("int"))))
-        .select(*[c for c in docs.columns if c.lower() != "epoch"], "epoch")
+        .withColumn(epoch_col, F.explode(F.sequence(F.lit(1), F.col("__times").cast("int"))))
+        .select(*[c for c in docs.columns if c.lower() != epoch_col.lower()], epoch_col)
     )

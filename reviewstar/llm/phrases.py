@@ -5,8 +5,8 @@ stored in the order of their pieces (runs of text without punctuation) and
 places. Joining an occurrence with its neighbour at the next place gives the
 occurrences one word longer; these are counted, and only frequent groups stay
 for the next length. Places of one piece never leave their block of texts, so the
-join runs along sorted arrays, and the shuffles carry one row per block and
-phrase however often it occurs.
+join runs along sorted arrays, and the shuffles carry a phrase once per block,
+however often it occurs there.
 """
 
 from __future__ import annotations
@@ -17,19 +17,21 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewstar.llm.stages import store
+from reviewstar.llm.stages import discard, store
 from reviewstar.session import ship_package
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BREAK = b"\xff"  # no UTF-8 text holds this byte
 TO_BREAK = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_000_000
 WORDS = "block long, occurrences binary, place long, lang binary, word binary, n long"
-PAIRS = "block long, occurrences binary, place long, first long, second long, n long"
+TASK_WORDS = 1_000_000
 
 
 def words_and_breaks(text: str | None) -> list[bytes]:
@@ -38,12 +40,12 @@ def words_and_breaks(text: str | None) -> list[bytes]:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """32-bit numbers, all their first bytes first: compresses well."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Numbers with all their first bytes first, then the second ones, and so on: compresses well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def _occurrences(texts: DataFrame) -> DataFrame:
 
         def rows() -> Iterator[pd.DataFrame]:
             occurrences = np.concatenate(parts)
-            yield pd.DataFrame({"block": [block], "occurrences": [pack(occurrences)]}).reindex(columns=columns)
+            yield pd.DataFrame({"block": [block], "occurrences": [pack(occurrences.astype(np.uint32))]}).reindex(columns=columns)
             n = np.bincount(occurrences)
             for lang, known in places.items():
                 del known[BREAK]
@@ -84,44 +86,87 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     return store(numbered.withColumns({c: F.col(c).cast("string") for c in ("lang", "word")}))
 
 
-def _frequent(rows: DataFrame, group: list[str], min_count: int) -> DataFrame:
-    """The rows of groups with ``min_count`` occurrences, with their ``total`` and ``number``: the group's first row."""
-    whole = Window.partitionBy(*group)
+def _frequent_words(rows: DataFrame, min_count: int) -> DataFrame:
+    """Words with ``min_count`` occurrences and the places they have in each block; a word's first row numbers it."""
+    whole = Window.partitionBy("lang", "word")
     return store(
         rows.where("place is not null")
-        .withColumns({"total": F.sum("n").over(whole), "number": F.min("row").over(whole)})
-        .where(F.col("total") >= min_count)
-        .select("block", "place", *group, "total", "number", (F.col("row") == F.col("number")).alias("named"))
+        .withColumns({"a": F.sum("n").over(whole), "number": F.min("row").over(whole)})
+        .where(F.col("a") >= min_count)
+        .select("block", "place", "lang", "word", "a", "number", (F.col("row") == F.col("number")).alias("named"))
     )
 
 
-def _longer(rows: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Occurrences one word longer: each joined with the one that begins a place later."""
+def _longer(blocks: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
+    """Occurrences one word longer: each joined with the one that begins a place later.
 
-    def joined(state: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        columns = [c.split()[0] for c in PAIRS.split(", ")]
+    ``known`` has the places and numbers of the frequent phrases of every block.
+    Beside its occurrences, a block gives its distinct longer phrases, as pairs
+    of the numbers they begin and end with, dealt out to ``tasks`` by their hash.
+    """
+
+    def joined(state: pa.Table, known: pa.Table) -> pa.Table:
         if not len(state) or not len(known):
-            return pd.DataFrame(columns=columns)
-        occurrences = unpack(state["occurrences"].iloc[0])
-        rank = np.zeros(int(occurrences.max()) + 1, np.uint64)
-        rank[known["place"]] = np.arange(1, len(known) + 1)
+            return schema.empty_table()
+        occurrences = unpack(state["occurrences"][0].as_py(), np.uint32)
+        places, numbers = (pa.compute.list_flatten(known[c]).to_numpy() for c in ("places", "numbers"))
+        rank = np.zeros(int(occurrences.max()) + 1, np.uint32)
+        rank[places] = np.arange(1, len(places) + 1)
         at = rank[occurrences]
         here = np.flatnonzero((at[:-1] > 0) & (at[1:] > 0))
-        pairs, pair, n = np.unique((at[here] << np.uint64(32)) | at[here + 1], return_inverse=True, return_counts=True)
-        longer = np.zeros(len(at), np.uint32)
-        longer[here] = pair + 1
-        numbers = known["number"].to_numpy()
-        found = pd.DataFrame({
-            "place": np.arange(1, len(pairs) + 1), "first": numbers[(pairs >> np.uint64(32)).astype(np.int64) - 1],
-            "second": numbers[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64) - 1], "n": n,
-        })
-        whole = pd.DataFrame({"occurrences": [pack(longer)]})
-        return pd.concat([whole, found]).assign(block=state["block"].iloc[0])[columns] if len(pairs) else pd.DataFrame(columns=columns)
-
-    blocks = rows.where("occurrences is not null").select("block", "occurrences")
-    known = frequent.select(F.col("block").alias("in_block"), "place", "number")
-    longer = blocks.groupBy("block").cogroup(known.groupBy("in_block")).applyInPandas(joined, PAIRS)
-    return store(longer.withColumn("row", F.monotonically_increasing_id()))
+        if not len(here):
+            return schema.empty_table()
+        pairs, pair, n = np.unique((at[here].astype(np.uint64) << np.uint64(32)) | at[here + 1], return_inverse=True, return_counts=True)
+        at[:] = 0
+        at[here] = pair + 1
+        first, second = numbers[(pairs >> np.uint64(32)).astype(np.int64) - 1], numbers[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64) - 1]
+        task = ((first * 1_000_003 + second) * 0x9E3779B97F4A7C1 >> 20) % tasks
+        order = np.argsort(task, kind="stable")
+        numbers_of, begin = np.unique(task[order], return_index=True)
+        out = {"task": [None, *numbers_of.tolist()], "occurrences": [pack(at)] + [None] * len(begin)}
+        for name, values in (("place", np.arange(1, len(pairs) + 1, dtype=np.uint32)), ("first", first), ("second", second), ("n", n.astype(np.uint32))):
+            out[name] = [None, *map(pack, np.split(values[order], begin[1:]))]
+        return pa.table({"block": np.full(len(begin) + 1, state["block"][0].as_py())} | out, schema=schema)
+
+    schema = pa.schema([(n, pa.int64() if n in ("block", "task") else pa.binary()) for n in ("block", "task", "occurrences", "place", "first", "second", "n")])
+    kinds = "block long, task long, occurrences binary, place binary, first binary, second binary, n binary"
+    return store(blocks.groupBy("block").cogroup(known.groupBy("in_block")).applyInArrow(joined, kinds))
+
+
+def _frequent_pairs(pairs: DataFrame, min_count: int) -> DataFrame:
+    """Phrases with ``min_count`` occurrences (``number, first, second, a``), and their places in each block."""
+
+    def counted(key: tuple, rows: pa.Table) -> pa.Table:
+        place, first, second, n = (
+            [unpack(x, kind) for x in rows[c].to_pylist()]
+            for c, kind in (("place", np.uint32), ("first", np.int64), ("second", np.int64), ("n", np.uint32))
+        )
+        blocks, sizes = rows["block"].to_numpy(), list(map(len, place))
+        place, first, second, n = map(np.concatenate, (place, first, second, n))
+        order = np.lexsort((second, first))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0)
+        begin = np.flatnonzero(new)
+        a = np.add.reduceat(n[order], begin, dtype=np.int64)
+        kept = a >= min_count
+        number = np.where(kept, (key[0].as_py() << 32) + np.cumsum(kept), 0)
+        of = np.empty(len(order), np.int64)
+        of[order] = np.repeat(number, np.diff(begin, append=len(order)))
+        told = [(block, p[o > 0], o[o > 0]) for block, p, o in zip(blocks, np.split(place, np.cumsum(sizes)[:-1]), np.split(of, np.cumsum(sizes)[:-1]))]
+        told = [t for t in told if len(t[1])]
+        named = order[begin[kept]]
+        empty = [None] * len(named)
+        return pa.table({
+            "block": [t[0] for t in told] + empty, "places": [t[1] for t in told] + empty, "numbers": [t[2] for t in told] + empty,
+        } | {
+            name: pa.concat_arrays([pa.nulls(len(told), pa.int64()), pa.array(values, pa.int64())])
+            for name, values in (("number", number[kept]), ("first", first[named]), ("second", second[named]), ("a", a[kept]))
+        }, schema=schema)
+
+    many = pa.list_(pa.int64())
+    schema = pa.schema([("block", pa.int64()), ("places", many), ("numbers", many)] + [(n, pa.int64()) for n in ("number", "first", "second", "a")])
+    kinds = "block long, places array<long>, numbers array<long>, number long, first long, second long, a long"
+    return store(pairs.where("task is not null").groupBy("task").applyInArrow(counted, kinds))
 
 
 def _lowest_cut(scale: int) -> Column:
@@ -159,21 +204,27 @@ def collocations(
     """
     ship_package(docs.sparkSession)
     rows = _occurrences(docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text")))
-    sizes = rows.where("place is not null").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = _frequent(rows, ["lang", "word"], min_count)
+    sizes = store(rows.where("place is not null").groupBy("lang").agg(F.sum("n").alias("n")))
+    frequent = _frequent_words(rows, min_count)
     known = frequent.where("named").select(
-        "number", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.col("total").alias("a"),
-        F.array("total").alias("heads"), F.array("total").alias("tails"),
+        "number", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"),
     )
+    at = F.collect_list(F.struct("place", "number"))
+    places = frequent.groupBy("block").agg(at.alias("at")).select(
+        F.col("block").alias("in_block"), F.col("at.place").alias("places"), F.col("at.number").alias("numbers"))
     scored = []
     for _ in range(max_words - 1):
-        rows = _longer(rows, frequent)
-        frequent = _frequent(rows, ["first", "second"], min_count)
+        tasks = (known.agg(F.sum("a")).first()[0] or 0) // TASK_WORDS + 1
+        longer = _longer(rows.where("occurrences is not null").select("block", "occurrences"), places, tasks)
+        discard(rows)
+        rows = longer
+        frequent = _frequent_pairs(rows, min_count)
+        places = frequent.where("block is not null").select(F.col("block").alias("in_block"), "places", "numbers")
         # heads[k] counts the phrase's first k + 1 words, tails[k] its last k + 1.
         begin = known.select(F.col("number").alias("first"), "lang", F.col("phrase").alias("begun"), F.col("heads").alias("before"))
         end = known.select(F.col("number").alias("second"), "last", F.col("tails").alias("behind"))
         longer = store(
-            frequent.where("named").select("number", "first", "second", F.col("total").alias("a"))
+            frequent.where("number is not null").select("number", "first", "second", "a")
             .join(begin, "first").join(end, "second")
             .select("number", "first", "second", "lang", F.concat_ws(" ", "begun", "last").alias("phrase"), "last", "a",
                     F.array_append("before", F.col("a")).alias("heads"), F.array_append("behind", F.col("a")).alias("tails"))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
+from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewstar.session import checkpoint_dir
@@ -31,9 +35,45 @@ def store(df: DataFrame, batch_rows: int = 500) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(BATCH_ROWS, before)
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return spark.read.schema(df.schema).parquet(path)
+    _folder(spark, path, lambda files, folder: files.deleteOnExit(folder))
+    stored = spark.read.schema(df.schema).parquet(path)
+    _STORED[stored] = path
+    return stored
+
+
+#: Folders that ``store`` has made, by the DataFrame that reads them.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def _folder(spark: SparkSession, path: str, use: Callable) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    use(folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder)
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete an intermediate of ``store`` that nothing reads any more; others are left alone.
+
+    Spark deletes the shuffle files of finished plans once their objects are
+    collected, which a driver with a large heap does too seldom for a loop.
+    """
+    path = _STORED.pop(stored, None)
+    if path:
+        _folder(stored.sparkSession, path, lambda files, folder: files.delete(folder, True))
+    gc.collect()
+    stored.sparkSession.sparkContext._jvm.System.gc()
+
+
+def numbered(rows: DataFrame, out: str) -> DataFrame:
+    """``rows`` with ``out``: where each row lies in its file, which tells apart rows with repeated or missing ids.
+
+    The place holds however often and in whatever splits the file is read. Rows
+    that do not come straight from Parquet files are stored first.
+    """
+    place = F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")
+    try:
+        return rows.withColumn(out, place)
+    except AnalysisException:
+        return store(rows).withColumn(out, place)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewstar.llm.stages import store
+from reviewstar.llm.stages import discard, store
 from reviewstar.session import ship_package
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -277,8 +277,9 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     state, depth, longest = groups.select("team", "starts", "score", "positions", "open", "p"), 0, int(math.log2(max(tokens, 1)))
     while depth < longest and (positions := state.agg(F.sum("positions")).first()[0]):
         more = min(max(depth, 2), longest - depth)
-        state = _lengthen(groups.select("team", "symbols", "starts", "learn"), state, positions, depth, more, min_count)
-        depth += more
+        longer = _lengthen(groups.select("team", "symbols", "starts", "learn"), state, positions, depth, more, min_count)
+        discard(state)
+        state, depth = longer, depth + more
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
