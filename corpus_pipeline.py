@@ -19,7 +19,7 @@ from reviewstar.llm.language_id import UNKNOWN, identify, train
 from reviewstar.llm.mixing import mix
 from reviewstar.llm.packing import best_fit, token_pieces
 from reviewstar.llm.simhash import simhash_groups
-from reviewstar.llm.stages import store
+from reviewstar.llm.stages import numbered, store
 from reviewstar.llm.tokens import tokenizer_json
 from reviewstar.tables import read_table
 
@@ -27,11 +27,6 @@ from reviewstar.tables import read_table
 ROW = "__row"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored number for every row, since ids can repeat or be NULL."""
-    return store(docs.withColumn(ROW, F.monotonically_increasing_id()))
-
-
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """``rows`` without the numbers in ``dropped``; only numbers travel when few are dropped."""
     return rows.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
@@ -48,31 +43,31 @@ def _one_of_each(rows: DataFrame, groups: DataFrame, choose: Callable[[Column, C
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text has a language; NULL texts and texts without letters go."""
-    rows = _numbered(docs)
+    rows = numbered(docs, ROW)
     return _without(rows, identify(rows, train(rows), id_col=ROW).where(F.col("lang_pred") == UNKNOWN))
 
 
 def exact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of equal texts, the document with the largest id."""
-    rows = _numbered(docs)
+    """Of equal texts (NULL counts as empty), the document with the largest id; of repeated rows, one."""
+    rows = numbered(docs, ROW)
     copies = exact_duplicates(rows, id_col=ROW).where("group_size > 1").select(ROW, F.col("keep_id").alias("group"))
     return _one_of_each(rows, copies, F.max_by)
 
 
 def near(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by SimHash, the one with the smallest id."""
-    rows = _numbered(docs)
+    """Of documents linked by SimHash, the one with the smallest id; texts without words are all linked."""
+    rows = numbered(docs, ROW)
     groups = simhash_groups(rows, id_col=ROW, words=3, max_bits=2).select(ROW, F.col("component_id").alias("group"))
     return _one_of_each(rows, groups, F.min_by)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Four fifths of the words, drawn to the training mix, each document at most once."""
-    return mix(docs, LEVELS, WEIGHTS, share=0.8, max_epochs=1).select(*docs.columns)
+    """Four fifths of the words, drawn to the training mix, each document at most once; NULL is a language of its own."""
+    return mix(docs, LEVELS, WEIGHTS, share=0.8, max_epochs=1, epoch_col="__epoch").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document's token ids with their place in sequences of 2048."""
+    """Every document's token ids with their place in sequences of 2048; a NULL text is its end token."""
     return best_fit(token_pieces(docs, tokenizer_json(), capacity=2048, end_id=0), capacity=2048)
 
 
