@@ -32,6 +32,7 @@ TO_BREAK = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
 BLOCK_WORDS = 1_000_000
 WORDS = "block long, occurrences binary, place long, lang binary, word binary, n long"
 TASK_WORDS = 1_000_000
+RISING = ("place", "first")  # columns of pairs that are packed as distances
 
 
 def words_and_breaks(text: str | None) -> list[bytes]:
@@ -110,6 +111,8 @@ def _longer(blocks: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
             return schema.empty_table()
         occurrences = unpack(state["occurrences"][0].as_py(), np.uint32)
         places, numbers = (pa.compute.list_flatten(known[c]).to_numpy() for c in ("places", "numbers"))
+        order = np.argsort(numbers)  # pairs then come sorted by number, and their distances pack small
+        places, numbers = places[order], numbers[order]
         rank = np.zeros(int(occurrences.max()) + 1, np.uint32)
         rank[places] = np.arange(1, len(places) + 1)
         at = rank[occurrences]
@@ -125,7 +128,8 @@ def _longer(blocks: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
         numbers_of, begin = np.unique(task[order], return_index=True)
         out = {"task": [None, *numbers_of.tolist()], "occurrences": [pack(at)] + [None] * len(begin)}
         for name, values in (("place", np.arange(1, len(pairs) + 1, dtype=np.uint32)), ("first", first), ("second", second), ("n", n.astype(np.uint32))):
-            out[name] = [None, *map(pack, np.split(values[order], begin[1:]))]
+            parts = np.split(values[order], begin[1:])
+            out[name] = [None, *(pack(np.diff(x, prepend=x.dtype.type(0)) if name in RISING else x) for x in parts)]
         return pa.table({"block": np.full(len(begin) + 1, state["block"][0].as_py())} | out, schema=schema)
 
     schema = pa.schema([(n, pa.int64() if n in ("block", "task") else pa.binary()) for n in ("block", "task", "occurrences", "place", "first", "second", "n")])
@@ -138,7 +142,7 @@ def _frequent_pairs(pairs: DataFrame, min_count: int) -> DataFrame:
 
     def counted(key: tuple, rows: pa.Table) -> pa.Table:
         place, first, second, n = (
-            [unpack(x, kind) for x in rows[c].to_pylist()]
+            [np.cumsum(unpack(x, kind), dtype=kind) if c in RISING else unpack(x, kind) for x in rows[c].to_pylist()]
             for c, kind in (("place", np.uint32), ("first", np.int64), ("second", np.int64), ("n", np.uint32))
         )
         blocks, sizes = rows["block"].to_numpy(), list(map(len, place))
