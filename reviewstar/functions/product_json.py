@@ -64,6 +64,19 @@ def product_line_struct(line: Column) -> Column:
     return F.when(line.rlike(WHOLE_OBJECT) & (F.size(found) == 1), found[0])
 
 
+def sql_text(value: str) -> str:
+    """``value`` as a string literal of Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def record_list_sql(line: str) -> str:
+    """SQL that parses a line as the elements of a list, as ``product_line_struct`` does."""
+    fixed = f"regexp_replace({line}, {sql_text(HEX_ESCAPE)}, {sql_text(HEX_ESCAPE_JSON)})"
+    for word, constant in PY_CONSTANTS.items():
+        fixed = f"regexp_replace({fixed}, {sql_text(_outside_quotes(word))}, '$1{constant}')"
+    return f"from_json(concat('[', {fixed}, ']'), '{RECORD_SCHEMA}')"
+
+
 def variant_type(v: Column) -> Column:
     """The VARIANT value's type name, e.g. 'STRING', 'BIGINT', 'DECIMAL(4,2)', 'OBJECT<...>'."""
     return F.schema_of_variant(v)

@@ -8,14 +8,16 @@ failure gives the same tables as a clean run.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewstar.functions.product_json import parse_product_lines, product_records
 from reviewstar.plans import marts, staging, warehouse
+from reviewstar.session import materialize
 from reviewstar.sources import archives, files, manifest
-from reviewstar.tables import TableStore
+from reviewstar.tables import DATASET, TableStore
 
 LINE_KINDS = ("reviews", "metadata")
 
@@ -40,7 +42,8 @@ def ingest(spark: SparkSession, manifest_rows: DataFrame, storage_root: str, sto
     loaded_at = loaded_at or datetime.now(timezone.utc)
     listing = files.list_files(spark, storage_root, "landing")
     checked = store.write(manifest.landing_check(manifest_rows, listing), "landing_check")
-    loadable = checked.where(F.col("present") & F.col("size_ok")).select(F.col("landing_path").alias("path"))
+    # Two URLs can share a landing path; its file is loaded once.
+    loadable = checked.where(F.col("present") & F.col("size_ok")).select(F.col("landing_path").alias("path")).distinct()
     candidates = listing.join(loadable, "path").select("path", "uri")
     failures = store.write(archives.archive_failures(candidates), "load_failures")
     valid = candidates.join(failures.select("path"), "path", "left_anti")
@@ -49,9 +52,7 @@ def ingest(spark: SparkSession, manifest_rows: DataFrame, storage_root: str, sto
     )
     loaded = store.write(lines, "loaded_lines")
     stamp = F.lit(loaded_at).cast("timestamp").alias("created_at")
-    reviews = loaded.where(F.col("kind") == "reviews").select(
-        F.from_json("line", files.REVIEW_SCHEMA, {"mode": "FAILFAST"}).alias("r")
-    ).select("r.*", stamp)
+    reviews = loaded.where(F.col("kind") == "reviews").select(files.review_record(F.col("line")).alias("r")).select("r.*", stamp)
     store.write_checked(reviews, "raw_reviews")
     store.write(loaded.where(F.col("kind") == "metadata").select(F.col("line").alias("json_string"), stamp), "raw_metadata")
     return loaded
@@ -78,7 +79,7 @@ def build(spark: SparkSession, raw_reviews: DataFrame, raw_metadata: DataFrame,
 
 
 def decompress(spark: SparkSession, landed: DataFrame, store: TableStore, dest_uri: str) -> DataFrame:
-    """Write every valid landed archive as plain text under ``<dest_uri>/decompressed/<host>/``.
+    """Write every valid landed archive as plain text under ``<dest_uri>/decompressed/``, at its own path below landing.
 
     The failure list is written first, next to the output; only files not on
     it are decompressed. Returns the written lines.
@@ -90,8 +91,9 @@ def decompress(spark: SparkSession, landed: DataFrame, store: TableStore, dest_u
 
 
 def export(spark: SparkSession, storage_root: str, dest: str) -> DataFrame:
-    """Copy the decompressed files under ``landing/decompressed`` to ``dest`` by base name."""
-    return files.export_by_base_name(spark, storage_root, "landing/decompressed", dest)
+    """Copy the decompressed files under ``landing/decompressed`` to ``dest`` by base name; ``source_path`` is the archive's."""
+    archive = F.concat(F.regexp_replace("source_path", "^landing/decompressed/", "landing/"), F.lit(".gz"))
+    return files.export_by_base_name(spark, storage_root, "landing/decompressed", dest).withColumn("source_path", archive)
 
 
 def refresh_all(spark: SparkSession, manifest_rows: DataFrame, storage_root: str, export_dest: str,
@@ -112,3 +114,63 @@ def refresh_all(spark: SparkSession, manifest_rows: DataFrame, storage_root: str
     for part in summary[1:]:
         result = result.unionByName(part)
     return result
+
+
+def refresh_from_manifest(spark: SparkSession, manifest_path: str, root: str | None = None) -> DataFrame:
+    """Fetch the dumps a manifest file lists, load them, build all models and return the monthly top-five mart.
+
+    The manifest's path is all it takes: the landing folder and the tables lie in
+    the manifest's own store under ``root``. Files already complete in the
+    landing folder are not fetched again, files listed twice count once, and
+    damaged archives go on the failure list instead of into the tables.
+    """
+    store = TableStore.for_source(spark, "refresh_from_manifest", manifest_path, root)
+    rows = manifest.read_manifest(spark, manifest_path)
+    storage = store.path("storage")
+    store.write(manifest.complete_landing(manifest.listed_paths(rows), storage, TableStore(spark, store.path("transfer"))), "landed")
+    ingest(spark, rows, storage, store)
+    build(spark, store.read("raw_reviews"), store.read("raw_metadata"), store)
+    return store.read("dm_rating_top_five_categories")
+
+
+def publish_warehouse(raw_reviews: DataFrame, raw_metadata: DataFrame, store: TableStore, dataset: str = DATASET) -> list[str]:
+    """Store the raw tables, the star schema and both marts under their names in ``dataset``; returns the names.
+
+    The staging relations are lasting views that read the raw tables, so they show
+    new rows as soon as a raw table is replaced. Every table is replaced whole.
+    """
+    write = partial(store.write_named, dataset=dataset)
+    reviews, lines = write(raw_reviews, "raw_reviews"), write(raw_metadata, "raw_metadata")
+    store.write_view("stg_reviews", staging.REVIEWS_VIEW.format(table=f"`{dataset}`.raw_reviews"), dataset)
+    store.write_view("stg_metadata", staging.metadata_view(f"`{dataset}`.raw_metadata"), dataset)
+    records = product_records(None, materialize(parse_product_lines(lines)))
+    staged = staging.stg_reviews(reviews)
+    tables = {
+        "fact_reviews": warehouse.fact_reviews(staged),
+        "dim_category": warehouse.dim_category(records),
+        "fact_product_category": warehouse.fact_product_category(records),
+        "top_categories_by_month": marts.top_categories_by_month(staged, staging.product_categories(records)),
+        "top_bought_after_viewing": marts.top_bought_after_viewing(records),
+    }
+    for name, table in tables.items():
+        write(table, name)
+    return ["raw_reviews", "raw_metadata", "stg_reviews", "stg_metadata", *tables]
+
+
+def describe_relations(spark: SparkSession, names: list[str], dataset: str = DATASET) -> DataFrame:
+    """One row per column of each named relation: its kind, place, type, and how many rows and NULLs it has."""
+    result = None
+    for name in names:
+        kind = "view" if spark.catalog.getTable(f"`{dataset}`.`{name}`").tableType == "VIEW" else "table"
+        table = spark.table(f"`{dataset}`.`{name}`")
+        rows = F.count(F.lit(1)).alias("row_count")
+        counts = table.agg(rows, *[F.count(F.col(f"`{c}`")).alias(f"_{i}") for i, c in enumerate(table.columns)])
+        columns = F.explode(F.array(*[
+            F.struct(F.lit(i + 1).cast("long").alias("position"), F.lit(c).alias("column_name"), F.lit(type_name).alias("data_type"),
+                     (F.col("row_count") - F.col(f"_{i}")).alias("null_count"))
+            for i, (c, type_name) in enumerate(table.dtypes)
+        ])).alias("c")
+        part = counts.select(F.lit(name).alias("relation"), F.lit(kind).alias("kind"), columns, "row_count").select(
+            "relation", "kind", "c.position", "c.column_name", "c.data_type", "row_count", "c.null_count")
+        result = part if result is None else result.unionByName(part)
+    return result

@@ -5,17 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewstar.functions.product_json import product_records
+from reviewstar.functions.product_json import (
+    INTEGER_TYPES, NUMBER_TYPES, PLAIN_DECIMAL, PLAIN_INTEGER, WHOLE_OBJECT, product_records, record_list_sql, sql_text,
+)
 
 REVIEW_KEY = ["reviewerID", "asin", "overall", "unixReviewTime"]
 
-# The staging relations as queries for lasting views, over a raw review table and a table of parsed metadata lines.
+# The staged reviews as a query over a raw review table, for a lasting view.
 REVIEWS_VIEW = "SELECT DISTINCT reviewerID, asin, overall, unixReviewTime FROM {table}"
-METADATA_VIEW = """
-    SELECT asin, category_name AS categories, description, title, price, sales_rank AS salesRank, im_url AS imUrl,
-           also_bought AS also_bought_array, buy_after_viewing AS buy_after_viewing_array
-    FROM {table} LATERAL VIEW explode(flatten(category_paths)) AS category_name
-    WHERE asin IS NOT NULL"""
+
+
+def metadata_view(table: str) -> str:
+    """``stg_metadata`` as a query over a table of unparsed lines, for a lasting view.
+
+    The parse runs inside a generator, which the optimizer cannot repeat for every
+    field that reads its result.
+    """
+    name_lists = "transform(cast(try_variant_get(p.categories, '$', 'array<variant>') AS array<variant>), x -> try_variant_get(x, '$', 'array<string>'))"
+    is_text = "schema_of_variant({0}) = 'STRING'"
+    is_number = f"schema_of_variant({{0}}) RLIKE {sql_text(NUMBER_TYPES)}"
+    as_text = f"CASE WHEN {is_text} OR {is_number} THEN variant_get({{0}}, '$', 'string') END"
+    cast_text = "CASE WHEN {type} THEN try_variant_get({0}, '$', '{to}') WHEN " + is_text + (
+        " AND variant_get({0}, '$', 'string') RLIKE {plain} THEN try_cast(variant_get({0}, '$', 'string') AS {to}) END")
+    price = cast_text.format("p.price", type=is_number.format("p.price"), to="double", plain=sql_text(PLAIN_DECIMAL))
+    is_integer = f"schema_of_variant(p.salesRank) RLIKE {sql_text(INTEGER_TYPES)}"
+    rank = cast_text.format("p.salesRank", type=is_integer, to="bigint", plain=sql_text(PLAIN_INTEGER))
+    return f"""
+        SELECT variant_get(p.asin, '$', 'string') AS asin, categories, {as_text.format("p.description")} AS description,
+               {as_text.format("p.title")} AS title, {price} AS price, {rank} AS salesRank, {as_text.format("p.imUrl")} AS imUrl,
+               try_variant_get(p.related, '$.also_bought', 'array<string>') AS also_bought_array,
+               try_variant_get(p.related, '$.buy_after_viewing', 'array<string>') AS buy_after_viewing_array
+        FROM (
+            SELECT found[0] AS p FROM {table}
+            LATERAL VIEW explode(filter(array({record_list_sql("json_string")}), x -> size(x) = 1)) AS found
+            WHERE json_string RLIKE {sql_text(WHOLE_OBJECT)}
+        ) LATERAL VIEW explode(flatten(filter({name_lists}, x -> x IS NOT NULL))) AS categories
+        WHERE schema_of_variant(p.asin) = 'STRING' AND categories IS NOT NULL"""
 
 
 def stg_reviews(review_lines: DataFrame) -> DataFrame:

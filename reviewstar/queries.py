@@ -18,7 +18,7 @@ from reviewstar import pipeline
 from reviewstar.plans import (
     behaviour, catalog, discovery, incremental, learning, links, marts, quality, reports, staging, steps, warehouse,
 )
-from reviewstar.sources import exports, manifest
+from reviewstar.sources import archives, exports, manifest
 from reviewstar.session import materialize
 from reviewstar.tables import DATASET, TableStore, read_table
 
@@ -124,10 +124,8 @@ def build_star_schema(spark: SparkSession, data_dir: str, root: str | None = Non
     written as tables and replaced whole on every run.
     """
     store = TableStore.for_job(spark, "star_schema", root)
-    raw_reviews = review_lines(spark, data_dir)
-    raw_products = product_lines(spark, data_dir)
-    stg_r = store.publish_view(staging.stg_reviews(raw_reviews), "stg_reviews")
-    records = product_records(None, materialize(parse_product_lines(raw_products)))
+    stg_r = store.publish_view(_reviews(spark, data_dir), "stg_reviews")
+    records = records_of(spark, data_dir)
     store.publish_view(staging.stg_metadata_from_records(records), "stg_metadata")
     fact = store.write(warehouse.fact_reviews(stg_r), "fact_reviews")
     dim = store.write(warehouse.dim_category(records), "dim_category")
@@ -326,21 +324,25 @@ def resume_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.resume_fetch_plan(read_table(spark, data_dir, "source_manifest"), landed)
 
 
-def _decompress_landed(spark: SparkSession, data_dir: str, job: str) -> TableStore:
-    store = TableStore.for_job(spark, job)
-    landed = read_table(spark, data_dir, "landed_files").select("path", "content")
-    pipeline.decompress(spark, landed, store, store.path("landing"))
-    return store
-
-
 def decompress_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed '.gz' files that are empty, not gzip, or damaged; written beside the decompressed output."""
-    return _decompress_landed(spark, data_dir, "decompress_failures").read("decompress_failures")
+    """Landed '.gz' files that are empty, not gzip, or damaged, stored as a failure list."""
+    landed = read_table(spark, data_dir, "landed_files").select("path", "content")
+    return TableStore.for_job(spark, "decompress_failures").write(archives.archive_failures(landed), "decompress_failures")
 
 
 def bulk_decompress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid landed archive decompressed to a plain file; one row per line written."""
-    return _decompress_landed(spark, data_dir, "bulk_decompress").read("decompressed_lines")
+    store = TableStore.for_job(spark, "bulk_decompress")
+    landed = read_table(spark, data_dir, "landed_files").select("path", "content")
+    return pipeline.decompress(spark, landed, store, store.path("landing"))
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tables, star schema, marts and staging views in one dataset, described as another session finds them."""
+    store = TableStore.for_job(spark, "publish_warehouse")
+    dataset = f"{DATASET}_warehouse"
+    names = pipeline.publish_warehouse(review_lines(spark, data_dir), product_lines(spark, data_dir), store, dataset)
+    return pipeline.describe_relations(spark.newSession(), names, dataset)
 
 
 def export_top_categories_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,12 +472,12 @@ def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staging relations as lasting catalog views over stored tables and read one back by name."""
+    """Publish the staging relations as lasting catalog views over the raw tables and read one back by name."""
     store = TableStore.for_job(spark, "view_publish")
     store.write_named(review_lines(spark, data_dir), "raw_reviews")
-    store.write_named(parse_product_lines(product_lines(spark, data_dir)), "parsed_metadata")
+    store.write_named(product_lines(spark, data_dir), "raw_metadata")
     store.write_view("stg_reviews", staging.REVIEWS_VIEW.format(table=f"{DATASET}.raw_reviews"))
-    return store.write_view("stg_metadata", staging.METADATA_VIEW.format(table=f"{DATASET}.parsed_metadata"))
+    return store.write_view("stg_metadata", staging.metadata_view(f"{DATASET}.raw_metadata"))
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

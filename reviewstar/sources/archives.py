@@ -305,14 +305,11 @@ def file_status(files: DataFrame) -> DataFrame:
 
 
 def decompressed_target(path_col: str = "path"):
-    """Relative output path of a landed archive: ``decompressed/<host>/<name without .gz>``.
+    """Relative output path of a landed archive: ``decompressed/<its path below landing, without .gz>``.
 
-    The host folder is kept, so archives with one base name from different
-    hosts do not overwrite each other.
+    Every archive has a target of its own, also beside others with its base name.
     """
-    host = F.regexp_extract(F.col(path_col), r"^landing/([^/]+)/", 1)
-    name = F.regexp_replace(F.regexp_extract(F.col(path_col), r"([^/]*)$", 1), r"\.gz$", "")
-    return F.concat(F.lit("decompressed/"), F.when(host != "", F.concat(host, F.lit("/"))).otherwise(F.lit("")), name)
+    return F.concat(F.lit("decompressed/"), F.regexp_replace(F.regexp_replace(F.col(path_col), "^landing/", ""), r"\.gz$", ""))
 
 
 def write_files(rows: DataFrame, root_uri: str, path_col: str = "path") -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-import re
+import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewstar.functions.product_json import WHOLE_OBJECT
+from reviewstar.session import materialize, ship_package
+from reviewstar.sources.archives import arrow_uri, open_chunks, spread_files
 
 REVIEW_SCHEMA = (
     "reviewerID string, asin string, reviewerName string, helpful array<bigint>, reviewText string, "
@@ -20,26 +25,44 @@ def _uri(path: str) -> str:
 
 
 def list_files(spark: SparkSession, root: str, sub: str = "") -> DataFrame:
-    """``(path, length, modification_time, uri)`` of every file under ``root/sub``.
+    """``(path, length, modification_time, uri)`` of every file under ``root/sub`` at the time of the call.
 
-    ``path`` is relative to ``root``. The binary-file source lists files without
-    reading them as long as ``content`` is not selected. Empty files are
-    listed too.
+    ``path`` is relative to ``root``. Empty files and names starting with ``_`` or
+    ``.`` are listed too, which Spark's own file sources pass over. Each folder
+    directly under ``root/sub`` is listed by a task of its own.
     """
-    base = _uri(root).rstrip("/")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(f"{base}/{sub}" if sub else base)
-        .select("path", "length", F.col("modificationTime").alias("modification_time"))
-    )
-    rel = F.regexp_extract(F.col("path"), r"^[A-Za-z0-9+.\-]+:/*" + re.escape(_bare(root)) + r"/(.*)$", 1)
-    return listing.select(rel.alias("path"), "length", "modification_time", F.col("path").alias("uri"))
-
-
-def _bare(path: str) -> str:
-    """A path or URI without its scheme and leading slashes: 'file:///a/b' and '/a/b' give 'a/b'."""
-    return re.sub(r"^[A-Za-z0-9+.\-]+:", "", path).lstrip("/").rstrip("/")
+    base = arrow_uri(_uri(root).rstrip("/"))
+    top = f"{base}/{sub}" if sub else base
+    filesystem, folder = fs.FileSystem.from_uri(top)
+    scheme, skipped = top[:len(top) - len(folder)], len(folder) - (len(sub) + 1 if sub else 0) + 1
+    found = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+
+    def described(files: list) -> pd.DataFrame:
+        rows = [(f.path[skipped:], f.size, (f.mtime_ns or 0) // 1000, scheme + f.path) for f in files if f.type == fs.FileType.File]
+        return pd.DataFrame(rows, columns=["path", "length", "micros", "uri"], dtype=object)
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        inner, _ = fs.FileSystem.from_uri(top)
+        for batch in batches:
+            for name in batch["folder"]:
+                yield described(inner.get_file_info(fs.FileSelector(name, recursive=True)))
+
+    ship_package(spark)
+    schema = "path string, length long, micros long, uri string"
+    rows = spark.createDataFrame(list(described(found).itertuples(index=False, name=None)), schema)
+    folders = [(f.path,) for f in found if f.type == fs.FileType.Directory]
+    if folders:
+        inner = spark.createDataFrame(folders, "folder string").repartition(len(folders), "folder")
+        rows = rows.unionByName(inner.mapInPandas(listed, schema))
+    return materialize(rows.select("path", "length", F.timestamp_micros("micros").alias("modification_time"), "uri"))
+
+
+def review_record(line: Column) -> Column:
+    """The review in a JSON line; the job fails unless the line is exactly one well-formed object."""
+    # As an element of a list, nothing may follow the object; on its own, the JSON reader ignores it.
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{REVIEW_SCHEMA}>>", {"mode": "FAILFAST"})
+    wrong = F.raise_error(F.concat(F.lit("not one JSON object: "), F.substring(line, 1, 200)))
+    return F.when(line.rlike(WHOLE_OBJECT) & (F.size(found) == 1), found[0]).otherwise(wrong)
 
 
 def load_ndjson(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -49,11 +72,8 @@ def load_ndjson(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     fail, so a caller that writes the result replaces nothing when a line is
     bad. Blank lines are skipped.
     """
-    line = F.col("value")
-    record = F.from_json(line, REVIEW_SCHEMA, {"mode": "FAILFAST"})
-    wrong = F.raise_error(F.concat(F.lit("not one JSON object: "), F.substring(line, 1, 200)))
-    lines = spark.read.text(paths).where(line.rlike(r"\S"))
-    return lines.select(F.when(line.rlike(WHOLE_OBJECT), record).otherwise(wrong).alias("r")).select("r.*")
+    lines = spark.read.text(paths).where(F.col("value").rlike(r"\S"))
+    return lines.select(review_record(F.col("value")).alias("r")).select("r.*")
 
 
 def load_raw_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -66,30 +86,35 @@ def load_raw_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 
 
 def export_by_base_name(spark: SparkSession, storage_root: str, prefix: str, dest: str) -> DataFrame:
-    """Copy every file under ``<storage_root>/<prefix>`` to ``dest`` keyed by base name.
+    """Copy every file under ``<storage_root>/<prefix>`` to ``<dest>/<base name>``.
 
     When several files share a base name, the one whose full path sorts last
-    wins, as if copied in path order over one another. The winners' lines are
-    written with ``partitionBy('base_name')`` and the destination is replaced
-    on every run; the export keeps lines, not their order or bytes. Returns
-    ``(base_name, source_path, line_count, byte_count)`` per exported base
-    name, with paths relative to ``storage_root``.
+    wins, as if copied in path order over one another. Executors copy whole
+    files, one a task, each to a temporary name that is renamed when complete;
+    a rerun replaces them. Returns ``(base_name, source_path, line_count,
+    byte_count)`` per exported name, with paths relative to ``storage_root``;
+    a final newline adds no line.
     """
-    listing = list_files(spark, storage_root, prefix).withColumn("base_name", F.regexp_extract("path", r"([^/]*)$", 1))
-    winners = listing.groupBy("base_name").agg(F.max_by(F.struct("path", "length", "uri"), "path").alias("w")).select(
-        "base_name", F.col("w.path").alias("source_path"), F.col("w.length").alias("byte_count"), F.col("w.uri").alias("uri")
-    )
-    # The file list is what Spark's own reader lists on the driver anyway.
-    uris = [r.uri for r in winners.select("uri").collect()]
-    if uris:
-        lines = spark.read.option("lineSep", "\n").text(uris).select(
-            F.col("_metadata.file_name").alias("base_name"), "value"
-        )
-    else:
-        lines = spark.createDataFrame([], "base_name string, value string")
-    lines.write.mode("overwrite").partitionBy("base_name").text(_uri(dest))
-    exported = spark.read.schema("value string, base_name string").option("lineSep", "\n").text(_uri(dest))
-    counts = exported.groupBy("base_name").agg(F.count(F.lit(1)).alias("line_count"))
-    return winners.join(counts, "base_name", "left").select(
-        "base_name", "source_path", F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"), "byte_count"
-    )
+    target = arrow_uri(_uri(dest).rstrip("/"))
+    base_name = F.regexp_extract("path", r"([^/]*)$", 1).alias("base_name")
+    winners = list_files(spark, storage_root, prefix).groupBy(base_name).agg(F.max_by("uri", "path").alias("uri"), F.max("path").alias("path"))
+
+    def copied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, folder = fs.FileSystem.from_uri(target)
+        filesystem.create_dir(folder, recursive=True)
+        for batch in batches:
+            rows = []
+            for name, path, uri in zip(batch["base_name"], batch["path"], batch["uri"]):
+                lines = size = 0
+                last = b"\n"
+                unfinished = f"{folder}/{name}.tmp-{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(unfinished, compression=None) as sink:
+                    for block in open_chunks(uri):
+                        sink.write(block)
+                        lines, size, last = lines + block.count(b"\n"), size + len(block), block[-1:]
+                filesystem.move(unfinished, f"{folder}/{name}")
+                rows.append((name, path, lines + (last != b"\n"), size))
+            yield pd.DataFrame(rows, columns=["base_name", "source_path", "line_count", "byte_count"])
+
+    copies = spread_files(winners).mapInPandas(copied, "base_name string, source_path string, line_count long, byte_count long")
+    return materialize(copies)
