@@ -102,7 +102,7 @@ def best_fit(pieces: DataFrame, capacity: int = 2048, order: tuple[str, ...] = (
     the results are replaced; all others are carried along. An empty table
     gives no rows.
     """
-    rows = store(pieces.drop("sequence_id", "offset"))
+    rows = store(pieces.drop("sequence_id", "offset").withColumn("__piece", F.monotonically_increasing_id()))
     counts = {r["length"]: r["n"] for r in rows.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     if any(not 1 <= n <= capacity for n in counts):
         raise ValueError(f"a piece must have 1 to {capacity} tokens")
@@ -119,6 +119,8 @@ def best_fit(pieces: DataFrame, capacity: int = 2048, order: tuple[str, ...] = (
         run = np.searchsorted(starts, position.to_numpy(), side="right") - 1
         return pd.DataFrame({"sequence_id": sequence[run] + position.to_numpy() - starts[run], "offset": offset[run]})
 
-    ranked = running_start(rows.withColumn("__one", F.lit(1)), ["length", *order], "__one", "__position")
-    placed = ranked.withColumn("__place", place("__position"))
-    return placed.select(*rows.columns, "__place.sequence_id", "__place.offset")
+    # Only the order travels through the sort; token ids join their places once, at the end.
+    light = rows.select("__piece", *dict.fromkeys(["length", *order]), F.lit(1).alias("__one"))
+    placed = running_start(light, ["length", *order], "__one", "__position").select("__piece", place("__position").alias("__place"))
+    columns = [c for c in rows.columns if c != "__piece"]
+    return rows.join(placed, "__piece").select(*columns, "__place.sequence_id", "__place.offset")

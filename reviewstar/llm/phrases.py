@@ -49,6 +49,20 @@ def unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def _steps(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """``second``, which rises while ``first`` stays the same, as distances within each such run."""
+    steps = np.diff(second, prepend=0)
+    begin = np.flatnonzero(np.diff(first, prepend=-1))
+    steps[begin] = second[begin]
+    return steps
+
+
+def _values(first: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The ``second`` numbers that ``_steps`` was given."""
+    begin, sums = np.flatnonzero(np.diff(first, prepend=-1)), np.cumsum(steps)
+    return sums - np.repeat(sums[begin] - steps[begin], np.diff(begin, append=len(first)))
+
+
 def _occurrences(texts: DataFrame) -> DataFrame:
     """Per block of texts its words in order (0 between pieces), and a row for each of its distinct words."""
 
@@ -127,9 +141,10 @@ def _longer(blocks: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
         order = np.argsort(task, kind="stable")
         numbers_of, begin = np.unique(task[order], return_index=True)
         out = {"task": [None, *numbers_of.tolist()], "occurrences": [pack(at)] + [None] * len(begin)}
-        for name, values in (("place", np.arange(1, len(pairs) + 1, dtype=np.uint32)), ("first", first), ("second", second), ("n", n.astype(np.uint32))):
+        for name, values in (("place", np.arange(1, len(pairs) + 1, dtype=np.uint32)), ("first", first), ("n", n.astype(np.uint32))):
             parts = np.split(values[order], begin[1:])
             out[name] = [None, *(pack(np.diff(x, prepend=x.dtype.type(0)) if name in RISING else x) for x in parts)]
+        out["second"] = [None, *(pack(_steps(*run)) for run in zip(np.split(first[order], begin[1:]), np.split(second[order], begin[1:])))]
         return pa.table({"block": np.full(len(begin) + 1, state["block"][0].as_py())} | out, schema=schema)
 
     schema = pa.schema([(n, pa.int64() if n in ("block", "task") else pa.binary()) for n in ("block", "task", "occurrences", "place", "first", "second", "n")])
@@ -145,6 +160,7 @@ def _frequent_pairs(pairs: DataFrame, min_count: int) -> DataFrame:
             [np.cumsum(unpack(x, kind), dtype=kind) if c in RISING else unpack(x, kind) for x in rows[c].to_pylist()]
             for c, kind in (("place", np.uint32), ("first", np.int64), ("second", np.int64), ("n", np.uint32))
         )
+        second = list(map(_values, first, second))
         blocks, sizes = rows["block"].to_numpy(), list(map(len, place))
         place, first, second, n = map(np.concatenate, (place, first, second, n))
         order = np.lexsort((second, first))
