@@ -43,3 +43,27 @@ def test_column_rules(spark, data_root):
                if t.raw is None or t.raw.isascii())
     labels = q.month_labels(spark, d).collect()
     assert all(r.label == f"Top {r.category_rank}" for r in labels)
+
+
+def test_single_steps(spark, data_root):
+    d = f"{data_root}/odd"
+    staged, records = q.stg_reviews(spark, d), q.records_of(spark, d)
+    count = lambda rows: collections.Counter(map(repr, rows))
+    reviews, lines = staged.collect(), records.collect()
+    assert count(tuple(r) for r in q.renamed_reviews(spark, d).collect()) == count(tuple(r) for r in reviews)
+    assert q.renamed_reviews(spark, d).columns == ["reviewerID", "item", "rating", "unixReviewTime"]
+    assert q.reviews_with_month(spark, d).count() == sum(r.unixReviewTime is not None for r in reviews)
+    instants = q.review_instants(spark, d).select("unixReviewTime", F.unix_micros("event_timestamp").alias("us")).collect()
+    assert len(instants) == len(reviews) and all(r.us == (r.unixReviewTime and r.unixReviewTime * 1_000_000) for r in instants)
+    fields = {"scalar_fields": ["asin", "title", "description", "im_url"], "array_fields": ["asin", "also_bought", "buy_after_viewing"],
+              "category_path_lists": ["asin", "category_paths"], "cast_fields": ["asin", "price", "sales_rank"]}
+    for name, columns in fields.items():
+        assert count(tuple(r) for r in getattr(q, name)(spark, d).collect()) == count(tuple(r[c] for c in columns) for r in lines), name
+    links = [(r.asin, i, x) for r in lines for i, x in enumerate(r.buy_after_viewing or [])]
+    assert count(tuple(r) for r in q.decoded_links(spark, d).collect()) == count(links)
+    counted = q.link_counts(spark, d).collect()
+    assert count((r.asin, *r.link) for r in q.link_structs(spark, d).collect()) == count((r.asin, r.viewed_after_product, r.view_count) for r in counted)
+    details = collections.Counter(r.asin for r in q.category_occurrences(spark, d).collect())
+    assert q.links_with_details(spark, d).count() == sum(details[r.asin] for r in q.top_links(spark, d).collect())
+    stamped = q.load_timestamp(spark, d)
+    assert stamped.select("created_at").distinct().count() == 1 and stamped.count() == q.product_lines(spark, d).count()
