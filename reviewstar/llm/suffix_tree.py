@@ -8,23 +8,25 @@ has its own frequency and unseen words share the mass of words seen once.
 A text's score adds up the probability of each word after the longest kept
 suffix of what precedes it.
 
-The tree is never held in one place. Every word position is sent to the task
-that holds its context, which counts what follows there, decides whether the
-context is kept and answers with the word's probability. Positions whose
-context could still gain from more words go on to longer contexts.
+The tree is never held in one place. Texts lie in blocks. A block counts each of
+its distinct pairs of a context and a next symbol, and sends them to the tasks
+that hold the contexts. These add up the counts, decide which contexts are kept
+and answer with the probability of every pair. Positions go on to longer contexts
+if those are frequent, as the counts of the pairs tell, and could still gain.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewstar.llm.stages import discard, store
@@ -32,8 +34,9 @@ from reviewstar.session import ship_package
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 END, START, FIRST_WORD = 1, 2, 3  # 0 stands for all words that are not in the training texts
-GROUP_WORDS = 4_000_000
-TASK_POSITIONS = 1_000_000
+BLOCK_WORDS = 2_000_000
+TASK_POSITIONS = 2_000_000
+STILL, COMMON = 1, 2  # what a pair's answer says: longer contexts may change it; it is frequent itself
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -50,13 +53,14 @@ def longer_context(context: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 def after_contexts(
     context: np.ndarray, symbol: np.ndarray, learn: np.ndarray, shorter: np.ndarray, min_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per position the probability of ``symbol`` after ``context``, and whether longer contexts may change it.
-
-    ``shorter`` is its probability after the context's suffix. A context is kept
-    if ``learn`` holds at ``min_count`` of its positions and their symbols are
-    likelier under its own distribution than under its suffix's by more than one
-    unit of log-likelihood per kind of symbol.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row the probability of ``symbol`` after ``context``, whether longer contexts may change it, and its count.
+
+    ``learn`` says how often a row was seen in training texts, and ``shorter`` is
+    its probability after the context's suffix. A context is kept if it was seen
+    ``min_count`` times and its symbols are likelier under its own distribution
+    than under its suffix's by more than one unit of log-likelihood per kind of
+    symbol.
     """
     _, first, pair = np.unique(context + symbol.astype(np.uint64), return_index=True, return_inverse=True)
     n, p = np.bincount(pair, learn), shorter[first].astype(np.float64)
@@ -70,35 +74,23 @@ def after_contexts(
     p = np.where(kept[of], (kinds[of] * p + n) / np.maximum(total + kinds, 1)[of], p)
     # No longer context can gain more than what its symbols still lack to certainty.
     unsure = frequent & (np.bincount(of, -n * np.log(p)) > 1)
-    return p[pair], unsure[of][pair]
-
-
-def _count_words(texts: DataFrame) -> DataFrame:
-    """``word, n`` over all texts, summed in every task before the shuffle."""
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                words.update(words_of(text))
-            if len(words) > 1_000_000:
-                yield pd.DataFrame({"word": list(words), "n": list(words.values())})
-                words.clear()
-        yield pd.DataFrame({"word": list(words), "n": list(words.values())})
-
-    return texts.select("text").mapInPandas(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return p[pair], unsure[of][pair], n[pair]
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """``numbers`` with their first bytes together, then their second ones, and so on: files and shuffles shrink."""
-    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    """``numbers`` compressed, with their first bytes together, then their second ones, and so on."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpack(parts: Iterable[bytes], kind: type) -> np.ndarray:
     """The numbers of all ``parts``, one after the other."""
-    size = np.dtype(kind).itemsize
-    found = [np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(size, -1).T).view(kind).ravel() for b in parts]
-    return np.concatenate(found) if found else np.empty(0, kind)
+    found = [np.empty(0, kind)]
+    for part in parts:
+        if size := int.from_bytes(part[:8], "little"):
+            planes = np.frombuffer(pa.decompress(part[8:], size, codec="zstd", asbytes=True), np.uint8)
+            found.append(np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel())
+    return np.concatenate(found)
 
 
 def _pack_places(at: np.ndarray) -> bytes:
@@ -110,76 +102,159 @@ def _unpack_places(packed: bytes) -> np.ndarray:
     return np.cumsum(_unpack([packed], np.uint32), dtype=np.int64)
 
 
-def _lengthen(groups: DataFrame, state: DataFrame, positions: int, depth: int, more: int, min_count: int) -> DataFrame:
-    """``state`` after contexts of ``depth + 1`` to ``depth + more`` symbols.
+def _schema(columns: str) -> pa.Schema:
+    """The Arrow schema of long and binary ``columns``."""
+    kinds = {"long": pa.int64(), "binary": pa.binary()}
+    return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, columns.split(", "))])
 
-    ``groups`` has the symbols of every group of texts; ``state`` the texts'
-    scores, and the positions still open with their probabilities.
-    """
-    tasks = positions // TASK_POSITIONS + 1
 
-    def asked(group: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-        symbols, starts, learn = (_unpack(group[c], k) for c, k in (("symbols", np.int64), ("starts", np.int64), ("learn", np.bool_)))
-        at, p = _unpack_places(state["open"].iloc[0]), _unpack(state["p"], np.float32)
-        text = np.searchsorted(starts, at, side="right") - 1
+class _Block:
+    """The open positions of a block of texts, and their distinct pairs of a context and a next symbol."""
+
+    def __init__(self, row: dict, depth: int, longest: int) -> None:
+        self.symbols, self.numbers = _unpack([row["symbols"]], np.uint32), _unpack([row["numbers"]], np.int64)
+        self.at, self.p = _unpack_places(row["open"]), _unpack([row["p"]], np.float32)
+        if depth == 0:  # as yet a probability depends on the symbol alone, and is given once for each
+            self.p = self.p[self.symbols[self.at]]
+        begins = self.symbols == START
+        self.text = np.cumsum(begins, dtype=np.int32)[self.at] - 1
         # The start of the text stands for all that is missing before it.
-        start, context = starts[text], np.zeros(len(at), dtype=np.uint64)
-        for back in range(1, depth + 1):
-            context = longer_context(context, symbols[np.maximum(at - back, start)])
-        task = (longer_context(context, symbols[np.maximum(at - depth - 1, start)]) % np.uint64(tasks)).astype(np.int64)
-        order = np.argsort(task, kind="stable")
-        rows = []
-        for number, own in zip(*_runs(task[order], order)):
-            older = [_pack(symbols[np.maximum(at[own] - back, start[own])]) for back in range(depth + 1, depth + more + 1)]
-            rows.append((
-                number, group["team"].iloc[0], _pack_places(at[own]), _pack(context[own]), _pack(symbols[at[own]]),
-                _pack(learn[text[own]]), _pack(p[own]), older,
-            ))
-        return pd.DataFrame(rows, columns=["task", "team", "at", "context", "symbol", "learn", "p", "older"])
-
-    def answered(rows: pd.DataFrame) -> pd.DataFrame:
-        context, symbol, learn, given = (
-            _unpack(rows[c], k) for c, k in (("context", np.uint64), ("symbol", np.int64), ("learn", np.bool_), ("p", np.float32))
+        self.start = np.flatnonzero(begins)[self.text]
+        bits = len(self.numbers).bit_length()
+        exact = bits * (longest + 1) <= 64
+        context = np.zeros(len(self.at), np.uint64)
+        for back in range(1, longest + 1):
+            before = self.symbols[np.maximum(self.at - back, self.start)]
+            context = context << np.uint64(bits) | before if exact else longer_context(context, before)
+        symbol = self.symbols[self.at]
+        _, self.first, self.pair = np.unique(
+            context << np.uint64(bits) | symbol if exact else context + symbol, return_index=True, return_inverse=True)
+
+    def before(self, back: int) -> np.ndarray:
+        """Per pair the number of the symbol ``back`` places before."""
+        return self.numbers[self.symbols[np.maximum(self.at[self.first] - back, self.start[self.first])]]
+
+
+ASKED = "task long, team long, place binary, context binary, symbol binary, n binary, p binary"
+ANSWERED = "from_team long, place binary, p binary, told binary"
+
+
+def _lengthen(state: DataFrame, positions: int, depth: int, more: int, min_count: int) -> DataFrame:
+    """``state`` after contexts of ``depth + 1`` to ``depth + more`` symbols."""
+    tasks = positions // TASK_POSITIONS + 1
+    asked_schema = _schema(ASKED).append(pa.field("older", pa.list_(pa.binary())))
+    answered_schema = _schema(ANSWERED)
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
+            block = _Block(row, depth, depth + more)
+            n = np.bincount(block.pair, _unpack([row["learn"]], np.bool_)[block.text]).astype(np.uint32)
+            context = np.zeros(len(n), np.uint64)
+            for back in range(1, depth + 1):
+                context = longer_context(context, block.before(back))
+            older = [block.before(back) for back in range(depth + 1, depth + more + 1)]
+            symbol, p = block.before(0), block.p[block.first]
+            task = (longer_context(context, older[0]) % np.uint64(tasks)).astype(np.int64)
+            order = np.argsort(task, kind="stable")
+            numbers, begin = np.unique(task[order], return_index=True)
+            for number, own in zip(numbers.tolist(), np.split(order, begin[1:])):
+                packed = [_pack_places(own), *(_pack(x[own]) for x in (context, symbol, n, p)), [_pack(x[own]) for x in older]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x], f.type) for x, f in zip([number, row["team"], *packed], asked_schema)], schema=asked_schema)
+
+    def answered(rows: pa.Table) -> pa.Table:
+        context, symbol, n, given = (
+            _unpack(rows[c].to_pylist(), k) for c, k in (("context", np.uint64), ("symbol", np.int64), ("n", np.uint32), ("p", np.float32))
         )
-        p, left = given.astype(np.float64), np.arange(len(given))
+        older = rows["older"].to_pylist()
+        p, left, told = given.astype(np.float64), np.arange(len(given)), np.zeros(len(given), np.uint8)
         for step in range(more):
-            context = longer_context(context, _unpack(rows["older"].str[step], np.int64)[left])
-            p[left], unsure = after_contexts(context, symbol[left], learn[left], p[left], min_count)
+            context = longer_context(context, _unpack([x[step] for x in older], np.int64)[left])
+            p[left], unsure, seen = after_contexts(context, symbol[left], n[left], p[left], min_count)
+            told[left] = COMMON * (seen >= min_count)
             left, context = left[unsure], context[unsure]
-        p, still = p.astype(np.float32), np.zeros(len(p), dtype=np.bool_)
-        still[left] = True
-        out, end = [], 0
-        for team, at in zip(rows["team"], rows["at"]):
-            at = _unpack_places(at)
-            own = slice(end, end := end + len(at))
-            told = still[own] | (p[own] != given[own])
-            out.append((team, _pack_places(at[told]), _pack(given[own][told]), _pack(p[own][told]), _pack(still[own][told])))
-        return pd.DataFrame(out, columns=["from_team", "at", "given", "p", "still"])
-
-    def updated(state: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        given, p, still = (_unpack(answers[c], k) for c, k in (("given", np.float32), ("p", np.float32), ("still", np.bool_)))
-        at = np.concatenate([np.empty(0, np.int64), *map(_unpack_places, answers["at"])])
-        starts, score = _unpack(state["starts"], np.int64), _unpack(state["score"], np.float64)
-        text = np.searchsorted(starts, at, side="right") - 1
-        score = score + np.bincount(text, np.log10(p.astype(np.float64) / given), minlength=len(score))
-        left = np.flatnonzero(still)
-        left = left[np.argsort(at[left])]
-        return pd.DataFrame({
-            "team": state["team"], "starts": state["starts"], "score": [_pack(score)],
-            "positions": len(left), "open": [_pack_places(at[left])], "p": [_pack(p[left])],
-        })
-
-    asks = groups.groupBy("team").cogroup(state.select(F.col("team").alias("own_team"), "open", "p").groupBy("own_team")).applyInPandas(
-        asked, "task long, team long, at binary, context binary, symbol binary, learn binary, p binary, older array<binary>"
-    )
-    answers = asks.groupBy("task").applyInPandas(answered, "from_team long, at binary, given binary, p binary, still binary")
-    return store(state.groupBy("team").cogroup(answers.groupBy("from_team")).applyInPandas(updated, state.schema))
+        told[left] |= STILL
+        p, out, end = p.astype(np.float32), [], 0
+        for team, place in zip(rows["team"].to_pylist(), rows["place"].to_pylist()):
+            place = _unpack_places(place)
+            own = slice(end, end := end + len(place))
+            new = (told[own] > 0) | (p[own] != given[own])
+            out.append((team, _pack_places(place[new]), _pack(p[own][new]), _pack(told[own][new])))
+        return pa.table(dict(zip(answered_schema.names, map(list, zip(*out)))), schema=answered_schema)
+
+    def updated(state: pa.Table, answers: pa.Table) -> pa.Table:
+        row = state.drop_columns(["ids"]).to_pylist()[0]
+        block = _Block(row, depth, depth + more)
+        p, told = block.p[block.first], np.zeros(len(block.first), np.uint8)
+        for answer in answers.to_pylist():
+            place = _unpack_places(answer["place"])
+            p[place], told[place] = _unpack([answer["p"]], np.float32), _unpack([answer["told"]], np.uint8)
+        p, told, score = p[block.pair], told[block.pair], _unpack([row["score"]], np.float64)
+        score += np.bincount(block.text, np.log10(p.astype(np.float64) / block.p), minlength=len(score))
+        rare = _unpack([row["rare"]], np.bool_)
+        # What follows a rare phrase ends a rarer one.
+        rare[1:] |= rare[:-1]
+        rare[block.symbols == START] = False
+        rare[block.at] = told & COMMON == 0
+        left = np.flatnonzero((told & STILL > 0) & ~rare[block.at - 1])
+        new = {
+            "score": _pack(score), "rare": _pack(rare), "open": _pack_places(block.at[left]), "p": _pack(p[left]), "positions": len(left),
+        }
+        for name, value in new.items():
+            at = state.schema.get_field_index(name)
+            state = state.set_column(at, state.schema.field(at), pa.array([value], state.schema.field(at).type))
+        return state
+
+    asks = state.mapInArrow(asked, ASKED + ", older array<binary>")
+    answers = asks.groupBy("task").applyInArrow(answered, ANSWERED)
+    return store(state.groupBy("team").cogroup(answers.groupBy("from_team")).applyInArrow(updated, state.schema))
 
 
-def _runs(keys: np.ndarray, values: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
-    """The distinct ``keys``, which are sorted, and the ``values`` of each."""
-    found, first = np.unique(keys, return_index=True)
-    return found.tolist(), np.split(values, first[1:]) if len(found) else []
+def _indexed(source: DataFrame) -> DataFrame:
+    """Blocks of texts: a row with the texts of each, as places in its list of words, and a row for every such word."""
+    id_type = source.schema["id"].dataType.simpleString()
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        team = TaskContext.get().partitionId() << 32
+        ids, learn, parts, held = [], [], [], 0
+        places: defaultdict[bytes, int] = defaultdict(count(2).__next__)
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            words, kinds = np.concatenate(parts), len(places)
+            n = np.bincount(words, np.repeat(learn, [len(x) for x in parts]), minlength=kinds + 2).astype(np.int64)
+            nothing = lambda column, size: pa.nulls(size, schema.field(column).type)
+            texts = [pa.array([x], t) for x, t in (
+                (_pack(np.array(learn, np.bool_)), pa.binary()), (_pack(words), pa.binary()))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([team]), pa.ListArray.from_arrays([0, sum(map(len, ids))], pa.concat_arrays(ids)).cast(schema.field("ids").type),
+                 *texts, *(nothing(c, 1) for c in ("place", "word", "n"))], schema=schema)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(kinds, team)), *(nothing(c, kinds) for c in ("ids", "learn", "words")),
+                 pa.array(np.arange(2, kinds + 2)), pa.array(list(places), pa.binary()), pa.array(n[2:])], schema=schema)
+
+        schema = None
+        for batch in batches:
+            schema = schema or pa.schema([
+                ("team", pa.int64()), ("ids", pa.list_(batch.schema.field("id").type)), ("learn", pa.binary()), ("words", pa.binary()),
+                ("place", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])
+            ids.append(batch.column("id"))
+            learn += batch.column("learn").to_pylist()
+            for text in batch.column("text"):
+                found = words_of(text.as_py())
+                text = np.empty(len(found) + 2, np.uint32)
+                text[0], text[-1] = 0, 1  # its start and its end
+                text[1:-1] = np.fromiter(map(places.__getitem__, found), np.uint32, len(found))
+                parts.append(text)
+                held += len(text)
+            if held > BLOCK_WORDS:
+                yield from rows()
+                team, ids, learn, parts, held = team + 1, [], [], [], 0
+                places = defaultdict(count(2).__next__)
+        if parts:
+            yield from rows()
+
+    columns = f"team long, ids array<{id_type}>, learn binary, words binary, place long, word binary, n long"
+    return store(source.mapInArrow(listed, columns).withColumn("row", F.monotonically_increasing_id()))
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", min_count: int = 10) -> DataFrame:
@@ -198,96 +273,72 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     spark = docs.sparkSession
     ship_package(spark)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    texts = source.where("learn")
-    vocabulary = store(_count_words(texts).withColumn("number", F.monotonically_increasing_id() + FIRST_WORD))
-    ends = texts.select("id").count()
-    sums = vocabulary.agg(F.sum("n"), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))).first()
+    rows = _indexed(source)
+    # The first row of a word numbers it.
+    whole = Window.partitionBy("word")
+    words = store(
+        rows.where("word is not null").withColumns({"count": F.sum("n").over(whole), "first": F.min("row").over(whole)})
+        .select(F.col("team").alias("word_team"), "place", "count", F.when(F.col("count") > 0, F.col("first") + FIRST_WORD).otherwise(0).alias("number"),
+                (F.col("row") == F.col("first")).alias("named"))
+    )
+    ends = source.where("learn").count()
+    sums = words.where("named and count > 0").agg(F.sum("count"), F.count(F.lit(1)), F.count(F.when(F.col("count") == 1, 1))).first()
     tokens, kinds, once = (sums[0] or 0) + ends, sums[1] + (ends > 0), sums[2]
     unseen = (once + 1) / (tokens + 2)  # the share of tokens that were new when they came
     seen = (1 - unseen) / max(tokens, 1)
-    id_type = source.schema["id"].dataType.simpleString()
-
-    def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Per group of texts its distinct words, and per text the places of its words among them."""
-        group = text_number = TaskContext.get().partitionId() << 32
-        places: dict[bytes, int] = {}
-        held = 0
-
-        def dictionary() -> pd.DataFrame:
-            return pd.DataFrame({"team": group, "word": list(places), "place": np.arange(len(places))})
+    packed = "learn symbols numbers n_tokens n_known base_score score rare open p".split()
+
+    def begun(texts: pa.Table, words: pa.Table) -> pa.Table:
+        """Symbols of a block's texts, and their scores by single words."""
+        places = _unpack(texts["words"].to_pylist(), np.uint32)
+        place, counted, number = (words[c].to_numpy() for c in ("place", "count", "number"))
+        numbers = np.union1d([0, END, START], number)
+        symbol_of, n = np.empty(len(place) + 2, np.uint32), np.zeros(len(numbers), np.int64)
+        symbol_of[:2], symbol_of[place] = (START, END), np.searchsorted(numbers, number)
+        n[symbol_of[place]], n[END] = counted, ends
+        symbols = symbol_of[places]
+        text = np.cumsum(symbols == START, dtype=np.int32) - 1
+
+        def added(values: np.ndarray) -> np.ndarray:
+            values = values.astype(np.float64)
+            values[START] = 0
+            return np.bincount(text, values[symbols])
 
-        for batch in batches:
-            rows = []
-            for doc, text, learn in zip(batch["id"], batch["text"], batch["learn"]):
-                words = np.array([places.setdefault(w, len(places)) for w in words_of(text)], dtype=np.uint32)
-                rows.append((group, text_number, doc, learn, words.tobytes()))
-                held, text_number = held + len(words) + 1, text_number + 1
-            yield pd.DataFrame(rows, columns=["team", "text_number", "id", "learn", "words"]).reindex(columns=columns)
-            if held > GROUP_WORDS:
-                yield dictionary().reindex(columns=columns)
-                places, held, group = {}, 0, text_number
-        if places:
-            yield dictionary().reindex(columns=columns)
-
-    columns = ["team", "text_number", "id", "learn", "words", "word", "place"]
-    rows = store(source.mapInPandas(
-        indexed, f"team long, text_number long, id {id_type}, learn boolean, words binary, word binary, place double"
-    ))
-    known = rows.where("word is not null").select("team", "word", F.col("place").cast("int").alias("place")).join(
-        vocabulary.withColumnRenamed("n", "count"), "word").select(F.col("team").alias("word_team"), "place", "count", "number")
-
-    def begun(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        """Symbols of texts and their scores by single words, some texts a row; ``team`` is the number of the first."""
-        texts = texts.sort_values("text_number")
-        lengths = texts["words"].str.len().to_numpy(dtype=np.int64) // 4
-        size = 1 + max(words["place"].max() if len(words) else 0, max((int(np.frombuffer(w, np.uint32).max()) for w in texts["words"] if w), default=0))
-        count, number = np.zeros((2, size), dtype=np.int64)
-        count[words["place"]], number[words["place"]] = words["count"], words["number"]
-        parts = _runs(np.cumsum(lengths + 2) // TASK_POSITIONS, np.arange(len(texts)))[1]
-        return pd.DataFrame([placed(texts.iloc[own], lengths[own], count, number) for own in parts])
-
-    def placed(texts: pd.DataFrame, lengths: np.ndarray, count: np.ndarray, number: np.ndarray) -> dict:
-        places = np.frombuffer(b"".join(texts["words"]), np.uint32)
-        # Every text is its start, its words and its end.
-        starts = np.concatenate([[0], np.cumsum(lengths + 2)[:-1]])
-        at = np.arange(len(places)) + 2 * np.repeat(np.arange(len(texts)), lengths) + 1
-        symbols = np.full(len(places) + 2 * len(texts), START)
-        n = np.zeros_like(symbols)
-        symbols[at], n[at] = number[places], count[places]
-        last = starts + lengths + 1
-        symbols[last], n[last] = END, ends
         p = np.where(n > 0, n * seen, unseen)
-        told = np.flatnonzero(symbols != START)
-        text = np.searchsorted(starts, told, side="right") - 1
-        added = lambda x: np.bincount(text, x[told], minlength=len(texts))
+        rare = (n < min_count)[symbols]
+        rare[symbols == START] = False
         # No context that ends with a rare word is frequent.
-        left = told[(n[told - 1] >= min_count) | (symbols[told - 1] == START)]
-        return {
-            "team": texts["text_number"].iloc[0], "symbols": _pack(symbols), "starts": _pack(starts),
-            "learn": _pack(texts["learn"].to_numpy(dtype=np.bool_)), "n_tokens": lengths + 1, "n_known": added(n > 0).astype(np.int64),
-            "base_score": added(np.log10((n + 1) / (tokens + kinds + 1))), "score": _pack(added(np.log10(p))),
-            "positions": len(left), "open": _pack_places(left), "p": _pack(p[left].astype(np.float32)),
-        }
+        left = 1 + np.flatnonzero((symbols[1:] != START) & ~rare[:-1])
+        values = [
+            symbols, numbers, added(n >= 0).astype(np.int64), added(n > 0).astype(np.int64),
+            added(np.log10((n + 1) / (tokens + kinds + 1))), added(np.log10(p)), rare,
+        ]
+        binary = [texts["learn"][0].as_py(), *map(_pack, values), _pack_places(left), _pack(p.astype(np.float32))]
+        return pa.table(
+            [texts["team"], texts["ids"], pa.array([len(left)]), *(pa.array([x], pa.binary()) for x in binary)],
+            names=["team", "ids", "positions", *packed])
 
-    groups = store(
-        rows.where("word is null").select("team", "text_number", "learn", "words").groupBy("team").cogroup(known.groupBy("word_team")).applyInPandas(
-            begun, "team long, symbols binary, starts binary, learn binary, n_tokens array<long>, n_known array<long>,"
-            " base_score array<double>, score binary, positions long, open binary, p binary")
+    id_type = source.schema["id"].dataType.simpleString()
+    state = store(
+        rows.where("word is null and words is not null").select("team", "ids", "learn", "words").groupBy("team").cogroup(words.groupBy("word_team"))
+        .applyInArrow(begun, f"team long, ids array<{id_type}>, positions long, " + ", ".join(f"{c} binary" for c in packed))
     )
-    state, depth, longest = groups.select("team", "starts", "score", "positions", "open", "p"), 0, int(math.log2(max(tokens, 1)))
+    discard(rows)
+    discard(words)
+    depth, longest = 0, int(math.log2(max(tokens, 1)))
     while depth < longest and (positions := state.agg(F.sum("positions")).first()[0]):
-        more = min(max(depth, 2), longest - depth)
-        longer = _lengthen(groups.select("team", "symbols", "starts", "learn"), state, positions, depth, more, min_count)
+        more = min(max(depth, 1), longest - depth)
+        longer = _lengthen(state, positions, depth, more, min_count)
         discard(state)
         state, depth = longer, depth + more
 
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"team": batch["team"], "scores": [_unpack([s], np.float64) for s in batch["score"]]})
-
-    scores = state.select("team", "score").mapInPandas(listed, "team long, scores array<double>")
-    told = groups.select("team", "n_tokens", "n_known", "base_score").join(scores, "team").select(
-        "team", F.posexplode(F.arrays_zip("n_tokens", "n_known", "base_score", F.col("scores").alias("score"))).alias("place", "of"))
-    told = told.select((F.col("team") + F.col("place")).alias("text_number"), "of")
-    return rows.where("word is null").select("text_number", "id").join(told, "text_number").select(
-        F.col("id").alias(id_col), "of.n_tokens", "of.n_known", F.lit(tokens).cast("long").alias("train_tokens"), "of.base_score", "of.score")
+            for i in range(len(batch)):
+                row = batch.slice(i, 1)
+                numbers = [_unpack(row[c].to_pylist(), k) for c, k in kinds_of.items()]
+                yield pa.RecordBatch.from_arrays([row["ids"].flatten(), *map(pa.array, numbers)], names=["id", *kinds_of])
+
+    kinds_of = {"n_tokens": np.int64, "n_known": np.int64, "base_score": np.float64, "score": np.float64}
+    told = state.select("ids", *kinds_of).mapInArrow(listed, f"id {id_type}, n_tokens long, n_known long, base_score double, score double")
+    return told.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -223,7 +223,7 @@ def test_scores_beat_word_frequencies_on_unseen_texts(spark, data_root):
 def test_next_symbols_sum_to_one():
     symbol = np.array([2] * 90 + [3] * 5 + [0] * 5 + [1])
     learn, shorter = np.arange(101) < 100, np.array([0.2, 0.4, 0.3, 0.1])[symbol]
-    p, _ = suffix_tree.after_contexts(np.ones(101, np.uint64), symbol, learn, shorter, min_count=10)
+    p, *_ = suffix_tree.after_contexts(np.ones(101, np.uint64), symbol, learn, shorter, min_count=10)
     after = dict(zip(symbol.tolist(), p.tolist()))
     assert abs(sum(after.values()) - 1) < 1e-9 and after[2] > 0.8
 
