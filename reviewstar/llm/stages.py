@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable
 from weakref import WeakKeyDictionary
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,6 +65,20 @@ def discard(stored: DataFrame) -> None:
     stored.sparkSession.sparkContext._jvm.System.gc()
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """``numbers`` compressed, with all their first bytes first, then the second ones, and so on."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    if not size:
+        return np.empty(0, kind)
+    planes = np.frombuffer(pa.decompress(packed[8:], size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def numbered(rows: DataFrame, out: str) -> DataFrame:
     """``rows`` with ``out``: where each row lies in its file, which tells apart rows with repeated or missing ids.
 

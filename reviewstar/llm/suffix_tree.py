@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewstar.llm.stages import discard, store
+from reviewstar.llm.stages import discard, pack, store, unpack
 from reviewstar.session import ship_package
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -77,25 +77,14 @@ def after_contexts(
     return p[pair], unsure[of][pair], n[pair]
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """``numbers`` compressed, with their first bytes together, then their second ones, and so on."""
-    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
-
-
 def _unpack(parts: Iterable[bytes], kind: type) -> np.ndarray:
     """The numbers of all ``parts``, one after the other."""
-    found = [np.empty(0, kind)]
-    for part in parts:
-        if size := int.from_bytes(part[:8], "little"):
-            planes = np.frombuffer(pa.decompress(part[8:], size, codec="zstd", asbytes=True), np.uint8)
-            found.append(np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel())
-    return np.concatenate(found)
+    return np.concatenate([np.empty(0, kind), *(unpack(part, kind) for part in parts)])
 
 
 def _pack_places(at: np.ndarray) -> bytes:
     """Rising places as their distances."""
-    return _pack(np.diff(at, prepend=0).astype(np.uint32))
+    return pack(np.diff(at, prepend=0).astype(np.uint32))
 
 
 def _unpack_places(packed: bytes) -> np.ndarray:
@@ -158,7 +147,7 @@ def _lengthen(state: DataFrame, positions: int, depth: int, more: int, min_count
             order = np.argsort(task, kind="stable")
             numbers, begin = np.unique(task[order], return_index=True)
             for number, own in zip(numbers.tolist(), np.split(order, begin[1:])):
-                packed = [_pack_places(own), *(_pack(x[own]) for x in (context, symbol, n, p)), [_pack(x[own]) for x in older]]
+                packed = [_pack_places(own), *(pack(x[own]) for x in (context, symbol, n, p)), [pack(x[own]) for x in older]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x], f.type) for x, f in zip([number, row["team"], *packed], asked_schema)], schema=asked_schema)
 
@@ -179,7 +168,7 @@ def _lengthen(state: DataFrame, positions: int, depth: int, more: int, min_count
             place = _unpack_places(place)
             own = slice(end, end := end + len(place))
             new = (told[own] > 0) | (p[own] != given[own])
-            out.append((team, _pack_places(place[new]), _pack(p[own][new]), _pack(told[own][new])))
+            out.append((team, _pack_places(place[new]), pack(p[own][new]), pack(told[own][new])))
         return pa.table(dict(zip(answered_schema.names, map(list, zip(*out)))), schema=answered_schema)
 
     def updated(state: pa.Table, answers: pa.Table) -> pa.Table:
@@ -198,7 +187,7 @@ def _lengthen(state: DataFrame, positions: int, depth: int, more: int, min_count
         rare[block.at] = told & COMMON == 0
         left = np.flatnonzero((told & STILL > 0) & ~rare[block.at - 1])
         new = {
-            "score": _pack(score), "rare": _pack(rare), "open": _pack_places(block.at[left]), "p": _pack(p[left]), "positions": len(left),
+            "score": pack(score), "rare": pack(rare), "open": _pack_places(block.at[left]), "p": pack(p[left]), "positions": len(left),
         }
         for name, value in new.items():
             at = state.schema.get_field_index(name)
@@ -224,7 +213,7 @@ def _indexed(source: DataFrame) -> DataFrame:
             n = np.bincount(words, np.repeat(learn, [len(x) for x in parts]), minlength=kinds + 2).astype(np.int64)
             nothing = lambda column, size: pa.nulls(size, schema.field(column).type)
             texts = [pa.array([x], t) for x, t in (
-                (_pack(np.array(learn, np.bool_)), pa.binary()), (_pack(words), pa.binary()))]
+                (pack(np.array(learn, np.bool_)), pa.binary()), (pack(words), pa.binary()))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([team]), pa.ListArray.from_arrays([0, sum(map(len, ids))], pa.concat_arrays(ids)).cast(schema.field("ids").type),
                  *texts, *(nothing(c, 1) for c in ("place", "word", "n"))], schema=schema)
@@ -278,9 +267,11 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     whole = Window.partitionBy("word")
     words = store(
         rows.where("word is not null").withColumns({"count": F.sum("n").over(whole), "first": F.min("row").over(whole)})
-        .select(F.col("team").alias("word_team"), "place", "count", F.when(F.col("count") > 0, F.col("first") + FIRST_WORD).otherwise(0).alias("number"),
-                (F.col("row") == F.col("first")).alias("named"))
+        .select(F.col("team").alias("word_team"), "place", "count", (F.col("first") + FIRST_WORD).alias("number"), (F.col("row") == F.col("first")).alias("named"))
     )
+    # The words with their text take the most room, and are not needed any more.
+    texts = store(rows.where("words is not null").select("team", "ids", "learn", "words"))
+    discard(rows)
     ends = source.where("learn").count()
     sums = words.where("named and count > 0").agg(F.sum("count"), F.count(F.lit(1)), F.count(F.when(F.col("count") == 1, 1))).first()
     tokens, kinds, once = (sums[0] or 0) + ends, sums[1] + (ends > 0), sums[2]
@@ -293,7 +284,8 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
         places = _unpack(texts["words"].to_pylist(), np.uint32)
         place, counted, number = (words[c].to_numpy() for c in ("place", "count", "number"))
         numbers = np.union1d([0, END, START], number)
-        symbol_of, n = np.empty(len(place) + 2, np.uint32), np.zeros(len(numbers), np.int64)
+        # Words without a number are not in the training texts.
+        symbol_of, n = np.zeros(int(places.max()) + 1, np.uint32), np.zeros(len(numbers), np.int64)
         symbol_of[:2], symbol_of[place] = (START, END), np.searchsorted(numbers, number)
         n[symbol_of[place]], n[END] = counted, ends
         symbols = symbol_of[places]
@@ -313,17 +305,17 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
             symbols, numbers, added(n >= 0).astype(np.int64), added(n > 0).astype(np.int64),
             added(np.log10((n + 1) / (tokens + kinds + 1))), added(np.log10(p)), rare,
         ]
-        binary = [texts["learn"][0].as_py(), *map(_pack, values), _pack_places(left), _pack(p.astype(np.float32))]
+        binary = [texts["learn"][0].as_py(), *map(pack, values), _pack_places(left), pack(p.astype(np.float32))]
         return pa.table(
             [texts["team"], texts["ids"], pa.array([len(left)]), *(pa.array([x], pa.binary()) for x in binary)],
             names=["team", "ids", "positions", *packed])
 
     id_type = source.schema["id"].dataType.simpleString()
     state = store(
-        rows.where("word is null and words is not null").select("team", "ids", "learn", "words").groupBy("team").cogroup(words.groupBy("word_team"))
+        texts.groupBy("team").cogroup(words.where("count > 0").select("word_team", "place", "count", "number").groupBy("word_team"))
         .applyInArrow(begun, f"team long, ids array<{id_type}>, positions long, " + ", ".join(f"{c} binary" for c in packed))
     )
-    discard(rows)
+    discard(texts)
     discard(words)
     depth, longest = 0, int(math.log2(max(tokens, 1)))
     while depth < longest and (positions := state.agg(F.sum("positions")).first()[0]):

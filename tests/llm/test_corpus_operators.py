@@ -306,3 +306,11 @@ def test_stages_tell_rows_with_repeated_and_missing_ids_apart(spark):
         assert Counter(kept) == Counter([(first, same), (1, other), (None, "seven winds"), (3, "12"), (3, "one more text")])
     kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.language(spark, table, "").collect()]
     assert Counter(kept) == Counter(r for r in rows if r[1] != "12")
+
+
+def test_scores_without_training_words(spark):
+    table = spark.createDataFrame([(None, None), (1, ""), (2**60 + 1, "one two")], "doc_id long, text string").repartition(3)
+    for learn, tokens_learnt in ((F.lit(False), 0), (F.col("doc_id") == 1, 1)):
+        found = {r["doc_id"]: r for r in suffix_tree.score_texts(table, learn).collect()}
+        assert {doc: r["n_tokens"] for doc, r in found.items()} == {None: 1, 1: 1, 2**60 + 1: 3}
+        assert all(r["train_tokens"] == tokens_learnt and r["n_known"] == tokens_learnt and r["score"] <= 0 for r in found.values())
