@@ -1,13 +1,13 @@
 """Incremental maintenance: daily batches merged into stored tables, resumable after a stop.
 
-Each merge writes a new version of the table under ``<store>/<name>/v=<n>``
-and only then records ``(version, last batch day)`` in the table's progress
-log. A restart reads the last recorded version and resumes with the first
-day after it; a batch at or before the recorded day is skipped, so
-reapplying it changes nothing. Because every merge is a full-outer combine
-of associative counters (min, max, sum, set union), merging a run of days in
-one step gives the same table as merging them one by one, which lets a
-catch-up run fold many pending days into a few Spark jobs.
+A merged table lies in two folders. ``<name>/changes`` says what each day's batch
+brought for each key, and ``<name>/table`` has the table itself, partitioned by a part
+of its key. A run writes the changes of its new days to a partition of their own, then
+rebuilds from the changes only those partitions of the table whose keys the days
+touch; all other files stay as they are. The last day is recorded at the end.
+Nothing is added to stored totals, and a run that starts from the same recorded day
+replaces the same partition of changes. So a batch that a stop left half merged, or
+that comes again, gives the same table.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from reviewstar.plans.staging import REVIEW_KEY
 from reviewstar.session import path_exists
 from reviewstar.tables import TableStore
 
-PROGRESS_SCHEMA = "version bigint, last_day date"
+PRODUCT_FIELDS = ["description", "title", "price", "im_url"]
+PRODUCT_PARTS = 64  # partitions of the product table; a stored table keeps the number it began with
 
 
 def batch_day(col: str = "created_at") -> Column:
@@ -30,111 +31,101 @@ def batch_day(col: str = "created_at") -> Column:
     return epoch_date(F.floor(F.unix_micros(col) / F.lit(1_000_000)))
 
 
-def _progress(store: TableStore, name: str):
-    path = store.path(f"{name}/_progress")
+def _last_day(store: TableStore, name: str):
+    path = store.path(f"{name}/progress")
     if not path_exists(store.spark, path):
-        return 0, None
-    rows = store.spark.read.schema(PROGRESS_SCHEMA).parquet(path).orderBy(F.col("version").desc()).take(1)
-    return (rows[0]["version"], rows[0]["last_day"]) if rows else (0, None)
-
-
-def _record(store: TableStore, name: str, version: int, last_day) -> None:
-    row = store.spark.createDataFrame([(version, last_day)], PROGRESS_SCHEMA)
-    row.write.mode("append").parquet(store.path(f"{name}/_progress"))
-
-
-def _read_version(store: TableStore, name: str, version: int) -> DataFrame | None:
-    if version == 0:
         return None
-    return store.spark.read.parquet(store.path(f"{name}/v={version}"))
+    return store.spark.read.schema("last_day date").parquet(path).agg(F.max("last_day")).first()[0]
 
 
 def apply_batches(
     store: TableStore,
     name: str,
     rows: DataFrame,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    max_steps: int = 1,
+    summarize: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Merge the pending daily batches of ``rows`` into table ``name`` and return the final table.
+    """Merge the pending daily batches of ``rows`` into table ``name`` and return the whole table.
 
-    ``rows`` carries a ``batch_day`` column. Pending days (after the recorded
-    last day) are applied in day order in at most ``max_steps`` merges of
-    consecutive days. Each step writes a new version and then records it. The
-    list of pending days (one date each) is the only thing brought to the
-    driver.
+    ``rows`` carries a ``batch_day`` column; days up to the last recorded one are
+    skipped. ``summarize`` gives each day's changes by key, with ``batch_day`` and the
+    ``part`` of the table that holds the key; ``combine`` turns the changes of all
+    days into table rows. A run after a long pause takes no more Spark jobs than
+    one for a single day. Rows without an arrival day are merged anew on every run.
     """
-    version, last_day = _progress(store, name)
-    pending = rows if last_day is None else rows.where(F.col("batch_day") > F.lit(last_day))
-    days = [r[0] for r in pending.select("batch_day").distinct().orderBy("batch_day").collect()]
-    state = _read_version(store, name, version)
-    step = max(-(-len(days) // max(max_steps, 1)), 1)
-    for start in range(0, len(days), step):
-        chunk = days[start:start + step]
-        batch = pending.where(F.col("batch_day").between(chunk[0], chunk[-1]))
-        merged = merge(state, batch)
-        version += 1
-        merged.write.mode("overwrite").parquet(store.path(f"{name}/v={version}"))
-        _record(store, name, version, chunk[-1])
-        state = _read_version(store, name, version)
-    if state is None:
-        state = merge(None, rows.limit(0))
-    return state
-
-
-def merge_review_counters(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Combine a batch of review lines into ``(key, first_seen, last_seen, deliveries)`` counters."""
-    fresh = batch.groupBy(*REVIEW_KEY).agg(
+    last_day = _last_day(store, name)
+    is_pending = F.lit(True) if last_day is None else F.col("batch_day").isNull() | (F.col("batch_day") > F.lit(last_day))
+    pending = rows.where(is_pending)
+    newest, waiting = pending.agg(F.max("batch_day"), F.count(F.lit(1))).first()
+    if not waiting and last_day is not None:
+        return store.read_partitions(f"{name}/table", combine(summarize(pending)).schema).drop("part")
+    since = F.when(F.col("batch_day").isNull(), "undated").otherwise(F.lit(f"after {last_day or 'nothing'}"))
+    changes = store.replace_partitions(summarize(pending).withColumn("since", since), f"{name}/changes", "since")
+    touched = [r[0] for r in changes.where(is_pending).select("part").distinct().collect()]
+    table = store.replace_partitions(combine(changes.where(F.col("part").isin(touched))), f"{name}/table", "part")
+    if newest is not None:
+        store.spark.createDataFrame([(newest,)], "last_day date").write.mode("append").parquet(store.path(f"{name}/progress"))
+    return table.drop("part")
+
+
+def _review_changes(batch: DataFrame) -> DataFrame:
+    """Per day and review its first and last arrival and its deliveries; a review's part is its month."""
+    day = epoch_date("unixReviewTime")
+    return batch.groupBy("batch_day", *REVIEW_KEY).agg(
         F.min("created_at").alias("first_seen"),
         F.max("created_at").alias("last_seen"),
         F.count(F.lit(1)).alias("deliveries"),
-    )
-    if state is None:
-        return fresh
-    # Union then re-aggregate: NULL key parts group together, as the key demands.
-    return state.unionByName(fresh).groupBy(*REVIEW_KEY).agg(
+    ).withColumn("part", F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)))
+
+
+def _review_counters(changes: DataFrame) -> DataFrame:
+    """One row per review over all days; NULL key parts group together."""
+    return changes.groupBy(*REVIEW_KEY, "part").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        F.sum("deliveries").cast("bigint").alias("deliveries"),
-    )
+        F.sum("deliveries").alias("deliveries"),
+    ).select(*REVIEW_KEY, "first_seen", "last_seen", "deliveries", "part")
 
 
-def merge_review_batches(review_lines: DataFrame, store: TableStore, max_steps: int = 1) -> DataFrame:
-    """Staged review counters kept current by merging daily arrival batches."""
-    rows = review_lines.select(*REVIEW_KEY, "created_at").withColumn("batch_day", batch_day())
-    return apply_batches(store, "staged_reviews", rows, merge_review_counters, max_steps)
+def merge_review_batches(review_lines: DataFrame, store: TableStore) -> DataFrame:
+    """Staged review counters kept current by merging daily arrival batches.
 
-
-PRODUCT_FIELDS = ["description", "title", "price", "im_url"]
+    The table is partitioned by the month of the review, so a day's batch, mostly
+    recent reviews, leaves the partitions of earlier months alone.
+    """
+    rows = review_lines.select(*REVIEW_KEY, "created_at").withColumn("batch_day", batch_day())
+    return apply_batches(store, "staged_reviews", rows, _review_changes, _review_counters)
 
 
-def merge_product_versions(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Fold product lines into one row per (asin, line digest) holding that line's latest arrival.
+def _product_changes(batch: DataFrame) -> DataFrame:
+    """Per day each distinct metadata line with its latest arrival; a product's part is its hash.
 
-    Keeping one row per distinct line (rather than a list per product) lets
-    the merge aggregate map-side however many lines a product has, and a
-    repeated line never counts twice however often its batch is applied.
+    One row per line (rather than a list per product) lets Spark aggregate before the
+    shuffle however many lines a product has.
     """
     latest = F.max(F.struct("created_at", "json_string", *PRODUCT_FIELDS)).alias("line")
-    fresh = batch.groupBy("asin", F.md5("json_string").alias("digest")).agg(latest)
-    if state is not None:
-        fresh = state.unionByName(fresh).groupBy("asin", "digest").agg(F.max("line").alias("line"))
-    return fresh
+    return batch.groupBy("batch_day", "asin", F.md5("json_string").alias("digest")).agg(latest).withColumn(
+        "part", F.pmod(F.xxhash64("asin"), F.lit(PRODUCT_PARTS)).cast("int"))
 
 
-def upsert_dim_product(records: DataFrame, store: TableStore, max_steps: int = 1) -> DataFrame:
+def _products(changes: DataFrame) -> DataFrame:
+    """One row per product: its latest line, and how many distinct lines it had."""
+    lines = changes.groupBy("part", "asin", "digest").agg(F.max("line").alias("line"))
+    return lines.groupBy("part", "asin").agg(F.max("line").alias("best"), F.count(F.lit(1)).alias("versions")).select(
+        "asin", *[F.col(f"best.{c}").alias(c) for c in PRODUCT_FIELDS],
+        F.col("best.created_at").alias("updated_at"), "versions", "part",
+    )
+
+
+def upsert_dim_product(records: DataFrame, store: TableStore) -> DataFrame:
     """The product dimension kept current from daily batches of parsed metadata lines.
 
     The winning line per asin is the latest (created_at, json_string); versions
-    counts the distinct lines seen for the asin. The table is stored as ``dim_product``.
+    counts the distinct lines seen for the asin. Only partitions with products of
+    the pending days are written again.
     """
     rows = records.select("asin", "created_at", "json_string", *PRODUCT_FIELDS).withColumn("batch_day", batch_day())
-    lines = apply_batches(store, "product_lines", rows, merge_product_versions, max_steps)
-    table = lines.groupBy("asin").agg(F.max("line").alias("best"), F.count(F.lit(1)).alias("versions"))
-    return store.write(table.select(
-        "asin", *[F.col(f"best.{c}").alias(c) for c in PRODUCT_FIELDS],
-        F.col("best.created_at").alias("updated_at"), "versions",
-    ), "dim_product")
+    return apply_batches(store, "dim_product", rows, _product_changes, _products)
 
 
 HISTORY_BUCKET_MICROS = 3_600_000_000  # one hour of arrival time

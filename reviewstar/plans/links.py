@@ -49,7 +49,8 @@ def two_hop_after_viewing(records: DataFrame) -> DataFrame:
     )
     second = e.select(F.col("a").alias("b"), F.col("b").alias("target"))
     paths = e.join(second, "b").where(F.col("target") != F.col("a"))
-    counted = paths.groupBy(F.col("a").alias("asin"), "target").agg(F.count_distinct("b").alias("via_count"))
+    # Edges are distinct, so each path has a middle of its own.
+    counted = paths.groupBy(F.col("a").alias("asin"), "target").agg(F.count(F.lit(1)).alias("via_count"))
     direct = e.select(F.col("a").alias("asin"), F.col("b").alias("target"))
     return counted.join(direct, ["asin", "target"], "left_anti")
 

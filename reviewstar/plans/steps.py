@@ -19,6 +19,7 @@ from reviewstar.functions.time import epoch_date, review_instant, year_month
 from reviewstar.operators.ranking import with_position
 from reviewstar.plans import marts, warehouse
 from reviewstar.plans.staging import REVIEW_KEY, category_occurrences
+from reviewstar.tables import TableStore
 
 # ---------------------------------------------------------------- reviews side
 
@@ -51,10 +52,17 @@ def review_keys(staged: DataFrame) -> DataFrame:
     return staged.select(surrogate_key(*REVIEW_KEY).alias("review_id"), *REVIEW_KEY)
 
 
-def bridged_product_months(staged: DataFrame, records: DataFrame) -> DataFrame:
-    """Product-month ratings fanned out to the product's categories through the bridge (by key)."""
+def bridged_product_months(staged: DataFrame, records: DataFrame, store: TableStore | None = None) -> DataFrame:
+    """Product-month ratings fanned out to the product's categories through the bridge (by key).
+
+    With a ``store`` both sides are kept as tables bucketed by product, which this
+    and every later join of theirs merges bucket by bucket, without a shuffle.
+    """
     bridge = warehouse.fact_product_category(records)
     pm = marts.product_month_ratings(staged)
+    if store:
+        pm = store.write_bucketed(pm, "product_months_by_product", "asin")
+        bridge = store.write_bucketed(bridge, "categories_by_product", "product_asin").hint("merge")
     return pm.join(bridge, pm["asin"] == bridge["product_asin"]).drop("product_asin")
 
 

@@ -426,13 +426,13 @@ def frequent_link_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_review_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged review counters merged from daily arrival batches, resuming where the last run stopped."""
     store = TableStore.for_source(spark, "merge_review_batches", data_dir)
-    return incremental.merge_review_batches(review_lines(spark, data_dir), store, max_steps=4)
+    return incremental.merge_review_batches(review_lines(spark, data_dir), store)
 
 
 def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension upserted from daily batches of metadata lines."""
     store = TableStore.for_source(spark, "upsert_dim_product", data_dir)
-    return incremental.upsert_dim_product(records_of(spark, data_dir), store, max_steps=4)
+    return incremental.upsert_dim_product(records_of(spark, data_dir), store)
 
 
 def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,7 +525,8 @@ def bridge_by_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bridged_product_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-month ratings joined to the product-category bridge."""
-    return steps.bridged_product_months(_reviews(spark, data_dir), records_of(spark, data_dir))
+    store = TableStore.for_job(spark, "bridged_product_months")
+    return steps.bridged_product_months(_reviews(spark, data_dir), records_of(spark, data_dir), store)
 
 
 def decoded_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewstar.session import output_root
 
@@ -55,6 +57,31 @@ class TableStore:
         out.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
+    def replace_partitions(self, df: DataFrame, name: str, by: str) -> DataFrame:
+        """Replace those partitions of table ``name`` that ``df`` has rows for, and return the whole table.
+
+        Rows of one partition meet before they are written, so that it has few files;
+        Spark splits large ones over several tasks.
+        """
+        df.hint("rebalance", F.col(by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(
+            self.path(name))
+        return self.read_partitions(name, df.schema)
+
+    def read_partitions(self, name: str, schema: StructType) -> DataFrame:
+        """Table ``name`` with the columns of ``schema``; a table without any partition has no rows."""
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+
+    def write_bucketed(self, df: DataFrame, name: str, by: str, dataset: str = DATASET) -> DataFrame:
+        """Replace the catalog table ``dataset.name`` whole, bucketed and sorted by ``by``.
+
+        Tables bucketed by their join keys in one session are joined without a shuffle.
+        """
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{dataset}`")
+        df.repartition(buckets, by).write.mode("overwrite").option("path", self.path(name)).bucketBy(buckets, by).sortBy(by).saveAsTable(
+            f"`{dataset}`.`{name}`")
+        return self.spark.table(f"`{dataset}`.`{name}`")
+
     def write_checked(self, df: DataFrame, name: str) -> DataFrame:
         """Replace table ``name`` only if ``df`` computes without error.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,20 +55,54 @@ def test_merge_review_batches_resumes_and_ignores_replays(spark, reviews):
     days = reviews.select(incremental.batch_day().alias("d")).distinct().orderBy("d").collect()
     # A run that stops after the first two days ...
     first_two = reviews.where(incremental.batch_day() <= F.lit(days[1]["d"]))
-    incremental.merge_review_batches(first_two, store, max_steps=2)
-    # ... then a restart over everything, one day per step, then a rerun.
-    resumed = incremental.merge_review_batches(reviews, store, max_steps=10)
+    incremental.merge_review_batches(first_two, store)
+    # ... then a restart over everything, then a rerun.
+    resumed = incremental.merge_review_batches(reviews, store)
     got = {tuple(r[:4]): tuple(r[4:]) for r in resumed.collect()}
     assert got == want
-    again = incremental.merge_review_batches(reviews, store, max_steps=3)
+    again = incremental.merge_review_batches(reviews, store)
     assert {tuple(r[:4]): tuple(r[4:]) for r in again.collect()} == want
 
 
+def _partition_files(store, name):
+    return {f.parent.name: f.name for f in Path(store.path(f"{name}/table")).glob("part=*/*.parquet")}
+
+
+def test_merge_rewrites_only_touched_months_and_survives_a_stop(spark, reviews):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="merge-"))
+    third = dt.date(2014, 3, 3)
+    incremental.merge_review_batches(reviews.where(incremental.batch_day() <= F.lit(third)), store)
+    before = _partition_files(store, "staged_reviews")
+    assert set(before) == {"part=201202", "part=201403", "part=0"}
+
+    def stopped(changes):
+        raise RuntimeError("stopped between the day's changes and the table")
+
+    rows = reviews.select(*KEY, "created_at").withColumn("batch_day", incremental.batch_day())
+    with pytest.raises(RuntimeError):
+        incremental.apply_batches(store, "staged_reviews", rows, incremental._review_changes, stopped)
+    resumed = incremental.merge_review_batches(reviews, store)
+    assert {tuple(r[:4]): tuple(r[4:]) for r in resumed.collect()} == _expected_counters(reviews)
+    after = _partition_files(store, "staged_reviews")
+    # The last two days bring no review of 2012.
+    assert after["part=201202"] == before["part=201202"]
+    assert after["part=201403"] != before["part=201403"]
+
+
+def test_merge_of_an_empty_table_and_of_rows_without_arrival(spark, reviews):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="merge-"))
+    assert incremental.merge_review_batches(reviews.limit(0), store).count() == 0
+    undated = reviews.withColumn("created_at", F.when(F.col("asin") != "P1", F.col("created_at")))
+    for _ in range(2):
+        got = incremental.merge_review_batches(undated, store)
+        assert {tuple(r[:4]): tuple(r[4:]) for r in got.collect()} == _expected_counters(undated)
+
+
 def test_upsert_dim_product_matches_dimension(spark, data_root):
     d = f"{data_root}/odd"
     records = q.records_of(spark, d)
     store = TableStore(spark, tempfile.mkdtemp(prefix="upsert-"))
-    table = incremental.upsert_dim_product(records, store, max_steps=5)
+    table = incremental.upsert_dim_product(records, store)
     dim = {r.asin: tuple(r) for r in q.dim_product(spark, d).collect()}
     got = {r.asin: tuple(r[:5]) for r in table.collect()}
     assert got == dim

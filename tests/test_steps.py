@@ -7,6 +7,7 @@ import collections
 from pyspark.sql import functions as F
 
 from reviewstar import queries as q
+from reviewstar.plans import steps
 
 
 def test_steps_compose_into_the_marts(spark, data_root):
@@ -32,6 +33,16 @@ def test_steps_compose_into_the_marts(spark, data_root):
     assert decoded == mart
 
 
+def test_bridge_join_reads_bucketed_tables_without_a_shuffle(spark, data_root):
+    d = f"{data_root}/odd"
+    joined = q.bridged_product_months(spark, d)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    want = steps.bridged_product_months(q.stg_reviews(spark, d), q.records_of(spark, d))
+    assert joined.columns == want.columns
+    assert collections.Counter(map(tuple, joined.collect())) == collections.Counter(map(tuple, want.collect()))
+
+
 def test_column_rules(spark, data_root):
     d = f"{data_root}/odd"
     cal = q.review_calendar(spark, d).collect()
