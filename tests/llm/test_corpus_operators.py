@@ -12,12 +12,13 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from reviewstar.llm import exact_dedup, jobs, packing, simhash, suffix_tree, token_counts, token_files, tokens, vectors, warc
+from reviewstar.llm import exact_dedup, jobs, packing, pages, simhash, suffix_tree, token_counts, token_files, tokens, vectors, warc
 from reviewstar.llm.language_id import UNKNOWN, identify, train
 from reviewstar.llm.mixing import mix
 
@@ -314,3 +315,18 @@ def test_scores_without_training_words(spark):
         found = {r["doc_id"]: r for r in suffix_tree.score_texts(table, learn).collect()}
         assert {doc: r["n_tokens"] for doc, r in found.items()} == {None: 1, 1: 1, 2**60 + 1: 3}
         assert all(r["train_tokens"] == tokens_learnt and r["n_known"] == tokens_learnt and r["score"] <= 0 for r in found.values())
+
+
+def test_page_joins_send_no_packed_rows(spark):
+    """Pages stay in files, so what a join of many page pairs shuffles does not grow with the pages."""
+    rows = spark.range(400).select(F.col("id").alias("code"))
+    packed = pages.to_pages(rows, ["code"], 20, lambda group: (b"", np.sort(group["code"].to_numpy()).tobytes()))
+    assert packed.count() == 20 and "binary" not in {kind for name, kind in packed.dtypes if name != "summary"}
+    pairs = np.array([(i, j) for i in range(20) for j in range(i, 20)])
+
+    def compare(left: bytes, right: bytes, same: bool) -> pd.DataFrame:
+        a, b = np.frombuffer(left, np.int64), np.frombuffer(right, np.int64)
+        return pd.DataFrame({"a": [a[0]], "b": [b[-1]], "same": [same]})
+
+    found = pages.join_pages(packed, pairs, compare, "a long, b long, same boolean").collect()
+    assert sorted(tuple(r) for r in found) == [(20 * i, 20 * j + 19, i == j) for i, j in pairs.tolist()]
