@@ -7,7 +7,9 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from reviewstar import pipeline
 from reviewstar.sources import archives
+from reviewstar.tables import TableStore
 
 FILES = 60
 
@@ -31,3 +33,22 @@ def test_archives_share_tasks(spark, small, most):
     large = small.select("path", F.lit(archives.TASK_BYTES).alias("length"))
     assert archives.spread_files(large).rdd.getNumPartitions() == FILES
     assert archives.spread_files(small.select("path")).rdd.getNumPartitions() == FILES
+
+
+@pytest.fixture(scope="module")
+def landed(small, scratch) -> str:
+    root = f"{scratch}/file-tasks"
+    archives.write_files(small, root).count()
+    return root
+
+
+def parts(table) -> int:
+    """Number of files that a stored table with small tasks consists of."""
+    return table.select(F.input_file_name()).distinct().count()
+
+
+def test_ingest_shares_tasks(spark, small, landed, scratch, most):
+    listed = small.select(F.concat(F.lit("http://"), F.substring("path", 9, 99)).alias("url"), F.length("content").cast("long").alias("size_bytes"))
+    # Their lines are made up and no reviews, so they count as metadata.
+    loaded = pipeline.ingest(spark, listed, landed, TableStore(spark, f"{scratch}/file-tasks-ingest"))
+    assert loaded.count() == 2 * FILES and parts(loaded) <= most
