@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewstar import pipeline
-from reviewstar.sources import archives
+from reviewstar.sources import archives, files, manifest
 from reviewstar.tables import TableStore
 
 FILES = 60
@@ -52,3 +52,8 @@ def test_ingest_shares_tasks(spark, small, landed, scratch, most):
     # Their lines are made up and no reviews, so they count as metadata.
     loaded = pipeline.ingest(spark, listed, landed, TableStore(spark, f"{scratch}/file-tasks-ingest"))
     assert loaded.count() == 2 * FILES and parts(loaded) <= most
+
+
+def test_export_shares_tasks(spark, landed, scratch, most):
+    copies = files.export_by_base_name(spark, landed, "landing", f"{scratch}/file-tasks-export")
+    assert copies.count() == FILES and parts(copies) <= most
