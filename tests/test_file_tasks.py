@@ -57,3 +57,8 @@ def test_ingest_shares_tasks(spark, small, landed, scratch, most):
 def test_export_shares_tasks(spark, landed, scratch, most):
     copies = files.export_by_base_name(spark, landed, "landing", f"{scratch}/file-tasks-export")
     assert copies.count() == FILES and parts(copies) <= most
+
+
+def test_digests_share_tasks(spark, landed, most):
+    digests = manifest.file_digests(files.list_files(spark, landed, "landing"))
+    assert digests.rdd.getNumPartitions() <= most and digests.count() == FILES
