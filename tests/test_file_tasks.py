@@ -59,6 +59,13 @@ def test_export_shares_tasks(spark, landed, scratch, most):
     assert copies.count() == FILES and parts(copies) <= most
 
 
+def test_fetching_shares_tasks(small, landed, scratch, most):
+    listed = small.select(F.concat(F.lit(f"file://{landed}/"), "path").alias("url"), F.col("path").alias("landing_path"), F.length("content").alias("expected_bytes"))
+    fetched = manifest.fetch(listed, f"{scratch}/file-tasks-fetch")
+    assert fetched.rdd.getNumPartitions() <= most
+    assert fetched.where("status = 'ok'").count() == FILES
+
+
 def test_digests_share_tasks(spark, landed, most):
     digests = manifest.file_digests(files.list_files(spark, landed, "landing"))
     assert digests.rdd.getNumPartitions() <= most and digests.count() == FILES
