@@ -193,6 +193,15 @@ def test_pieces_encode_like_the_library(library):
     ]
 
 
+def test_plain_words_skip_the_whole_way_of_the_library(library, monkeypatch):
+    encoder, sent = tokens.PieceEncoder(tokens.tokenizer_json()), []
+    whole_way = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: sent.extend(texts) or whole_way(texts))
+    texts = ["Größe naïve words, words", "many  words.\nél \u00ad x²"]
+    assert [a.tolist() for a in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert set(sent) == {",", "  words", ".", "\nél", " \u00ad", " x²"}
+
+
 def test_token_files_round_trip(docs, rows, library):
     index = token_files.write_sequences(docs.where("doc_id is not null"), tokens.tokenizer_json(), length=16)
     start = 0
