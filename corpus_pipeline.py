@@ -27,9 +27,26 @@ from reviewstar.tables import read_table
 ROW = "__row"
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    """``rows`` with the part of a file their number names (``__file``, ``__part``) and their place there."""
+    index = F.substring_index(ROW, ":", -1)
+    return rows.withColumns({
+        "__file": F.expr(f"left({ROW}, length({ROW}) - length(substring_index({ROW}, ':', -1)))"),
+        "__part": F.bitmap_bucket_number(index.cast("long")), "__place": F.bitmap_bit_position(index.cast("long")),
+    })
+
+
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``rows`` without the numbers in ``dropped``; only numbers travel when few are dropped."""
-    return rows.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
+    """``rows`` without the numbers in ``dropped``.
+
+    These are stored as one bitmap for every 32,768 rows of a file, which are small
+    enough to be sent to the texts, so that the texts stay where they are.
+    """
+    gone = store(_placed(dropped.select(ROW)).groupBy("__file", "__part").agg(F.bitmap_construct_agg("__place").alias("__gone")))
+    byte = F.conv(F.hex(F.expr("substring(__gone, cast(__place div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    bit = F.expr("cast(shiftleft(1, cast(__place % 8 as int)) as int)")
+    left = _placed(rows).join(gone, ["__file", "__part"], "left").where(F.col("__gone").isNull() | (byte.bitwiseAND(bit) == 0))
+    return left.select(*[c for c in rows.columns if c != ROW])
 
 
 def _one_of_each(rows: DataFrame, groups: DataFrame, choose: Callable[[Column, Column], Column]) -> DataFrame:

@@ -21,6 +21,7 @@ import corpus_pipeline
 from reviewstar.llm import exact_dedup, jobs, packing, pages, simhash, suffix_tree, token_counts, token_files, tokens, vectors, warc
 from reviewstar.llm.language_id import UNKNOWN, identify, train
 from reviewstar.llm.mixing import mix
+from reviewstar.llm.stages import numbered, store
 
 DOCS = "doc_id long, text string, lang string, source string, kept string, length long"
 
@@ -318,6 +319,19 @@ def test_stages_tell_rows_with_repeated_and_missing_ids_apart(spark):
     assert Counter(kept) == Counter(r for r in rows if r[1] != "12")
 
 
+def test_stages_drop_rows_without_shuffling_texts(spark):
+    rows = numbered(store(spark.range(40_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))), corpus_pipeline.ROW)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        left = corpus_pipeline._without(rows, rows.where("doc_id % 3 = 0"))
+        assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+        assert left.columns == ["doc_id", "text"]
+        assert {r["doc_id"] for r in left.select("doc_id").collect()} == {i for i in range(40_000) if i % 3}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_scores_without_training_words(spark):
     table = spark.createDataFrame([(None, None), (1, ""), (2**60 + 1, "one two")], "doc_id long, text string").repartition(3)
     for learn, tokens_learnt in ((F.lit(False), 0), (F.col("doc_id") == 1, 1)):
