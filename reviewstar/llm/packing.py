@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewstar.llm.stages import running_start, store
-from reviewstar.llm.tokens import encoder
+from reviewstar.llm.tokens import PieceEncoder
 from reviewstar.session import ship_package
 
 
@@ -73,13 +73,13 @@ def token_pieces(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    content = spark.sparkContext.broadcast(tokenizer)
+    encoder = spark.sparkContext.broadcast(PieceEncoder(tokenizer))
     end = np.array([end_id], dtype="<u4")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch["id"], encoder(content.value).encode([t or "" for t in batch["text"]])):
+            for doc, ids in zip(batch["id"], encoder.value.encode([t or "" for t in batch["text"]])):
                 ids = np.concatenate([ids, end])
                 stops = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, stop in enumerate(stops):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewstar.llm.stages import store
-from reviewstar.llm.tokens import encoder
+from reviewstar.llm.tokens import PieceEncoder
 from reviewstar.session import output_root, ship_package
 from reviewstar.sources.archives import arrow_uri
 
@@ -110,7 +110,7 @@ def write_sequences(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    content = spark.sparkContext.broadcast(tokenizer)
+    encoder = spark.sparkContext.broadcast(PieceEncoder(tokenizer))
     target = (folder or f"{output_root(spark)}/token-sequences-{uuid.uuid4().hex}").rstrip("/")
     dtype = np.uint32 if wide_ids else np.uint16
     end = np.array([end_id], dtype="<u4")
@@ -126,7 +126,7 @@ def write_sequences(
                 sink = filesystem.open_output_stream(f"{base}/{name}")
                 out = SequenceWriter(sink, length, dtype)
             rows = []
-            for doc, ids in zip(batch["id"], encoder(content.value).encode([t or "" for t in batch["text"]])):
+            for doc, ids in zip(batch["id"], encoder.value.encode([t or "" for t in batch["text"]])):
                 ids = np.concatenate([ids, end])
                 rows.append((doc, part, f"{target}/{name}", out.append(ids), len(ids)))
             yield pd.DataFrame(rows, columns=["id", "part", "file", "at", "n_tokens"])

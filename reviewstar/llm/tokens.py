@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,14 +43,20 @@ class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering the pieces it has seen.
 
     The memory is bounded: after ``max_pieces`` distinct pieces it starts afresh.
+    Broadcast an encoder to use it in tasks: a worker then has one for all its
+    tasks, and Spark drops it there when the worker turns to another job.
     """
 
-    def __init__(self, tokenizer_json: str, max_pieces: int = 1_200_000):
+    def __init__(self, tokenizer_json: str, max_pieces: int = 600_000):
+        self.content = tokenizer_json
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.max_pieces = max_pieces
         self.seen: dict[str, bytes] = {}
 
+    def __reduce__(self) -> tuple:
+        return _worker_encoder, (self.content, self.max_pieces)
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -104,8 +109,7 @@ def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -
         return f.read()
 
 
-@lru_cache(maxsize=2)
-def encoder(content: str) -> PieceEncoder:
-    """One encoder per worker process and vocabulary, on one thread: Spark gives a task one core."""
+def _worker_encoder(content: str, max_pieces: int) -> PieceEncoder:
+    """An encoder on one thread: Spark gives a task one core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return PieceEncoder(content)
+    return PieceEncoder(content, max_pieces)

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import math
 import random
@@ -203,6 +204,15 @@ def test_plain_words_skip_the_whole_way_of_the_library(library, monkeypatch):
     assert set(sent) == {",", "  words", ".", "\nél", " \u00ad", " x²"}
 
 
+def test_workers_keep_no_encoder_for_other_jobs(spark, docs):
+    packing.token_pieces(docs.repartition(8), tokens.tokenizer_json()).collect()
+
+    def kept(batches):
+        yield pd.DataFrame({"n": [sum(type(x).__name__ == "PieceEncoder" for x in gc.get_objects())]})
+
+    assert [r["n"] for r in spark.range(8).repartition(8).mapInPandas(kept, "n long").collect()] == [0] * 8
+
+
 def test_token_files_round_trip(docs, rows, library):
     index = token_files.write_sequences(docs.where("doc_id is not null"), tokens.tokenizer_json(), length=16)
     start = 0
