@@ -217,6 +217,10 @@ def collocations(
     rows = _occurrences(docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text")))
     sizes = store(rows.where("place is not null").groupBy("lang").agg(F.sum("n").alias("n")))
     frequent = _frequent_words(rows, min_count)
+    # The words with their text take the most room, and are not needed any more.
+    blocks = store(rows.where("occurrences is not null").select("block", "occurrences"))
+    discard(rows)
+    rows = blocks
     known = frequent.where("named").select(
         "number", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"),
     )

@@ -9,8 +9,10 @@ import gc
 import hashlib
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -213,6 +215,20 @@ def test_workers_keep_no_encoder_for_other_jobs(spark, docs):
     assert [r["n"] for r in spark.range(8).repartition(8).mapInPandas(kept, "n long").collect()] == [0] * 8
 
 
+def test_stored_rows_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    store(spark.range(1000).repartition(8, "id"))
+    for _ in range(50):  # they are deleted in the background
+        if not (left := shuffle_files() - before):
+            break
+        time.sleep(0.1)
+    assert not left
+
+
 def test_token_files_round_trip(docs, rows, library):
     index = token_files.write_sequences(docs.where("doc_id is not null"), tokens.tokenizer_json(), length=16)
     start = 0
