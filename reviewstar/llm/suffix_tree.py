@@ -34,7 +34,7 @@ from reviewstar.session import ship_package
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 END, START, FIRST_WORD = 1, 2, 3  # 0 stands for all words that are not in the training texts
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 TASK_POSITIONS = 2_000_000
 STILL, COMMON = 1, 2  # what a pair's answer says: longer contexts may change it; it is frequent itself
 
@@ -195,8 +195,12 @@ def _lengthen(state: DataFrame, positions: int, depth: int, more: int, min_count
         return state
 
     asks = state.mapInArrow(asked, ASKED + ", older array<binary>")
-    answers = asks.groupBy("task").applyInArrow(answered, ANSWERED)
-    return store(state.groupBy("team").cogroup(answers.groupBy("from_team")).applyInArrow(updated, state.schema))
+    # Stored on their own, the answers free the room of what was asked. A row of
+    # the state is a whole block: one at a time is enough for a worker.
+    answers = store(asks.groupBy("task").applyInArrow(answered, ANSWERED), batch_rows=1)
+    longer = store(state.groupBy("team").cogroup(answers.groupBy("from_team")).applyInArrow(updated, state.schema), batch_rows=1)
+    discard(answers)
+    return longer
 
 
 def _indexed(source: DataFrame) -> DataFrame:
