@@ -18,29 +18,39 @@ if those are frequent, as the counts of the pairs tell, and could still gain.
 from __future__ import annotations
 
 import math
-import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewstar.llm.stages import discard, pack, store, unpack
 from reviewstar.session import ship_package
 
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 END, START, FIRST_WORD = 1, 2, 3  # 0 stands for all words that are not in the training texts
 BLOCK_WORDS = 1_000_000
 TASK_POSITIONS = 2_000_000
 STILL, COMMON = 1, 2  # what a pair's answer says: longer contexts may change it; it is frequent itself
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return WORD.findall((text or "").encode().lower())
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased words of all ``texts``, one after the other, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten()
+    # White space at either end of a text leaves an empty word there.
+    full = pc.not_equal(pc.binary_length(words), 0)
+    before = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
+    return words.filter(full), np.diff(before[split.offsets.to_numpy()])
+
+
+def distinct(keys: pa.Array | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key comes first, in that order, and for every key which of them it is."""
+    which = pa.array(keys).dictionary_encode().indices.to_numpy()
+    return np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1)), which
 
 
 def longer_context(context: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -62,9 +72,9 @@ def after_contexts(
     than under its suffix's by more than one unit of log-likelihood per kind of
     symbol.
     """
-    _, first, pair = np.unique(context + symbol.astype(np.uint64), return_index=True, return_inverse=True)
+    first, pair = distinct(context + symbol.astype(np.uint64))
     n, p = np.bincount(pair, learn), shorter[first].astype(np.float64)
-    _, of = np.unique(context[first], return_inverse=True)
+    _, of = distinct(context[first])
     total, kinds = np.bincount(of, n), np.bincount(of, n > 0)
     seen = np.maximum(n, 1)
     gain = np.bincount(of, n * np.log(seen / np.maximum(total, 1)[of] / p))
@@ -97,6 +107,13 @@ def _schema(columns: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, columns.split(", "))])
 
 
+def _dealt(task: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Every number in ``task``, and the places that have it."""
+    order = np.argsort(task, kind="stable")
+    numbers, begin = np.unique(task[order], return_index=True)
+    return zip(numbers.tolist(), np.split(order, begin[1:]))
+
+
 class _Block:
     """The open positions of a block of texts, and their distinct pairs of a context and a next symbol."""
 
@@ -116,8 +133,14 @@ class _Block:
             before = self.symbols[np.maximum(self.at - back, self.start)]
             context = context << np.uint64(bits) | before if exact else longer_context(context, before)
         symbol = self.symbols[self.at]
-        _, self.first, self.pair = np.unique(
-            context << np.uint64(bits) | symbol if exact else context + symbol, return_index=True, return_inverse=True)
+        keys = context << np.uint64(bits) | symbol if exact else context + symbol
+        # In the order of their contexts, pairs take less room when packed.
+        order = np.argsort(keys)
+        keys = keys[order]
+        new = np.ones(len(keys), np.bool_)
+        np.not_equal(keys[1:], keys[:-1], out=new[1:])
+        self.first, self.pair = order[new], np.empty_like(order)
+        self.pair[order] = np.cumsum(new) - 1
 
     def before(self, back: int) -> np.ndarray:
         """Per pair the number of the symbol ``back`` places before."""
@@ -143,10 +166,7 @@ def _lengthen(state: DataFrame, positions: int, depth: int, more: int, min_count
                 context = longer_context(context, block.before(back))
             older = [block.before(back) for back in range(depth + 1, depth + more + 1)]
             symbol, p = block.before(0), block.p[block.first]
-            task = (longer_context(context, older[0]) % np.uint64(tasks)).astype(np.int64)
-            order = np.argsort(task, kind="stable")
-            numbers, begin = np.unique(task[order], return_index=True)
-            for number, own in zip(numbers.tolist(), np.split(order, begin[1:])):
+            for number, own in _dealt((longer_context(context, older[0]) % np.uint64(tasks)).astype(np.int64)):
                 packed = [_pack_places(own), *(pack(x[own]) for x in (context, symbol, n, p)), [pack(x[own]) for x in older]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x], f.type) for x, f in zip([number, row["team"], *packed], asked_schema)], schema=asked_schema)
@@ -204,50 +224,88 @@ def _lengthen(state: DataFrame, positions: int, depth: int, more: int, min_count
 
 
 def _indexed(source: DataFrame) -> DataFrame:
-    """Blocks of texts: a row with the texts of each, as places in its list of words, and a row for every such word."""
+    """Blocks of texts: a row each, with its distinct words and its texts as places among them."""
     id_type = source.schema["id"].dataType.simpleString()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         team = TaskContext.get().partitionId() << 32
-        ids, learn, parts, held = [], [], [], 0
-        places: defaultdict[bytes, int] = defaultdict(count(2).__next__)
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            words, kinds = np.concatenate(parts), len(places)
-            n = np.bincount(words, np.repeat(learn, [len(x) for x in parts]), minlength=kinds + 2).astype(np.int64)
-            nothing = lambda column, size: pa.nulls(size, schema.field(column).type)
-            texts = [pa.array([x], t) for x, t in (
-                (pack(np.array(learn, np.bool_)), pa.binary()), (pack(words), pa.binary()))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([team]), pa.ListArray.from_arrays([0, sum(map(len, ids))], pa.concat_arrays(ids)).cast(schema.field("ids").type),
-                 *texts, *(nothing(c, 1) for c in ("place", "word", "n"))], schema=schema)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(kinds, team)), *(nothing(c, kinds) for c in ("ids", "learn", "words")),
-                 pa.array(np.arange(2, kinds + 2)), pa.array(list(places), pa.binary()), pa.array(n[2:])], schema=schema)
-
-        schema = None
+        ids, learn, parts, sizes, held = [], [], [], [], 0
+
+        def row() -> pa.RecordBatch:
+            known, size = np.array(learn, np.bool_), np.concatenate(sizes)
+            words = pa.concat_arrays(parts)
+            first, which = distinct(words)
+            n = np.bincount(which, np.repeat(known, size), minlength=len(first)).astype(np.uint32)
+            # Places 0 and 1 are the start and the end of a text.
+            end = np.cumsum(size)
+            texts = np.insert(which.astype(np.uint32) + 2, np.column_stack([end - size, end]).ravel(), np.tile([0, 1], len(size)))
+            values = [pack(known), pack(texts), _pack_words(words.take(pa.array(first))), pack(n)]
+            ids_of = pa.ListArray.from_arrays([0, len(known)], pa.concat_arrays(ids))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([team]), ids_of, pa.array([len(first)]), *(pa.array([x], pa.binary()) for x in values)],
+                names=["team", "ids", "kinds", "learn", "texts", "words", "n"])
+
         for batch in batches:
-            schema = schema or pa.schema([
-                ("team", pa.int64()), ("ids", pa.list_(batch.schema.field("id").type)), ("learn", pa.binary()), ("words", pa.binary()),
-                ("place", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])
+            words, size = words_of(batch.column("text"))
             ids.append(batch.column("id"))
             learn += batch.column("learn").to_pylist()
-            for text in batch.column("text"):
-                found = words_of(text.as_py())
-                text = np.empty(len(found) + 2, np.uint32)
-                text[0], text[-1] = 0, 1  # its start and its end
-                text[1:-1] = np.fromiter(map(places.__getitem__, found), np.uint32, len(found))
-                parts.append(text)
-                held += len(text)
+            parts.append(words)
+            sizes.append(size)
+            held += len(words) + 2 * len(size)
             if held > BLOCK_WORDS:
-                yield from rows()
-                team, ids, learn, parts, held = team + 1, [], [], [], 0
-                places = defaultdict(count(2).__next__)
-        if parts:
-            yield from rows()
+                yield row()
+                team, ids, learn, parts, sizes, held = team + 1, [], [], [], [], 0
+        if held:
+            yield row()
+
+    return store(source.mapInArrow(listed, f"team long, ids array<{id_type}>, kinds long, learn binary, texts binary, words binary, n binary"))
+
+
+def _pack_words(words: pa.Array) -> bytes:
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")
+    return pack(np.frombuffer(joined[0].as_buffer(), np.uint8))
+
+
+def _unpack_words(packed: bytes) -> pa.Array:
+    return words_of(pa.array([unpack(packed, np.uint8).tobytes()], pa.binary()).view(pa.string()))[0]
+
 
-    columns = f"team long, ids array<{id_type}>, learn binary, words binary, place long, word binary, n long"
-    return store(source.mapInArrow(listed, columns).withColumn("row", F.monotonically_increasing_id()))
+def _counted(blocks: DataFrame) -> DataFrame:
+    """How often the words of each block are in all training texts, and a number for each word that is.
+
+    Every word belongs to one task, which adds up the counts of all blocks. Of a
+    task's rows, one has the sums over its words: ``tokens``, ``kinds`` of words
+    and those seen ``once``.
+    """
+    tasks = (blocks.agg(F.sum("kinds")).first()[0] or 0) // TASK_POSITIONS + 1
+    asked_schema = _schema("task long, team long, place binary, words binary, n binary")
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            words, n = _unpack_words(row["words"]), unpack(row["n"], np.uint32)
+            code = np.fromiter(map(crc32, words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.int64, len(words))
+            for number, own in _dealt(code % tasks):
+                values = [number, row["team"], _pack_places(own), _pack_words(words.take(pa.array(own))), pack(n[own])]
+                yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(values, asked_schema)], schema=asked_schema)
+
+    def answered(rows: pa.Table) -> pa.Table:
+        words = pa.concat_arrays([_unpack_words(x) for x in rows["words"].to_pylist()])
+        first, which = distinct(words)
+        count = np.bincount(which, _unpack(rows["n"].to_pylist(), np.uint32), minlength=len(first)).astype(np.int64)
+        number = (rows["task"][0].as_py() << 32) + FIRST_WORD + np.arange(len(first))
+        sums, out, end = (int(count.sum()), int((count > 0).sum()), int((count == 1).sum())), [], 0
+        for team, place in zip(rows["team"].to_pylist(), rows["place"].to_pylist()):
+            place = _unpack_places(place)
+            own = which[end:(end := end + len(place))]
+            known = count[own] > 0
+            out.append((team, _pack_places(place[known]), pack(count[own][known]), pack(number[own][known]), *sums))
+            sums = 0, 0, 0
+        return pa.table(dict(zip(answered_schema.names, map(list, zip(*out)))), schema=answered_schema)
+
+    columns = "from_team long, place binary, count binary, number binary, tokens long, kinds long, once long"
+    answered_schema = _schema(columns)
+    asks = blocks.select("team", "words", "n").mapInArrow(asked, "task long, team long, place binary, words binary, n binary")
+    return store(asks.groupBy("task").applyInArrow(answered, columns), batch_rows=1)
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", min_count: int = 10) -> DataFrame:
@@ -266,28 +324,21 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     spark = docs.sparkSession
     ship_package(spark)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
-    rows = _indexed(source)
-    # The first row of a word numbers it.
-    whole = Window.partitionBy("word")
-    words = store(
-        rows.where("word is not null").withColumns({"count": F.sum("n").over(whole), "first": F.min("row").over(whole)})
-        .select(F.col("team").alias("word_team"), "place", "count", (F.col("first") + FIRST_WORD).alias("number"), (F.col("row") == F.col("first")).alias("named"))
-    )
-    # The words with their text take the most room, and are not needed any more.
-    texts = store(rows.where("words is not null").select("team", "ids", "learn", "words"))
-    discard(rows)
+    texts = _indexed(source)
+    words = _counted(texts)
     ends = source.where("learn").count()
-    sums = words.where("named and count > 0").agg(F.sum("count"), F.count(F.lit(1)), F.count(F.when(F.col("count") == 1, 1))).first()
-    tokens, kinds, once = (sums[0] or 0) + ends, sums[1] + (ends > 0), sums[2]
+    sums = words.agg(*map(F.sum, ("tokens", "kinds", "once"))).first()
+    tokens, kinds, once = (sums[0] or 0) + ends, (sums[1] or 0) + (ends > 0), sums[2] or 0
     unseen = (once + 1) / (tokens + 2)  # the share of tokens that were new when they came
     seen = (1 - unseen) / max(tokens, 1)
     packed = "learn symbols numbers n_tokens n_known base_score score rare open p".split()
 
     def begun(texts: pa.Table, words: pa.Table) -> pa.Table:
         """Symbols of a block's texts, and their scores by single words."""
-        places = _unpack(texts["words"].to_pylist(), np.uint32)
-        place, counted, number = (words[c].to_numpy() for c in ("place", "count", "number"))
-        numbers = np.union1d([0, END, START], number)
+        places = _unpack(texts["texts"].to_pylist(), np.uint32)
+        place = np.concatenate([np.empty(0, np.int64), *map(_unpack_places, words["place"].to_pylist())]) + 2
+        counted, number = (_unpack(words[c].to_pylist(), np.int64) for c in ("count", "number"))
+        numbers = np.sort(np.concatenate([[0, END, START], number]))
         # Words without a number are not in the training texts.
         symbol_of, n = np.zeros(int(places.max()) + 1, np.uint32), np.zeros(len(numbers), np.int64)
         symbol_of[:2], symbol_of[place] = (START, END), np.searchsorted(numbers, number)
@@ -316,7 +367,8 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
 
     id_type = source.schema["id"].dataType.simpleString()
     state = store(
-        texts.groupBy("team").cogroup(words.where("count > 0").select("word_team", "place", "count", "number").groupBy("word_team"))
+        texts.select("team", "ids", "learn", "texts").groupBy("team")
+        .cogroup(words.select("from_team", "place", "count", "number").groupBy("from_team"))
         .applyInArrow(begun, f"team long, ids array<{id_type}>, positions long, " + ", ".join(f"{c} binary" for c in packed))
     )
     discard(texts)

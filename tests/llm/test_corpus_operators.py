@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -308,6 +309,19 @@ def test_long_contexts_count_in_a_large_corpus(spark):
     assert len(scores) == len(texts)
 
 
+def test_words_are_split_at_ascii_white_space_only():
+    texts = [" One\x0btwo\x0c\x1cTHREE \n", None, "", "\t \r", "É\x85é\u00a0x y"]
+    words, sizes = suffix_tree.words_of(pa.array(texts))
+    assert words.to_pylist() == ["one", "two", "\x1cthree", "É\x85é\u00a0x", "y"] and sizes.tolist() == [3, 0, 0, 0, 2]
+
+
+def test_scoring_keeps_a_row_for_each_block_and_not_for_each_word(spark):
+    """Rows for single words would take most of the time of a large corpus."""
+    texts = [(i, " ".join(f"w{j}" for j in range(i, i + 500)), i % 2 == 0) for i in range(0, 4000, 100)]
+    source = spark.createDataFrame(texts, "id long, text string, learn boolean").repartition(3)
+    assert suffix_tree._indexed(source).count() <= 3
+
+
 def test_empty_tables(nothing):
     content = tokens.tokenizer_json()
     results = [
