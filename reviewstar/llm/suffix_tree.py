@@ -118,7 +118,7 @@ class _Block:
     """The open positions of a block of texts, and their distinct pairs of a context and a next symbol."""
 
     def __init__(self, row: dict, depth: int, longest: int) -> None:
-        self.symbols, self.numbers = _unpack([row["symbols"]], np.uint32), _unpack([row["numbers"]], np.int64)
+        self.symbols, self.numbers = _unpack([row["symbols"]], np.uint32), np.cumsum(_unpack([row["numbers"]], np.int64))
         self.at, self.p = _unpack_places(row["open"]), _unpack([row["p"]], np.float32)
         if depth == 0:  # as yet a probability depends on the symbol alone, and is given once for each
             self.p = self.p[self.symbols[self.at]]
@@ -357,7 +357,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
         # No context that ends with a rare word is frequent.
         left = 1 + np.flatnonzero((symbols[1:] != START) & ~rare[:-1])
         values = [
-            symbols, numbers, added(n >= 0).astype(np.int64), added(n > 0).astype(np.int64),
+            symbols, np.diff(numbers, prepend=0), added(n >= 0).astype(np.int64), added(n > 0).astype(np.int64),
             added(np.log10((n + 1) / (tokens + kinds + 1))), added(np.log10(p)), rare,
         ]
         binary = [texts["learn"][0].as_py(), *map(pack, values), _pack_places(left), pack(p.astype(np.float32))]
